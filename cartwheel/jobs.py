@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import reports, sales
+from cartwheel.plans import feed_checks, reports, sales
 from cartwheel.sources.tables import read_shop
 
 
@@ -158,3 +158,50 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_customers_per_product(read_shop(spark, data_dir).order_lines)
+
+
+def _feeds(spark: SparkSession, data_dir: str):
+    from cartwheel.sources.tables import read_feed
+    return (read_feed(spark, data_dir, "customer_feed"), read_feed(spark, data_dir, "product_feed"),
+            read_feed(spark, data_dir, "order_feed"))
+
+
+def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_shop(spark, data_dir)
+    cf, pf, of = _feeds(spark, data_dir)
+    return feed_checks.feed_key_violations(s.customers, s.products, s.order_lines, cf, pf, of)
+
+
+def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_shop(spark, data_dir)
+    return feed_checks.duplicate_customer_emails(s.customers, _feeds(spark, data_dir)[0])
+
+
+def missing_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.missing_customer_emails(_feeds(spark, data_dir)[0])
+
+
+def overlong_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    cf, pf, _ = _feeds(spark, data_dir)
+    return feed_checks.overlong_text_values(cf, pf)
+
+
+def feed_price_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_checks.feed_price_coercion(_feeds(spark, data_dir)[1])
+
+
+def nonpositive_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, pf, of = _feeds(spark, data_dir)
+    return feed_checks.nonpositive_feed_values(pf, of)
+
+
+def orphan_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_shop(spark, data_dir)
+    return feed_checks.orphan_order_references(_feeds(spark, data_dir)[2], s.customers, s.products)
+
+
+def constraint_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_shop(spark, data_dir)
+    cf, pf, of = _feeds(spark, data_dir)
+    return feed_checks.constraint_violation_report(s.customers, s.products, s.order_lines,
+                                                   cf, pf, of)
