@@ -7,10 +7,20 @@ put them in fresh folders below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import feed_checks, reports, sales
-from cartwheel.sources.tables import read_shop
+from cartwheel import streaming
+from cartwheel.plans import feed_checks, layout, loading, reports, sales
+from cartwheel.schema import SCHEMAS
+from cartwheel.session import new_table_dir
+from cartwheel.sources.tables import read_feed, read_shop, table_path
+from cartwheel.streaming import loaders
+
+# Buckets of the customer-keyed order layout.
+LAYOUT_BUCKETS = 64
 
 
 def multi_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +171,6 @@ def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _feeds(spark: SparkSession, data_dir: str):
-    from cartwheel.sources.tables import read_feed
     return (read_feed(spark, data_dir, "customer_feed"), read_feed(spark, data_dir, "product_feed"),
             read_feed(spark, data_dir, "order_feed"))
 
@@ -205,3 +214,163 @@ def constraint_violation_report(spark: SparkSession, data_dir: str) -> DataFrame
     cf, pf, of = _feeds(spark, data_dir)
     return feed_checks.constraint_violation_report(s.customers, s.products, s.order_lines,
                                                    cf, pf, of)
+
+
+# ---------------------------------------------------------------------------------------------
+# Loads, layout and streams: these write tables below the session's spark.checkpoint.dir.
+
+def _unique(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def _load_target(spark: SparkSession, data_dir: str, spec: loading.FeedSpec) -> loading.LoadTarget:
+    return loading.open_target(spark, spec, _unique(spec.table), table_path(data_dir, spec.table),
+                               new_table_dir(spark, spec.table))
+
+
+def _load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec) -> loading.LoadTarget:
+    shop = read_shop(spark, data_dir)
+    target = _load_target(spark, data_dir, spec)
+    loading.apply_feed(spec, read_feed(spark, data_dir, spec.feed), target,
+                       {"customers": shop.customers, "products": shop.products})
+    return target
+
+
+def load_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, loading.customer_spec()).accepted_log.read()
+
+
+def load_product_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, loading.product_spec()).accepted_log.read()
+
+
+def load_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, loading.order_spec()).accepted_log.read()
+
+
+def feed_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine record of all three feeds, each loaded against the tables as given."""
+    records = [_load(spark, data_dir, spec).quarantine.read()
+               for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())]
+    return records[0].unionByName(records[1]).unionByName(records[2])
+
+
+def spend_summary_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run: load customers, then products, then orders; read the spend view."""
+    targets = {spec.table: _load_target(spark, data_dir, spec)
+               for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())}
+    view = _unique("customer_spend_summary")
+    reports.register_spend_view(spark, targets["customers"].table.name,
+                                targets["order_lines"].table.name,
+                                targets["products"].table.name, view)
+    for spec in (loading.customer_spec(), loading.product_spec()):
+        loading.apply_feed(spec, read_feed(spark, data_dir, spec.feed), targets[spec.table])
+    parents = {"customers": targets["customers"].table.read(),
+               "products": targets["products"].table.read()}
+    spec = loading.order_spec()
+    loading.apply_feed(spec, read_feed(spark, data_dir, spec.feed), targets["order_lines"], parents)
+    return spark.table(view)
+
+
+def _layout_name(data_dir: str) -> str:
+    return "order_lines_by_customer_" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+
+
+def cluster_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write order_lines bucketed by customer_id to a new table and read it back."""
+    name = _layout_name(data_dir)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    lines = read_shop(spark, data_dir).order_lines
+    return layout.cluster_by_key(lines, name, "customer_id", LAYOUT_BUCKETS,
+                                 new_table_dir(spark, "order_lines_by_customer"))
+
+
+def orders_of_customer(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
+    """Order lines of one customer (the busiest by default), read through the bucketed layout."""
+    name = _layout_name(data_dir)
+    if not spark.catalog.tableExists(name):
+        cluster_orders_by_customer(spark, data_dir)
+    return layout.rows_of_key(spark, name, "customer_id", customer_id)
+
+
+def _feed_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return (spark.readStream.schema(SCHEMAS[feed]).option("pathGlobFilter", f"{feed}.parquet")
+            .parquet(data_dir))
+
+
+def _stream_load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, on_decided=None,
+                 parents=None) -> loading.LoadTarget:
+    target = _load_target(spark, data_dir, spec)
+    if parents is None:
+        shop = read_shop(spark, data_dir)
+        parents = {"customers": shop.customers, "products": shop.products}
+    streaming.run_stream_load(_feed_stream(spark, data_dir, spec.feed), spec, target,
+                              new_table_dir(spark, f"{spec.feed}_checkpoint"), parents,
+                              on_decided)
+    return target
+
+
+def stream_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_load(spark, data_dir, loading.customer_spec()).accepted_log.read()
+
+
+def stream_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_load(spark, data_dir, loading.product_spec()).accepted_log.read()
+
+
+def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_load(spark, data_dir, loading.order_spec()).accepted_log.read()
+
+
+def _running(spark: SparkSession, label: str, schema, keys, merge) -> streaming.RunningAggregate:
+    return streaming.RunningAggregate.open(spark, _unique(label), new_table_dir(spark, label),
+                                           schema, keys, merge)
+
+
+def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue over order_lines plus the order batches accepted as they stream in."""
+    shop = read_shop(spark, data_dir)
+    agg = _running(spark, "monthly_sales_partials", loaders.MONTHLY_PARTIALS, ("month",),
+                   {"revenue": "sum", "terms": "sum"})
+    agg.seed(loaders.monthly_revenue_partials(shop.order_lines, shop.products))
+    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+        loaders.monthly_revenue_partials(decision.rows, shop.products), segment))
+    return loaders.monthly_revenue_report(agg)
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's total spend over order_lines plus streamed, accepted order batches."""
+    shop = read_shop(spark, data_dir)
+    agg = _running(spark, "customer_spend_partials", loaders.SPEND_PARTIALS, ("customer_id",),
+                   {"total_spend": "sum", "terms": "sum"})
+    agg.seed(loaders.customer_spend_partials(shop.order_lines, shop.products))
+    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+        loaders.customer_spend_partials(decision.rows, shop.products), segment))
+    return loaders.customer_spend_report(agg, shop.customers)
+
+
+def stream_latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest order time over order_lines plus streamed, accepted batches."""
+    shop = read_shop(spark, data_dir)
+    agg = _running(spark, "latest_order_partials", loaders.LATEST_PARTIALS, ("customer_id",),
+                   {"latest_order_date": "max"})
+    agg.seed(loaders.latest_order_partials(shop.order_lines))
+    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+        loaders.latest_order_partials(decision.rows), segment))
+    return loaders.latest_order_report(agg, shop.customers)
+
+
+def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the customer_spend_summary view over the shop tables and read it.
+
+    The tables are exposed by name (views over their files), so the view re-reads them on
+    every use.
+    """
+    names = {}
+    for table in ("customers", "order_lines", "products"):
+        names[table] = _unique(table)
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {names[table]} AS "
+                  f"SELECT * FROM parquet.`{table_path(data_dir, table)}`")
+    return reports.register_spend_view(spark, names["customers"], names["order_lines"],
+                                       names["products"])

@@ -244,13 +244,15 @@ def open_target(spark: SparkSession, spec: FeedSpec, name: str, base_path: str,
 
 def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
                parents: dict[str, DataFrame] | None = None,
-               on_decided: Callable[[LoadDecision], None] | None = None) -> bool:
+               on_decided: Callable[[LoadDecision, str], None] | None = None) -> bool:
     """Load the batches of ``feed`` not yet decided; returns False when nothing was pending.
 
     Batches already in the quarantine record (accepted or not) are skipped, so re-delivered
     copies and re-runs never store a row twice.  Results go to one segment named after the
     first pending batch: a run that failed half-way and is repeated rewrites the same
-    segments.  The accepted rows are written first, the outcome record last.
+    segments.  The accepted rows are written first, then ``on_decided(decision, segment)``
+    runs (for reports kept current from the accepted rows), and the outcome record, which
+    marks the batches as done, is written last.
     """
     decided = target.quarantine.read().select("batch_id")
     pending = feed.join(decided, "batch_id", "left_anti")
@@ -266,7 +268,7 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
     outcomes = decision.outcomes.checkpoint(eager=True)
     target.accepted_log.write_segment(rows, segment)
     target.table.appended.write_segment(rows, segment)
-    target.quarantine.write_segment(outcomes, segment)
     if on_decided is not None:
-        on_decided(LoadDecision(rows, outcomes))
+        on_decided(LoadDecision(rows, outcomes), segment)
+    target.quarantine.write_segment(outcomes, segment)
     return True

@@ -11,6 +11,7 @@ read, so it shows segments appended after the view was defined.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +73,24 @@ class SegmentedTable:
         return self.spark.table(self.name)
 
     def write_segment(self, rows: DataFrame, segment: str) -> None:
-        """Write ``rows`` as segment ``segment``, replacing any earlier write of it."""
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
-                          F.lit(segment).alias(SEGMENT))
-        (out.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name, overwrite=True))
+        """Write ``rows`` as segment ``segment``, replacing any earlier write of it.
+
+        A static-partition ``INSERT OVERWRITE`` replaces that one segment and nothing else,
+        whatever the session's partition overwrite mode.
+        """
+        if not segment.replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"segment names are letters, digits, '-' and '_': {segment!r}")
+        # The rows may belong to another session (a streaming micro-batch); the temporary
+        # view and the insert run in that session, the table is in the shared catalog.
+        session = rows.sparkSession
+        view = f"__segment_rows_{uuid.uuid4().hex}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+                    ).createOrReplaceTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({SEGMENT}='{segment}') "
+                        f"SELECT * FROM {view}")
+        finally:
+            session.catalog.dropTempView(view)
 
 
 @dataclass(frozen=True)
