@@ -124,5 +124,17 @@ class GrowingTable:
     def schema(self) -> T.StructType:
         return self.appended.schema
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def read(self, without_segment: str | None = None) -> DataFrame:
+        """All rows; with ``without_segment``, leave out that appended segment.
+
+        A load that rewrites its segment after a failure judges its batches against the
+        table without its own earlier, unfinished write.
+        """
+        if without_segment is None:
+            return self.spark.table(self.name)
+        cols = [f.name for f in self.schema.fields]
+        appended = (self.appended.read_with_segment()
+                    .where(F.col(SEGMENT) != F.lit(without_segment)).select(*cols))
+        stored = self.spark.read.parquet(self.base_path).select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return stored.unionByName(appended)
