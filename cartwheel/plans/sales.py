@@ -381,35 +381,41 @@ def revenue_reconciliation(order_lines: DataFrame, products: DataFrame, customer
         .alias("revenue_unattributed"))
 
 
-# Relative standard errors of the sketches: a fifth of the allowed relative error, so the
-# allowed error is five standard errors.  Small counts are exact in practice (HyperLogLog++
-# switches to linear counting), and an all-null group estimates 0.
-PRODUCTS_PER_CUSTOMER_RSD = 0.02
-MONTHLY_ACTIVE_RSD = 0.01
-CUSTOMERS_PER_PRODUCT_RSD = 0.02
+# Sketch sizes (log2 of the HLL register count).  The relative standard error of an HLL
+# sketch is about 1.04 / sqrt(2^lg_k): 1.6% at 12 and 0.8% at 14, so the allowed errors
+# (10% per customer or product, 5% per month) are about six standard errors.  Small groups
+# are exact: the sketch keeps a list of distinct hash coupons until it fills up, and an
+# all-null group estimates 0.
+PRODUCTS_PER_CUSTOMER_LG_K = 12
+MONTHLY_ACTIVE_LG_K = 14
+CUSTOMERS_PER_PRODUCT_LG_K = 12
 
 
-def approx_products_per_customer(order_lines: DataFrame, rsd: float = PRODUCTS_PER_CUSTOMER_RSD
-                                 ) -> DataFrame:
-    """Estimated distinct products per customer_id, one HyperLogLog++ sketch per customer.
+def distinct_estimate(column: str, lg_k: int):
+    """Estimated number of distinct non-null values of ``column``, from a mergeable HLL sketch.
 
-    One shuffle of mergeable sketches instead of the two shuffles of an exact distinct count.
+    Partial sketches are built per task and merged after one shuffle, instead of the two
+    shuffles of an exact distinct count; memory per group is bounded by 2^lg_k registers.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+
+
+def approx_products_per_customer(order_lines: DataFrame, lg_k: int = PRODUCTS_PER_CUSTOMER_LG_K
+                                 ) -> DataFrame:
+    """Estimated distinct products per customer_id."""
     return (order_lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("products_est")))
+            .agg(distinct_estimate("product_id", lg_k).alias("products_est")))
 
 
-def approx_monthly_active_customers(order_lines: DataFrame, rsd: float = MONTHLY_ACTIVE_RSD
+def approx_monthly_active_customers(order_lines: DataFrame, lg_k: int = MONTHLY_ACTIVE_LG_K
                                     ) -> DataFrame:
     """Estimated distinct ordering customers per calendar month."""
     return (order_lines.groupBy(month_start("order_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers_est")))
+            .agg(distinct_estimate("customer_id", lg_k).alias("customers_est")))
 
 
-def approx_customers_per_product(order_lines: DataFrame, rsd: float = CUSTOMERS_PER_PRODUCT_RSD
+def approx_customers_per_product(order_lines: DataFrame, lg_k: int = CUSTOMERS_PER_PRODUCT_LG_K
                                  ) -> DataFrame:
     """Estimated distinct customers per ordered product_id."""
     return (order_lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers_est")))
+            .agg(distinct_estimate("customer_id", lg_k).alias("customers_est")))
