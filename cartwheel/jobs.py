@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
-from cartwheel.plans import feed_checks, layout, loading, reports, sales
+from cartwheel.plans import feed_checks, layout, loading, quality, reports, sales
 from cartwheel.schema import SCHEMAS
 from cartwheel.session import new_table_dir
 from cartwheel.sources.tables import read_feed, read_shop, table_path
@@ -374,3 +374,11 @@ def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                   f"SELECT * FROM parquet.`{table_path(data_dir, table)}`")
     return reports.register_spend_view(spark, names["customers"], names["order_lines"],
                                        names["products"])
+
+
+def repeated_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_order_submissions(read_shop(spark, data_dir).order_lines)
+
+
+def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.email_case_collisions(read_shop(spark, data_dir).customers)
