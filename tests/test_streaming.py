@@ -73,13 +73,19 @@ def test_stream_load_restarts_without_double_counting(spark, feed_files):
         agg.add(loaders.monthly_revenue_partials(decision.rows, products), segment)
 
     os.makedirs(incoming)
-    for f in feed_files[:2]:
-        shutil.copy(f, incoming)
+
+    def deliver(files):
+        # The file source takes files in modification-time order: keep arrival order.
+        for f in files:
+            dest = shutil.copy(f, incoming)
+            stamp = 1_700_000_000 + feed_files.index(f)
+            os.utime(dest, (stamp, stamp))
+
+    deliver(feed_files[:2])
     streaming.run_stream_load(_stream(spark, incoming), spec, target, checkpoint, parents,
                               keep_current)
     first_run = target.accepted_log.read().count()
-    for f in feed_files[2:]:                     # more files arrive; the job restarts
-        shutil.copy(f, incoming)
+    deliver(feed_files[2:])                      # more files arrive; the job restarts
     streaming.run_stream_load(_stream(spark, incoming), spec, target, checkpoint, parents,
                               keep_current)
     got = target.accepted_log.read().toPandas()
