@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import line_amount, month_start
 from cartwheel.operators.prefix import exclusive_running_totals
-from cartwheel.operators.ranking import peer_rank, top_n_per_group
+from cartwheel.operators.ranking import top_n_per_group
 
 
 def counted_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -211,14 +211,23 @@ FROM customers c JOIN order_lines o ON c.customer_id = o.customer_id
 def customer_order_ranks(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Rank each customer's order lines by recency: newest (or undated) is 1, ties share.
 
-    A busy customer is ranked by the distributed prefix scan, not in a single window task.
+    Lines collapse to one row per (customer, timestamp) with a count; names are attached to
+    those collapsed rows (not to every line); the distributed prefix scan counts, per
+    customer, the lines that are strictly newer; one join brings the rank back to the lines.
+    A busy customer spans several range slices instead of one window task.
     """
     lines = order_lines.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date")
-    ranked = peer_rank(lines, ["customer_id"], "order_date", descending=True, nulls_first=True,
-                       name="order_rank")
-    return (ranked.join(_customer_names(customers), "customer_id")
-            .select("order_id", "name", "order_date", "order_rank"))
+    peers = (lines.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("__peers"))
+             .join(_customer_names(customers), "customer_id"))
+    scanned = exclusive_running_totals(
+        peers, ["customer_id"], [F.col("order_date").desc_nulls_first()],
+        sums={"__newer": F.col("__peers")})
+    ranks = scanned.select(F.col("customer_id").alias("__cid"), F.col("order_date").alias("__date"),
+                           "name", (F.col("__newer") + 1).cast("bigint").alias("order_rank"))
+    joined = lines.join(ranks, (F.col("customer_id") == F.col("__cid"))
+                        & F.col("order_date").eqNullSafe(F.col("__date")))
+    return joined.select("order_id", "name", "order_date", "order_rank")
 
 
 CUSTOMER_CUMULATIVE_SPEND_SQL = """
@@ -241,16 +250,16 @@ def customer_cumulative_spend(customers: DataFrame, order_lines: DataFrame, prod
     collapsed rows are scanned with the distributed prefix scan, and totals join back.
     """
     lines = (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
-             .join(_customer_names(customers), "customer_id")
-             .select("customer_id", "name", "order_date", "amount"))
-    peers = lines.groupBy("customer_id", "order_date").agg(
-        F.sum("amount").alias("__sum"), F.count("amount").alias("__terms"))
+             .select("customer_id", "order_date", "amount"))
+    peers = (lines.groupBy("customer_id", "order_date")
+             .agg(F.sum("amount").alias("__sum"), F.count("amount").alias("__terms"))
+             .join(_customer_names(customers), "customer_id"))
     scanned = exclusive_running_totals(
         peers, ["customer_id"], [F.col("order_date").asc_nulls_last()],
         sums={"__sum_before": F.coalesce(F.col("__sum"), F.lit(0)),
               "__terms_before": F.col("__terms")})
     totals = scanned.select(
-        F.col("customer_id").alias("__cid"), F.col("order_date").alias("__date"),
+        F.col("customer_id").alias("__cid"), F.col("order_date").alias("__date"), "name",
         F.when(F.col("__terms_before") + F.col("__terms") > 0,
                F.col("__sum_before") + F.coalesce(F.col("__sum"), F.lit(0)))
         .cast("decimal(31,2)").alias("cumulative_spend"))

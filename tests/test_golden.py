@@ -170,3 +170,8 @@ def test_no_orders(edge, spark):
     assert {r[2] for r in rows_of(reports.customer_spend_summary(c, empty, p))} == {None}
     assert rows_of(reports.top_customers_per_category(c, empty, p)) == []
     assert rows_of(reports.monthly_sales(empty, p)) == []
+    assert rows_of(reports.customer_order_ranks(c, empty)) == []
+    assert rows_of(reports.customer_cumulative_spend(c, empty, p)) == []
+    from cartwheel.plans import sales
+    assert rows_of(sales.dense_order_numbers(empty)) == []
+    assert rows_of(sales.customer_order_sequence(empty)) == []
