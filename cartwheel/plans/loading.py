@@ -174,8 +174,10 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
              .withColumn("accepted", F.col("static_ok"))
              .checkpoint(eager=True))
     while True:
+        # Inputs of each round are checkpointed (the judged rows, the batch order, the range
+        # slices of the prefix scans), so recomputing a round gives the same answer; only the
+        # round's result is checkpointed, to keep the lineage short.
         based = _with_key_base(state.drop("base", "dynamic_rules", "gen_before"), stored_max)
-        based = based.checkpoint(eager=True)
         flagged = [(_first_claims(key_claims, based, "value"), "primary_key"),
                    (_range_claims(key_claims, based), "primary_key")]
         if email_claims is not None:
@@ -188,8 +190,7 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
         decided = (based.join(dynamic, "batch_id", "left")
                    .withColumn("dynamic_rules", F.coalesce(
                        F.col("dynamic_rules"), F.array().cast("array<string>")))
-                   .withColumn("__next", F.col("static_ok") & (F.size("dynamic_rules") == 0))
-                   .checkpoint(eager=True))
+                   .withColumn("__next", F.col("static_ok") & (F.size("dynamic_rules") == 0)))
         changed = decided.where(F.col("__next") != F.col("accepted")).count()
         state = (decided.withColumn("accepted", F.col("__next")).drop("__next")
                  .checkpoint(eager=True))
