@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many distinct probe keys are pushed into the stored table's scan as a filter.
+PUSHDOWN_LIMIT = 10_000
+
 
 def present_values(values: DataFrame, column: str, stored: DataFrame, stored_column: str,
-                   name: str = "value") -> DataFrame:
+                   name: str = "value", pushdown_limit: int = PUSHDOWN_LIMIT) -> DataFrame:
     """Distinct non-null values of ``values[column]`` that occur in ``stored[stored_column]``.
 
-    Written as an inner join of the two distinct key sets so that adaptive execution may
-    broadcast whichever side is measured small (usually the incoming keys); only the key
-    column of the stored table is scanned.
+    When there are at most ``pushdown_limit`` distinct probe values (a typical incoming batch
+    supplies few keys), they are pushed into the stored table's scan as an ``IN`` filter:
+    Parquet skips every row group whose min/max statistics exclude them (Spark pushes a long
+    list as its min..max range), so a lookup of recent keys reads a few row groups instead of
+    the whole key column.  Otherwise the two key sets are joined, and adaptive execution
+    broadcasts whichever side is measured small.
     """
     wanted = values.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
     have = stored.select(F.col(stored_column).alias(name)).where(F.col(name).isNotNull())
+    if pushdown_limit:
+        few = [r[0] for r in wanted.limit(pushdown_limit + 1).collect()]
+        if len(few) <= pushdown_limit:
+            if not few:
+                return wanted.limit(0)
+            return have.where(F.col(name).isin(few)).distinct()
     # The stored side is not de-duplicated (that would shuffle the whole key column); the
     # small join result is instead.
     return wanted.join(have, name, "inner").distinct()

@@ -263,7 +263,7 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
         return False
     segment = f"{first['arrived_at']:%Y%m%d%H%M%S%f}-{first['batch_id']}"
     stored = target.table.read(without_segment=segment)
-    stored_max = stored.agg(F.max(spec.key)).first()[0] or 0
+    stored_max = target.table.max_of(spec.key, without_segment=segment) or 0
     decision = decide(spec, judge(spec, pending, stored, parents), stored_max)
     rows = decision.rows.checkpoint(eager=True)
     outcomes = decision.outcomes.checkpoint(eager=True)

@@ -124,6 +124,26 @@ class GrowingTable:
     def schema(self) -> T.StructType:
         return self.appended.schema
 
+    def max_of(self, column: str, without_segment: str | None = None):
+        """Largest value of ``column``, scanning only the appended segments each time.
+
+        The base files never change, so their maximum is computed once and kept as a one-row
+        Parquet file next to the appended segments.
+        """
+        stats = f"{self.appended.path.rstrip('/')}_stats/max_{column}"
+        if path_exists(self.spark, stats):
+            base_max = self.spark.read.parquet(stats).first()[0]
+        else:
+            base = self.spark.read.parquet(self.base_path).agg(F.max(column).alias("m"))
+            base.coalesce(1).write.mode("overwrite").parquet(stats)
+            base_max = self.spark.read.parquet(stats).first()[0]
+        appended = self.appended.read_with_segment()
+        if without_segment is not None:
+            appended = appended.where(F.col(SEGMENT) != F.lit(without_segment))
+        appended_max = appended.agg(F.max(column)).first()[0]
+        values = [v for v in (base_max, appended_max) if v is not None]
+        return max(values) if values else None
+
     def read(self, without_segment: str | None = None) -> DataFrame:
         """All rows; with ``without_segment``, leave out that appended segment.
 
