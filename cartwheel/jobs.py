@@ -19,8 +19,6 @@ from cartwheel.session import new_table_dir
 from cartwheel.sources.tables import read_feed, read_shop, table_path
 from cartwheel.streaming import loaders
 
-# Buckets of the customer-keyed order layout.
-LAYOUT_BUCKETS = 64
 
 
 def multi_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +280,8 @@ def cluster_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     if spark.catalog.tableExists(name):
         return spark.table(name)
     lines = read_shop(spark, data_dir).order_lines
-    return layout.cluster_by_key(lines, name, "customer_id", LAYOUT_BUCKETS,
+    buckets = layout.bucket_count(spark, table_path(data_dir, "order_lines"))
+    return layout.cluster_by_key(lines, name, "customer_id", buckets,
                                  new_table_dir(spark, "order_lines_by_customer"))
 
 

@@ -18,6 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def bucket_count(spark: SparkSession, path: str, bytes_per_bucket: int = 256 << 20,
+                 minimum: int = 8) -> int:
+    """Buckets for a table of the size stored at ``path``: about ``bytes_per_bucket`` each,
+    rounded up to a power of two (so layouts of related tables can be made compatible)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hadoop_path).getLength()
+    wanted = max(minimum, -(-size // bytes_per_bucket))
+    return 1 << (int(wanted) - 1).bit_length()
+
+
 def bucket_of(column: str, buckets: int):
     """The bucket id Spark's bucketed writer gives ``column``: pmod(murmur3 hash, buckets)."""
     return F.pmod(F.hash(F.col(column)), F.lit(buckets))

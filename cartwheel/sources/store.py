@@ -56,14 +56,13 @@ class SegmentedTable:
                initial: DataFrame | None = None) -> "SegmentedTable":
         """Open the table and write ``initial`` as its base segment when that is not there yet."""
         table = cls.open(spark, name, path, schema)
-        if initial is not None and BASE_SEGMENT not in table.segments():
+        if initial is not None and not table.has_segment(BASE_SEGMENT):
             table.write_segment(initial, BASE_SEGMENT)
         return table
 
-    def segments(self) -> set[str]:
-        """Names of the stored segments (one catalog partition each; a small list)."""
-        return {r[0].split("=", 1)[1] for r in
-                self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+    def has_segment(self, segment: str) -> bool:
+        """Whether ``segment`` has been written (checks its folder, not the list of all)."""
+        return path_exists(self.spark, f"{self.path.rstrip('/')}/{SEGMENT}={segment}")
 
     def read(self) -> DataFrame:
         """All rows of all segments, in the table's own columns."""

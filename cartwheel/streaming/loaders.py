@@ -70,7 +70,7 @@ class RunningAggregate:
         return cls(SegmentedTable.open(spark, name, path, schema), keys, merge)
 
     def seed(self, partials: DataFrame) -> None:
-        if BASE_SEGMENT not in self.table.segments():
+        if not self.table.has_segment(BASE_SEGMENT):
             self.table.write_segment(partials, BASE_SEGMENT)
 
     def add(self, partials: DataFrame, segment: str) -> None:
