@@ -32,6 +32,30 @@ def counted_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
             .withColumn("amount", line_amount(F.col("price"), F.col("quantity"))))
 
 
+def product_amounts(order_lines: DataFrame, products: DataFrame, by=(), product_columns=()
+                    ) -> DataFrame:
+    """Money per product and group, summed before the products table is joined.
+
+    A product has one price, so the sum of price * quantity over its lines in a group equals
+    price * (sum of quantities).  Quantities are therefore summed per (product_id, *by) with
+    map-side partial aggregation, and only those sums meet the products table: order lines
+    are never shuffled by product_id, however skewed product popularity is.  Returns
+    product_id, the ``by`` columns, ``product_columns``, ``quantity`` (sum of non-null
+    quantities) and ``amount`` (exact; null when the price or every quantity is null).
+    ``by`` may hold column names or aliased column expressions.
+    """
+    quantities = (order_lines.where(F.col("product_id").isNotNull())
+                  .groupBy("product_id", *by).agg(F.sum("quantity").alias("quantity")))
+    priced = quantities.join(products.select("product_id", "price", *product_columns),
+                             "product_id")
+    return priced.withColumn("amount", F.col("price") * F.col("quantity"))
+
+
+def _money(column: str):
+    """An exact sum of amounts as the reports' money type, decimal(31,2)."""
+    return F.sum(column).cast("decimal(31,2)")
+
+
 def _customer_names(customers: DataFrame, alias: str = "name") -> DataFrame:
     return customers.select("customer_id", F.col("name").alias(alias))
 
@@ -104,8 +128,9 @@ FROM customers c
 
 def customer_spend_per_id(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Total spend per non-null customer_id over counted lines: (customer_id, total_spend)."""
-    return (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id").agg(F.sum("amount").alias("total_spend")))
+    lines = order_lines.where(F.col("customer_id").isNotNull())
+    return (product_amounts(lines, products, by=["customer_id"])
+            .groupBy("customer_id").agg(_money("amount").alias("total_spend")))
 
 
 def customer_spend_summary(customers: DataFrame, order_lines: DataFrame, products: DataFrame
@@ -173,8 +198,9 @@ WHERE n.rn <= 2
 def customer_category_spend(customers: DataFrame, order_lines: DataFrame, products: DataFrame
                             ) -> DataFrame:
     """Spend per (customer, category) over lines whose customer and product both exist."""
-    spend = (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
-             .groupBy("customer_id", "category").agg(F.sum("amount").alias("spend")))
+    lines = order_lines.where(F.col("customer_id").isNotNull())
+    spend = (product_amounts(lines, products, by=["customer_id"], product_columns=["category"])
+             .groupBy("customer_id", "category").agg(_money("amount").alias("spend")))
     return (spend.join(_customer_names(customers), "customer_id")
             .select("customer_id", "name", "category", "spend"))
 
@@ -204,9 +230,8 @@ ORDER BY month ASC NULLS LAST
 
 def monthly_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per calendar month of order date, oldest first; the null-date month last."""
-    return (counted_lines(order_lines, products)
-            .groupBy(month_start("order_date").alias("month"))
-            .agg(F.sum("amount").alias("revenue"))
+    return (product_amounts(order_lines, products, by=[month_start("order_date").alias("month")])
+            .groupBy("month").agg(_money("amount").alias("revenue"))
             .orderBy(F.col("month").asc_nulls_last()))
 
 
@@ -304,17 +329,10 @@ WHERE NOT EXISTS (
 
 
 def product_revenue(products: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Revenue of every ordered product: (product_id, name, category, revenue).
-
-    Lines are summed per product_id before meeting the products table.
-    """
-    per_product = (order_lines.where(F.col("product_id").isNotNull())
-                   .select("product_id", "quantity")
-                   .join(products.select("product_id", "price"), "product_id")
-                   .groupBy("product_id")
-                   .agg(F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("revenue")))
-    return (per_product.join(products.select("product_id", "name", "category"), "product_id")
-            .select("product_id", "name", "category", "revenue"))
+    """Revenue of every ordered product: (product_id, name, category, revenue)."""
+    return (product_amounts(order_lines, products, product_columns=["name", "category"])
+            .select("product_id", "name", "category",
+                    F.col("amount").cast("decimal(31,2)").alias("revenue")))
 
 
 def top_product_per_category(products: DataFrame, order_lines: DataFrame) -> DataFrame:

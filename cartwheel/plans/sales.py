@@ -16,6 +16,7 @@ from cartwheel.plans.reports import (
     counted_lines,
     customer_spend_summary,
     monthly_sales,
+    product_amounts,
     product_revenue,
 )
 
@@ -65,8 +66,9 @@ GROUP BY p.category
 
 def revenue_by_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units sold per category (null category is one group)."""
-    return (counted_lines(order_lines, products).groupBy("category")
-            .agg(F.sum("amount").alias("revenue"),
+    return (product_amounts(order_lines, products, product_columns=["category"])
+            .groupBy("category")
+            .agg(F.sum("amount").cast("decimal(31,2)").alias("revenue"),
                  F.sum("quantity").cast("bigint").alias("units")))
 
 
@@ -80,9 +82,10 @@ GROUP BY 1, 2
 
 def monthly_sales_by_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per (calendar month, category)."""
-    return (counted_lines(order_lines, products)
-            .groupBy(month_start("order_date").alias("month"), "category")
-            .agg(F.sum("amount").alias("revenue")))
+    return (product_amounts(order_lines, products, by=[month_start("order_date").alias("month")],
+                            product_columns=["category"])
+            .groupBy("month", "category")
+            .agg(F.sum("amount").cast("decimal(31,2)").alias("revenue")))
 
 
 CUSTOMER_MONTHLY_SPEND_SQL = """
@@ -96,9 +99,11 @@ GROUP BY 1, 2
 
 def customer_monthly_spend(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Spend of each customer_id in each calendar month."""
-    return (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", month_start("order_date").alias("month"))
-            .agg(F.sum("amount").alias("spend")))
+    lines = order_lines.where(F.col("customer_id").isNotNull())
+    return (product_amounts(lines, products,
+                            by=["customer_id", month_start("order_date").alias("month")])
+            .groupBy("customer_id", "month")
+            .agg(F.sum("amount").cast("decimal(31,2)").alias("spend")))
 
 
 MONTHLY_ACTIVE_CUSTOMERS_SQL = """
@@ -311,9 +316,11 @@ SELECT month, category, product_id, CAST(revenue AS DECIMAL(31,2)) AS revenue FR
 
 def monthly_top_product_per_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """For each (month, category), the product(s) with the highest revenue, ties kept."""
-    revenue = (counted_lines(order_lines, products)
-               .groupBy(month_start("order_date").alias("month"), "category", "product_id")
-               .agg(F.sum("amount").alias("revenue")))
+    revenue = (product_amounts(order_lines, products,
+                               by=[month_start("order_date").alias("month")],
+                               product_columns=["category"])
+               .select("month", "category", "product_id",
+                       F.col("amount").cast("decimal(31,2)").alias("revenue")))
     top = top_n_per_group(revenue, ["month", "category"], [F.col("revenue").desc_nulls_first()],
                           1, name="__rk", with_ties=True)
     return top.select("month", "category", "product_id", "revenue")
@@ -373,7 +380,7 @@ def revenue_reconciliation(order_lines: DataFrame, products: DataFrame, customer
 
     Revenue is summed per customer_id first; only those per-id sums meet the customers table.
     """
-    per_id = (counted_lines(order_lines, products).groupBy("customer_id")
+    per_id = (product_amounts(order_lines, products, by=["customer_id"]).groupBy("customer_id")
               .agg(F.sum("amount").alias("amount")))
     known = customers.select(F.col("customer_id").alias("__known"))
     flagged = per_id.join(known, per_id["customer_id"] == known["__known"], "left")

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.columns import line_amount, month_start
+from cartwheel.functions.columns import month_start
 from cartwheel.plans.loading import FeedSpec, LoadDecision, LoadTarget, apply_feed
+from cartwheel.plans.reports import product_amounts
 from cartwheel.sources.store import BASE_SEGMENT, SegmentedTable
 
 
@@ -90,11 +91,11 @@ MONTHLY_PARTIALS = T.StructType([
 
 
 def monthly_revenue_partials(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per month: revenue of the lines whose product exists, and how many amounts were non-null."""
-    counted = lines.join(products.select("product_id", "price"), "product_id")
-    amount = line_amount(F.col("price"), F.col("quantity"))
-    return counted.groupBy(month_start("order_date").alias("month")).agg(
-        F.sum(amount).alias("revenue"), F.count(amount).alias("terms"))
+    """Per month: revenue of the lines whose product exists, and how many partial amounts
+    were non-null (zero means every term was null)."""
+    priced = product_amounts(lines, products, by=[month_start("order_date").alias("month")])
+    return priced.groupBy("month").agg(F.sum("amount").cast("decimal(31,2)").alias("revenue"),
+                                       F.count("amount").alias("terms"))
 
 
 SPEND_PARTIALS = T.StructType([
@@ -105,11 +106,11 @@ SPEND_PARTIALS = T.StructType([
 
 
 def customer_spend_partials(lines: DataFrame, products: DataFrame) -> DataFrame:
-    counted = (lines.where(F.col("customer_id").isNotNull())
-               .join(products.select("product_id", "price"), "product_id"))
-    amount = line_amount(F.col("price"), F.col("quantity"))
-    return counted.groupBy("customer_id").agg(F.sum(amount).alias("total_spend"),
-                                              F.count(amount).alias("terms"))
+    priced = product_amounts(lines.where(F.col("customer_id").isNotNull()), products,
+                             by=["customer_id"])
+    return priced.groupBy("customer_id").agg(
+        F.sum("amount").cast("decimal(31,2)").alias("total_spend"),
+        F.count("amount").alias("terms"))
 
 
 LATEST_PARTIALS = T.StructType([
