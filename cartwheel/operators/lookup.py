@@ -10,11 +10,11 @@ PUSHDOWN_LIMIT = 10_000
 
 
 def present_values(values: DataFrame, column: str, stored: DataFrame, stored_column: str,
-                   name: str = "value", pushdown_limit: int = PUSHDOWN_LIMIT) -> DataFrame:
+                   name: str = "value", pushdown_limit: int = 0) -> DataFrame:
     """Distinct non-null values of ``values[column]`` that occur in ``stored[stored_column]``.
 
-    When there are at most ``pushdown_limit`` distinct probe values (a typical incoming batch
-    supplies few keys), they are pushed into the stored table's scan as an ``IN`` filter:
+    With ``pushdown_limit`` set and at most that many distinct probe values (integer keys; an
+    incoming batch supplies few), they are collected and pushed into the stored table's scan as an ``IN`` filter:
     Parquet skips every row group whose min/max statistics exclude them (Spark pushes a long
     list as its min..max range), so a lookup of recent keys reads a few row groups instead of
     the whole key column.  Otherwise the two key sets are joined, and adaptive execution
@@ -27,7 +27,10 @@ def present_values(values: DataFrame, column: str, stored: DataFrame, stored_col
         if len(few) <= pushdown_limit:
             if not few:
                 return wanted.limit(0)
-            return have.where(F.col(name).isin(few)).distinct()
+            # Integer keys, written as one SQL IN list (a single expression, not one
+            # literal per value).
+            listed = ", ".join(str(int(v)) for v in sorted(few))
+            return have.where(F.expr(f"`{name}` IN ({listed})")).distinct()
     # The stored side is not de-duplicated (that would shuffle the whole key column); the
     # small join result is instead.
     return wanted.join(have, name, "inner").distinct()

@@ -41,8 +41,9 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
 
 
 def _flag_present(rows: DataFrame, column: str, stored: DataFrame, stored_column: str,
-                  flag: str) -> DataFrame:
-    hits = present_values(rows, column, stored, stored_column, name="__hit")
+                  flag: str, pushdown_limit: int = 0) -> DataFrame:
+    hits = present_values(rows, column, stored, stored_column, name="__hit",
+                          pushdown_limit=pushdown_limit)
     return (rows.join(hits, rows[column] == hits["__hit"], "left")
             .withColumn(flag, F.col("__hit").isNotNull()).drop("__hit"))
 
@@ -61,11 +62,22 @@ def _flag_repeated(rows: DataFrame, column: str, flag: str) -> DataFrame:
             .drop("__rb", "__rv"))
 
 
-def _key_flags(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """primary_key flags for the serial key ``key``; only batches that supply it are judged."""
+def _key_flags(rows: DataFrame, key: str, stored: DataFrame, probe_limit: int = 0,
+               source: DataFrame | None = None) -> DataFrame:
+    """primary_key flags for the serial key ``key``; only batches that supply it are judged.
+
+    With ``probe_limit``, up to that many supplied keys are pushed into the scan of the stored
+    key column (see ``present_values``): worth it when a load checks a few incoming keys
+    against a large table, run after run.  The probe keys are read from ``source`` (the feed
+    before copies are removed), which needs no shuffle.
+    """
     rows = rows.withColumn("supplies_key", supplies(key)).withColumn(
         "key", F.when(F.col("supplies_key"), F.col(key)))
-    rows = _flag_present(rows, "key", stored, key, "key_stored")
+    probe = rows if source is None else source.select(
+        F.when(supplies(key), F.col(key)).alias("key"))
+    hits = present_values(probe, "key", stored, key, name="__hit", pushdown_limit=probe_limit)
+    rows = (rows.join(hits, rows["key"] == hits["__hit"], "left")
+            .withColumn("key_stored", F.col("__hit").isNotNull()).drop("__hit"))
     rows = _flag_repeated(rows, "key", "key_repeated")
     return rows.withColumn("key_null", F.col("supplies_key") & F.col(key).isNull())
 
@@ -75,11 +87,11 @@ def _rules(*pairs: tuple[str, Column]) -> Column:
                     lambda x: x.isNotNull())
 
 
-def customer_rows(feed: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_rows(feed: DataFrame, customers: DataFrame, probe_limit: int = 0) -> DataFrame:
     """Customer feed rows with stored values and the rules each row breaks on its own."""
     limits = TEXT_LIMITS["customers"]
     rows = distinct_rows(feed)
-    rows = _key_flags(rows, "customer_id", customers)
+    rows = _key_flags(rows, "customer_id", customers, probe_limit, feed)
     email_fits = fits_after_cut("email", limits["email"])
     rows = rows.select(
         "*",
@@ -99,10 +111,10 @@ def customer_rows(feed: DataFrame, customers: DataFrame) -> DataFrame:
         ("length", ~F.col("name_fits") | ~F.col("email_fits"))))
 
 
-def product_rows(feed: DataFrame, products: DataFrame) -> DataFrame:
+def product_rows(feed: DataFrame, products: DataFrame, probe_limit: int = 0) -> DataFrame:
     """Product feed rows with stored values (price rounded to cents) and their rule breaks."""
     limits = TEXT_LIMITS["products"]
-    rows = _key_flags(distinct_rows(feed), "product_id", products)
+    rows = _key_flags(distinct_rows(feed), "product_id", products, probe_limit, feed)
     rows = rows.select(
         "*",
         fits_after_cut("name", limits["name"]).alias("name_fits"),
@@ -119,9 +131,9 @@ def product_rows(feed: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_rows(feed: DataFrame, order_lines: DataFrame, customers: DataFrame,
-               products: DataFrame) -> DataFrame:
+               products: DataFrame, probe_limit: int = 0) -> DataFrame:
     """Order feed rows with stored values (date defaulted) and their rule breaks."""
-    rows = _key_flags(distinct_rows(feed), "order_id", order_lines)
+    rows = _key_flags(distinct_rows(feed), "order_id", order_lines, probe_limit, feed)
     rows = _flag_present(rows, "customer_id", customers, "customer_id", "customer_known")
     rows = _flag_present(rows, "product_id", products, "product_id", "product_known")
     rows = rows.select(

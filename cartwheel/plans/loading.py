@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.operators.lookup import PUSHDOWN_LIMIT
 from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals
 from cartwheel.plans.feed_rules import customer_rows, order_rows, product_rows
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
@@ -169,14 +170,14 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
         email_claims = (judged.select("batch_id", spec.email_claim.alias("value"))
                         .where(F.col("value").isNotNull()).distinct())
 
+    # The batch order is checkpointed inside the numbering; the first state needs no copy.
     state = (_batch_summary(judged)
              .withColumn("static_ok", F.size("static_rules") == 0)
-             .withColumn("accepted", F.col("static_ok"))
-             .checkpoint(eager=True))
+             .withColumn("accepted", F.col("static_ok")))
     while True:
-        # Inputs of each round are checkpointed (the judged rows, the batch order, the range
-        # slices of the prefix scans), so recomputing a round gives the same answer; only the
-        # round's result is checkpointed, to keep the lineage short.
+        # One checkpoint per round: the round's decisions, read by the convergence count and
+        # by the next round.  Its inputs (judged rows, batch order, range slices of the
+        # prefix scans) are checkpointed too, so a recomputation gives the same answer.
         based = _with_key_base(state.drop("base", "dynamic_rules", "gen_before"), stored_max)
         flagged = [(_first_claims(key_claims, based, "value"), "primary_key"),
                    (_range_claims(key_claims, based), "primary_key")]
@@ -190,10 +191,10 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
         decided = (based.join(dynamic, "batch_id", "left")
                    .withColumn("dynamic_rules", F.coalesce(
                        F.col("dynamic_rules"), F.array().cast("array<string>")))
-                   .withColumn("__next", F.col("static_ok") & (F.size("dynamic_rules") == 0)))
+                   .withColumn("__next", F.col("static_ok") & (F.size("dynamic_rules") == 0))
+                   .checkpoint(eager=True))
         changed = decided.where(F.col("__next") != F.col("accepted")).count()
-        state = (decided.withColumn("accepted", F.col("__next")).drop("__next")
-                 .checkpoint(eager=True))
+        state = decided.withColumn("accepted", F.col("__next")).drop("__next")
         if changed == 0:
             break
 
@@ -214,13 +215,17 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
 
 def judge(spec: FeedSpec, feed: DataFrame, stored: DataFrame,
           parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Apply the row rules of ``spec``'s feed against the stored table (and order parents)."""
+    """Apply the row rules of ``spec``'s feed against the stored table (and order parents).
+
+    Supplied keys are probed against the stored key column through a pushed-down filter,
+    since a load checks a few incoming keys against a large, growing table.
+    """
     if spec.feed == "customer_feed":
-        return customer_rows(feed, stored)
+        return customer_rows(feed, stored, PUSHDOWN_LIMIT)
     if spec.feed == "product_feed":
-        return product_rows(feed, stored)
+        return product_rows(feed, stored, PUSHDOWN_LIMIT)
     parents = parents or {}
-    return order_rows(feed, stored, parents["customers"], parents["products"])
+    return order_rows(feed, stored, parents["customers"], parents["products"], PUSHDOWN_LIMIT)
 
 
 @dataclass(frozen=True)

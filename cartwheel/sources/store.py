@@ -133,9 +133,10 @@ class GrowingTable:
         if path_exists(self.spark, stats):
             base_max = self.spark.read.parquet(stats).first()[0]
         else:
-            base = self.spark.read.parquet(self.base_path).agg(F.max(column).alias("m"))
-            base.coalesce(1).write.mode("overwrite").parquet(stats)
-            base_max = self.spark.read.parquet(stats).first()[0]
+            base_max = self.spark.read.parquet(self.base_path).agg(F.max(column)).first()[0]
+            field = next(f for f in self.schema.fields if f.name == column)
+            (self.spark.createDataFrame([(base_max,)], T.StructType([T.StructField("m", field.dataType)]))
+             .write.mode("overwrite").parquet(stats))
         appended = self.appended.read_with_segment()
         if without_segment is not None:
             appended = appended.where(F.col(SEGMENT) != F.lit(without_segment))
