@@ -39,7 +39,10 @@ def product_amounts(order_lines: DataFrame, products: DataFrame, by=(), product_
     A product has one price, so the sum of price * quantity over its lines in a group equals
     price * (sum of quantities).  Quantities are therefore summed per (product_id, *by) with
     map-side partial aggregation, and only those sums meet the products table: order lines
-    are never shuffled by product_id, however skewed product popularity is.  Returns
+    are never shuffled by product_id, however skewed product popularity is.  Used where the
+    groups are coarse (months, categories, products), so the sums are far fewer than the
+    lines; per-customer reports join line by line instead, because (customer, product) pairs
+    rarely repeat and pre-summing them would only add a shuffle.  Returns
     product_id, the ``by`` columns, ``product_columns``, ``quantity`` (sum of non-null
     quantities) and ``amount`` (exact; null when the price or every quantity is null).
     ``by`` may hold column names or aliased column expressions.
@@ -128,8 +131,7 @@ FROM customers c
 
 def customer_spend_per_id(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Total spend per non-null customer_id over counted lines: (customer_id, total_spend)."""
-    lines = order_lines.where(F.col("customer_id").isNotNull())
-    return (product_amounts(lines, products, by=["customer_id"])
+    return (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(_money("amount").alias("total_spend")))
 
 
@@ -198,8 +200,7 @@ WHERE n.rn <= 2
 def customer_category_spend(customers: DataFrame, order_lines: DataFrame, products: DataFrame
                             ) -> DataFrame:
     """Spend per (customer, category) over lines whose customer and product both exist."""
-    lines = order_lines.where(F.col("customer_id").isNotNull())
-    spend = (product_amounts(lines, products, by=["customer_id"], product_columns=["category"])
+    spend = (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
              .groupBy("customer_id", "category").agg(_money("amount").alias("spend")))
     return (spend.join(_customer_names(customers), "customer_id")
             .select("customer_id", "name", "category", "spend"))

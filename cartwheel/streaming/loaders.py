@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.columns import month_start
 from cartwheel.plans.loading import FeedSpec, LoadDecision, LoadTarget, apply_feed
-from cartwheel.plans.reports import product_amounts
+from cartwheel.plans.reports import counted_lines, product_amounts
 from cartwheel.sources.store import BASE_SEGMENT, SegmentedTable
 
 
@@ -106,9 +106,8 @@ SPEND_PARTIALS = T.StructType([
 
 
 def customer_spend_partials(lines: DataFrame, products: DataFrame) -> DataFrame:
-    priced = product_amounts(lines.where(F.col("customer_id").isNotNull()), products,
-                             by=["customer_id"])
-    return priced.groupBy("customer_id").agg(
+    counted = counted_lines(lines.where(F.col("customer_id").isNotNull()), products)
+    return counted.groupBy("customer_id").agg(
         F.sum("amount").cast("decimal(31,2)").alias("total_spend"),
         F.count("amount").alias("terms"))
 
