@@ -278,3 +278,36 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
         on_decided(LoadDecision(rows, outcomes), segment)
     target.quarantine.write_segment(outcomes, segment)
     return True
+
+
+def create_table(spark: SparkSession, spec: FeedSpec, name: str, folder: str) -> LoadTarget:
+    """Create an empty table with ``spec``'s schema below ``folder``, ready for inserts."""
+    base = f"{folder.rstrip('/')}/base"
+    spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(base)
+    return open_target(spark, spec, name, base, folder)
+
+
+def insert_rows(spec: FeedSpec, rows: DataFrame, target: LoadTarget, order_by: list[Column],
+                batch_id: int, now=None, parents: dict[str, DataFrame] | None = None) -> bool:
+    """Insert ``rows`` as one batch, like ``INSERT INTO table (columns of rows) VALUES ...``.
+
+    The columns of ``rows`` are the supplied columns; the others take their defaults (the
+    next serial keys in ``order_by`` order, and ``now`` for the timestamp default, one clock
+    reading for the whole batch, taken from the session clock when not given).  The batch is
+    stored whole or not at all, under the same rules as a feed batch; returns whether it
+    was accepted.  ``batch_id`` identifies the insert in the quarantine record.
+    """
+    spark = rows.sparkSession
+    supplied = [c for c in rows.columns if c in spec.schema.fieldNames()]
+    clock = now if now is not None else spark.range(1).select(F.localtimestamp()).first()[0]
+    numbered = dense_sequence(rows.select(*supplied), order_by, name="line_no")
+    batch = numbered.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.lit(clock).cast("timestamp_ntz").alias("arrived_at"),
+        F.array(*[F.lit(c) for c in supplied]).alias("supplied"),
+        *[(F.col(f.name) if f.name in supplied else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in spec.schema.fields])
+    apply_feed(spec, batch, target, parents)
+    decided = target.quarantine.read().where(F.col("batch_id") == batch_id)
+    return bool(decided.select("accepted").first()[0])
