@@ -1,7 +1,9 @@
 """Column expressions shared by the reports and the loaders (all built-in, JVM-side)."""
 
 from cartwheel.functions.columns import (
+    coerce_decimal,
     cut_to_limit,
+    decimal_overflows,
     fits_after_cut,
     line_amount,
     month_start,
@@ -10,5 +12,5 @@ from cartwheel.functions.columns import (
     supplies,
 )
 
-__all__ = ["cut_to_limit", "fits_after_cut", "line_amount", "month_start", "round_to_cents",
+__all__ = ["coerce_decimal", "decimal_overflows", "cut_to_limit", "fits_after_cut", "line_amount", "month_start", "round_to_cents",
            "price_overflows", "supplies"]

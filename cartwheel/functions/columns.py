@@ -8,9 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwheel.schema import PRICE_LIMIT
-
-
 def line_amount(price: Column | str, quantity: Column | str) -> Column:
     """Exact money amount of an order line: decimal(10,2) price times int quantity.
 
@@ -28,20 +25,34 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(col.cast("date"), "month").cast("timestamp_ntz")
 
 
-def round_to_cents(price: Column | str) -> Column:
-    """Round a decimal price to 2 places, half away from zero, as decimal(10,2).
+def coerce_decimal(value: Column | str, precision: int, scale: int) -> Column:
+    """The value as a numeric(precision, scale) column stores it.
 
-    Null when the input is null or when the rounded magnitude does not fit numeric(10,2).
+    Rounded to ``scale`` places, half away from zero (1.005 -> 1.01, -0.005 -> -0.01); null
+    when the input is null or the rounded magnitude needs more than precision - scale digits
+    before the point.
     """
-    col = F.col(price) if isinstance(price, str) else price
-    rounded = F.round(col, 2)
-    return F.when(F.abs(rounded) < F.lit(PRICE_LIMIT), rounded.try_cast("decimal(10,2)"))
+    col = F.col(value) if isinstance(value, str) else value
+    rounded = F.round(col, scale)
+    return F.when(F.abs(rounded) < F.lit(10 ** (precision - scale)),
+                  rounded.try_cast(f"decimal({precision},{scale})"))
+
+
+def decimal_overflows(value: Column | str, precision: int, scale: int) -> Column:
+    """True when the rounded value does not fit numeric(precision, scale); false for null."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.abs(F.round(col, scale)) >= F.lit(10 ** (precision - scale)),
+                      F.lit(False))
+
+
+def round_to_cents(price: Column | str) -> Column:
+    """A price as numeric(10,2) stores it (see ``coerce_decimal``)."""
+    return coerce_decimal(price, 10, 2)
 
 
 def price_overflows(price: Column | str) -> Column:
     """True when the price rounded to cents is 100,000,000 or more in magnitude; false for null."""
-    col = F.col(price) if isinstance(price, str) else price
-    return F.coalesce(F.abs(F.round(col, 2)) >= F.lit(PRICE_LIMIT), F.lit(False))
+    return decimal_overflows(price, 10, 2)
 
 
 def fits_after_cut(text: Column | str, limit: int) -> Column:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
-from cartwheel.plans import feed_checks, layout, loading, quality, reports, sales
+from cartwheel.plans import constraints, feed_checks, layout, loading, quality, reports, sales
 from cartwheel.schema import SCHEMAS
 from cartwheel.session import new_table_dir
 from cartwheel.sources.tables import read_feed, read_shop, table_path
@@ -381,3 +381,8 @@ def repeated_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.email_case_collisions(read_shop(spark, data_dir).customers)
+
+
+def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_shop(spark, data_dir)
+    return constraints.stored_rule_violations(s.customers, s.products, s.order_lines)

@@ -68,9 +68,6 @@ TEXT_LIMITS = {
     "products": {"name": 100, "category": 150},
 }
 
-# Exclusive upper bound on the magnitude of a numeric(10,2) value.
-PRICE_LIMIT = 100_000_000
-
 # Which feed loads which table, and the table's serial key.
 FEED_TARGET = {
     "customer_feed": ("customers", "customer_id"),

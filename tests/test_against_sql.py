@@ -10,11 +10,11 @@ import decimal
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import feed_checks, layout, quality, reports, sales
+from cartwheel.plans import constraints, feed_checks, layout, quality, reports, sales
 from conftest import as_multiset, data_dir, duck_over
 
 SQL = {name[:-4].lower(): getattr(module, name)
-       for module in (reports, sales, feed_checks, layout, quality)
+       for module in (reports, sales, feed_checks, layout, quality, constraints)
        for name in dir(module) if name.endswith("_SQL")}
 SQL.pop("spend_view_template", None)
 
