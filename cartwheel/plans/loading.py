@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.operators.lookup import PUSHDOWN_LIMIT
+from cartwheel.operators.lookup import PUSHDOWN_LIMIT, present_values
 from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals
 from cartwheel.plans.feed_rules import customer_rows, order_rows, product_rows
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
@@ -260,7 +260,9 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
     runs (for reports kept current from the accepted rows), and the outcome record, which
     marks the batches as done, is written last.
     """
-    decided = target.quarantine.read().select("batch_id")
+    # Incoming batch ids are few: probe the (ever-growing) outcome record with them.
+    decided = present_values(feed, "batch_id", target.quarantine.read(), "batch_id",
+                             name="batch_id", pushdown_limit=PUSHDOWN_LIMIT)
     pending = feed.join(decided, "batch_id", "left_anti")
     first = (pending.select("arrived_at", "batch_id")
              .orderBy(F.col("arrived_at").asc(), F.col("batch_id").asc()).first())
