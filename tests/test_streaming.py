@@ -110,3 +110,34 @@ def test_stream_load_restarts_without_double_counting(spark, feed_files):
     want = [tuple(map(str, r)) for r in con.sql(reports.MONTHLY_SALES_SQL).fetchall()]
     have = [tuple(map(str, r)) for r in loaders.monthly_revenue_report(agg).collect()]
     assert as_multiset(have) == as_multiset(want)
+
+
+def test_customer_stream_matches_batch_rules(spark):
+    """E-mails and keys taken in one micro-batch are seen by the next ones."""
+    path = data_dir(FOLDER)
+    table = pq.read_table(f"{path}/customer_feed.parquet")
+    feed = table.select(["batch_id", "arrived_at"]).to_pandas()
+    order = feed.sort_values(["arrived_at", "batch_id"])["batch_id"].drop_duplicates().tolist()
+    work = scratch_dir()
+    incoming = f"{work}/incoming"
+    os.makedirs(incoming)
+    for i in range(3):
+        part = order[i * len(order) // 3:(i + 1) * len(order) // 3]
+        dest = f"{incoming}/part-{i}.parquet"
+        pq.write_table(table.filter(pc.is_in(table["batch_id"], pa.array(part))), dest)
+        os.utime(dest, (1_700_000_000 + i, 1_700_000_000 + i))
+    spec = loading.customer_spec()
+    target = loading.open_target(spark, spec, f"c_{uuid.uuid4().hex[:8]}",
+                                 f"{path}/customers.parquet", f"{work}/tables")
+    stream = (spark.readStream.schema(SCHEMAS["customer_feed"]).option("maxFilesPerTrigger", "1")
+              .parquet(incoming))
+    streaming.run_stream_load(stream, spec, target, f"{work}/checkpoint")
+    got = target.accepted_log.read().toPandas()
+    exp_rows, exp_out = seq.load("customer_feed", pd.read_parquet(f"{path}/customer_feed.parquet"),
+                                 pd.read_parquet(f"{path}/customers.parquet"))
+    assert sorted((int(r.batch_id), int(r.line_no), int(r.customer_id), r.email)
+                  for r in got.itertuples()) == \
+        sorted((r["batch_id"], r["line_no"], r["customer_id"], r["email"]) for r in exp_rows)
+    outcomes = {int(r.batch_id): (bool(r.accepted), sorted(r.rules))
+                for r in target.quarantine.read().toPandas().itertuples()}
+    assert outcomes == exp_out
