@@ -137,3 +137,44 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq",
     numbered = exclusive_running_totals(df, keys, order, sums={"__before": F.lit(1)},
                                         partitions=partitions)
     return numbered.withColumn(name, (F.col("__before") + 1).cast("bigint")).drop("__before")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str,
+                  ascending: bool = True, nulls_last: bool = True,
+                  key_attributes: DataFrame | None = None) -> DataFrame:
+    """SQL ``SUM(value) OVER (PARTITION BY keys ORDER BY order)``, the default range frame.
+
+    Every row gets the sum of ``value`` over the rows of its group that sort before it or tie
+    with it; null values add nothing, and the total is null until a non-null value has been
+    added.  Rows are collapsed to one row per (keys, order value) first, the collapsed rows
+    are scanned with ``exclusive_running_totals`` (a hot group spans several range slices),
+    and the totals join back on (keys, order value), null-safe.
+
+    ``key_attributes``, a DataFrame with the ``keys`` columns and more, is joined (inner) to
+    the collapsed rows, so its columns reach every output row without joining every row, and
+    only groups present in it are kept.
+    """
+    col = F.col(order)
+    if ascending:
+        sort = col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+    else:
+        sort = col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
+    keys = list(keys)
+    peers = df.groupBy(*keys, order).agg(F.sum(value).alias("__sum"),
+                                         F.count(value).alias("__terms"))
+    extra: list[str] = []
+    if key_attributes is not None:
+        peers = peers.join(key_attributes, keys)
+        extra = [c for c in key_attributes.columns if c not in keys]
+    scanned = exclusive_running_totals(
+        peers, keys, [sort], sums={"__sum_before": F.coalesce(F.col("__sum"), F.lit(0)),
+                                   "__terms_before": F.col("__terms")})
+    total = F.when(F.col("__terms_before") + F.col("__terms") > 0,
+                   F.col("__sum_before") + F.coalesce(F.col("__sum"), F.lit(0)))
+    totals = scanned.select(*[F.col(k).alias(f"__rt_{k}") for k in keys],
+                            F.col(order).alias("__rt_order"), *extra, total.alias(name))
+    cond = F.col(order).eqNullSafe(F.col("__rt_order"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__rt_{k}"))
+    joined = df.join(totals, cond, "inner")
+    return joined.drop(*[f"__rt_{k}" for k in keys], "__rt_order")

@@ -30,13 +30,15 @@ def top_n_per_group(df: DataFrame, partition_by: Sequence[str], order: Sequence[
 
 
 def peer_rank(df: DataFrame, keys: Sequence[str], value: str, descending: bool,
-              nulls_first: bool, name: str) -> DataFrame:
+              nulls_first: bool, name: str, key_attributes: DataFrame | None = None
+              ) -> DataFrame:
     """SQL ``RANK()`` of every row within its key group, ordered by one column.
 
     The rank is 1 plus the number of rows of the group that sort strictly before the row; equal
     values (and nulls among themselves) share a rank and the next rank skips.  Rows are first
     collapsed to one row per (key, value) with their count, the collapsed rows are scanned with
     the distributed prefix scan, and the ranks are joined back on (key, value).
+    ``key_attributes`` works as in ``running_total``: joined (inner) to the collapsed rows.
     """
     col = F.col(value)
     if descending:
@@ -44,9 +46,13 @@ def peer_rank(df: DataFrame, keys: Sequence[str], value: str, descending: bool,
     else:
         sort = col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
     peers = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__peers"))
+    extra: list[str] = []
+    if key_attributes is not None:
+        peers = peers.join(key_attributes, list(keys))
+        extra = [c for c in key_attributes.columns if c not in keys]
     scanned = exclusive_running_totals(peers, keys, [sort], sums={"__before": F.col("__peers")})
     ranks = scanned.select(*[F.col(k).alias(f"__rk_{k}") for k in keys],
-                           F.col(value).alias("__rk_value"),
+                           F.col(value).alias("__rk_value"), *extra,
                            (F.col("__before") + 1).cast("bigint").alias(name))
     cond = F.col(value).eqNullSafe(F.col("__rk_value"))
     for k in keys:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import line_amount, month_start
-from cartwheel.operators.prefix import exclusive_running_totals
-from cartwheel.operators.ranking import top_n_per_group
+from cartwheel.operators.prefix import running_total
+from cartwheel.operators.ranking import peer_rank, top_n_per_group
 
 
 def counted_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -249,23 +249,16 @@ FROM order_lines o JOIN customers c ON c.customer_id = o.customer_id
 def customer_order_ranks(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Rank each customer's order lines by recency: newest (or undated) is 1, ties share.
 
-    Lines collapse to one row per (customer, timestamp) with a count; names are attached to
-    those collapsed rows (not to every line); the distributed prefix scan counts, per
-    customer, the lines that are strictly newer; one join brings the rank back to the lines.
-    A busy customer spans several range slices instead of one window task.
+    ``peer_rank`` collapses lines to one row per (customer, timestamp), attaches names to
+    those collapsed rows (not to every line), counts strictly newer lines with the
+    distributed prefix scan and joins the rank back: a busy customer spans several range
+    slices instead of one window task.
     """
     lines = order_lines.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date")
-    peers = (lines.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("__peers"))
-             .join(_customer_names(customers), "customer_id"))
-    scanned = exclusive_running_totals(
-        peers, ["customer_id"], [F.col("order_date").desc_nulls_first()],
-        sums={"__newer": F.col("__peers")})
-    ranks = scanned.select(F.col("customer_id").alias("__cid"), F.col("order_date").alias("__date"),
-                           "name", (F.col("__newer") + 1).cast("bigint").alias("order_rank"))
-    joined = lines.join(ranks, (F.col("customer_id") == F.col("__cid"))
-                        & F.col("order_date").eqNullSafe(F.col("__date")))
-    return joined.select("order_id", "name", "order_date", "order_rank")
+    ranked = peer_rank(lines, ["customer_id"], "order_date", descending=True, nulls_first=True,
+                       name="order_rank", key_attributes=_customer_names(customers))
+    return ranked.select("order_id", "name", "order_date", "order_rank")
 
 
 CUSTOMER_CUMULATIVE_SPEND_SQL = """
@@ -287,26 +280,15 @@ def customer_cumulative_spend(customers: DataFrame, order_lines: DataFrame, prod
     """Each customer's spend to date at every one of their counted lines.
 
     Lines with equal timestamps share one total (a range frame), and an undated line sorts
-    after every date.  Lines are collapsed to one row per (customer, timestamp), the
-    collapsed rows are scanned with the distributed prefix scan, and totals join back.
+    after every date: ``running_total`` over the counted lines, names attached to the
+    collapsed (customer, timestamp) rows.
     """
     lines = (counted_lines(order_lines, products).where(F.col("customer_id").isNotNull())
              .select("customer_id", "order_date", "amount"))
-    peers = (lines.groupBy("customer_id", "order_date")
-             .agg(F.sum("amount").alias("__sum"), F.count("amount").alias("__terms"))
-             .join(_customer_names(customers), "customer_id"))
-    scanned = exclusive_running_totals(
-        peers, ["customer_id"], [F.col("order_date").asc_nulls_last()],
-        sums={"__sum_before": F.coalesce(F.col("__sum"), F.lit(0)),
-              "__terms_before": F.col("__terms")})
-    totals = scanned.select(
-        F.col("customer_id").alias("__cid"), F.col("order_date").alias("__date"), "name",
-        F.when(F.col("__terms_before") + F.col("__terms") > 0,
-               F.col("__sum_before") + F.coalesce(F.col("__sum"), F.lit(0)))
-        .cast("decimal(31,2)").alias("cumulative_spend"))
-    joined = lines.join(totals, (F.col("customer_id") == F.col("__cid"))
-                        & F.col("order_date").eqNullSafe(F.col("__date")))
-    return joined.select("name", "order_date", "cumulative_spend")
+    spend = running_total(lines, ["customer_id"], "order_date", "amount", "cumulative_spend",
+                          key_attributes=_customer_names(customers))
+    return spend.select("name", "order_date",
+                        F.col("cumulative_spend").cast("decimal(31,2)").alias("cumulative_spend"))
 
 
 TOP_PRODUCT_PER_CATEGORY_SQL = """

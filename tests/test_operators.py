@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals
+from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals, running_total
 from cartwheel.operators.ranking import peer_rank, top_n_per_group
 
 
@@ -78,3 +78,13 @@ def test_top_n_with_and_without_ties(spark):
     assert sorted(r["id"] for r in ties.collect()) == [1, 2, 3, 5]
     plain = top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 2)
     assert sorted((r["id"], r["rn"]) for r in plain.collect()) == [(1, 1), (2, 2), (5, 1)]
+
+
+def test_running_total_matches_range_frame_window(spark):
+    rows = [(i, k, t, None if i % 11 == 0 else v) for i, k, t, v in _rows(2500, seed=5)]
+    df = spark.createDataFrame(rows, "id long, k long, t long, v long")
+    got = {r["id"]: r["s"] for r in running_total(df, ["k"], "t", "v", "s").collect()}
+    w = (Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last())
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    want = {r["id"]: r["s"] for r in df.select("id", F.sum("v").over(w).alias("s")).collect()}
+    assert got == want
