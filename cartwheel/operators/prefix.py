@@ -129,14 +129,17 @@ def exclusive_running_totals(df: DataFrame, keys: Sequence[str], order: Sequence
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq",
-                   keys: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` (a total order), globally or within each key group.
+                   keys: Sequence[str] = (), partitions: int | None = None, start: int = 1
+                   ) -> DataFrame:
+    """Number rows start, start+1, ... in ``order`` (a total order), globally or per key group.
 
-    Equivalent to ``row_number()`` over that order, but no group or table goes to one task.
+    Equivalent to ``row_number()`` over that order (plus ``start - 1``), but no group or
+    table goes to one task.  With ``start`` set past the largest existing key it assigns
+    new serial keys.
     """
     numbered = exclusive_running_totals(df, keys, order, sums={"__before": F.lit(1)},
                                         partitions=partitions)
-    return numbered.withColumn(name, (F.col("__before") + 1).cast("bigint")).drop("__before")
+    return numbered.withColumn(name, (F.col("__before") + start).cast("bigint")).drop("__before")
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str,

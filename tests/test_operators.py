@@ -60,6 +60,9 @@ def test_dense_sequence_ignores_partitioning(spark):
     expected = {r["id"]: r["rn"] for r in df.select(
         "id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
     assert one == expected
+    shifted = {r["id"]: r["seq"] for r in dense_sequence(df, order, partitions=3,
+                                                         start=1001).collect()}
+    assert shifted == {k: v + 1000 for k, v in one.items()}
 
 
 def test_peer_rank_matches_window_rank(spark):
