@@ -386,3 +386,7 @@ def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_shop(spark, data_dir)
     return constraints.stored_rule_violations(s.customers, s.products, s.order_lines)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_retention_cohorts(read_shop(spark, data_dir).order_lines)

@@ -430,3 +430,37 @@ def approx_customers_per_product(order_lines: DataFrame, lg_k: int = CUSTOMERS_P
     """Estimated distinct customers per ordered product_id."""
     return (order_lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg(distinct_estimate("customer_id", lg_k).alias("customers_est")))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS TIMESTAMP) AS month
+    FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), first_month AS (
+    SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id
+)
+SELECT f.cohort_month, a.month,
+       CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(*) AS customers
+FROM active a JOIN first_month f ON f.customer_id = a.customer_id
+GROUP BY 1, 2, 3
+"""
+
+
+def customer_retention_cohorts(order_lines: DataFrame) -> DataFrame:
+    """Monthly retention: customers grouped by the month of their first dated order.
+
+    (cohort_month, month, months_since, customers): how many customers of the cohort ordered
+    in ``month``, ``months_since`` months after their first.  Lines are reduced to distinct
+    (customer, month) pairs map-side first, so a customer with a tenth of all lines adds at
+    most one row per month; undated lines and lines without a customer are left out.
+    """
+    active = (order_lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", month_start("order_date").alias("month")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (active.join(first, "customer_id")
+            .groupBy("cohort_month", "month")
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .select("cohort_month", "month",
+                    F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customers"))
