@@ -53,3 +53,25 @@ def test_line_amount_is_exact(spark):
     out = df.select(line_amount(F.col("price"), F.col("quantity")).alias("a"))
     assert str(out.schema[0].dataType) == "DecimalType(21,2)"
     assert [r[0] for r in out.collect()] == [Decimal("0.30"), Decimal("12345678990.00"), None]
+
+
+def test_coerce_decimal_any_precision(spark):
+    from cartwheel.functions.columns import coerce_decimal, decimal_overflows
+    df = spark.createDataFrame([(Decimal("12.345"),), (Decimal("99.995"),), (Decimal("-0.5"),)],
+                               "v decimal(14,3)")
+    got = df.select(coerce_decimal("v", 4, 1), decimal_overflows("v", 4, 1)).collect()
+    assert [tuple(r) for r in got] == [(Decimal("12.3"), False), (Decimal("100.0"), False),
+                                       (Decimal("-0.5"), False)]
+    got = df.select(coerce_decimal("v", 4, 2), decimal_overflows("v", 4, 2)).collect()
+    assert [tuple(r) for r in got] == [(Decimal("12.35"), False), (None, True),
+                                       (Decimal("-0.50"), False)]
+
+
+def test_bucket_count_follows_table_size(spark):
+    from cartwheel.plans.layout import bucket_count
+    from conftest import data_dir
+    small = bucket_count(spark, f"{data_dir('sf0.01')}/order_lines.parquet")
+    assert small == 8
+    tiny_buckets = bucket_count(spark, f"{data_dir('sf0.1')}/order_lines.parquet",
+                                bytes_per_bucket=1 << 20)
+    assert tiny_buckets & (tiny_buckets - 1) == 0 and tiny_buckets >= 8
