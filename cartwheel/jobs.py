@@ -22,149 +22,179 @@ from cartwheel.streaming import loaders
 
 
 def multi_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who ordered more than two distinct products, by name."""
     s = read_shop(spark, data_dir)
     return reports.multi_product_customers(s.customers, s.order_lines)
 
 
 def never_ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that no order line refers to."""
     s = read_shop(spark, data_dir)
     return reports.never_ordered_products(s.products, s.order_lines)
 
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ordering customer's latest order time, newest first."""
     s = read_shop(spark, data_dir)
     return reports.latest_order_per_customer(s.customers, s.order_lines)
 
 
 def top_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two biggest spenders of each product category."""
     s = read_shop(spark, data_dir)
     return reports.top_customers_per_category(s.customers, s.order_lines, s.products)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month, oldest first, undated lines last."""
     s = read_shop(spark, data_dir)
     return reports.monthly_sales(s.order_lines, s.products)
 
 
 def customer_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's order lines ranked by recency (ties share a rank)."""
     s = read_shop(spark, data_dir)
     return reports.customer_order_ranks(s.customers, s.order_lines)
 
 
 def customer_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend to date at every one of their order lines."""
     s = read_shop(spark, data_dir)
     return reports.customer_cumulative_spend(s.customers, s.order_lines, s.products)
 
 
 def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest-revenue product(s) of each category, ties kept."""
     s = read_shop(spark, data_dir)
     return reports.top_product_per_category(s.products, s.order_lines)
 
 
 def order_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its exact amount, price times quantity."""
     s = read_shop(spark, data_dir)
     return sales.order_line_amounts(s.order_lines, s.products)
 
 
 def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with customer name, product attributes and amount."""
     s = read_shop(spark, data_dir)
     return sales.enriched_order_lines(s.order_lines, s.customers, s.products)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units sold per product category."""
     s = read_shop(spark, data_dir)
     return sales.revenue_by_category(s.order_lines, s.products)
 
 
 def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month and product category."""
     s = read_shop(spark, data_dir)
     return sales.monthly_sales_by_category(s.order_lines, s.products)
 
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of each customer in each calendar month."""
     s = read_shop(spark, data_dir)
     return sales.customer_monthly_spend(s.order_lines, s.products)
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct ordering customers per calendar month."""
     s = read_shop(spark, data_dir)
     return sales.monthly_active_customers(s.order_lines)
 
 
 def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with its running total from the first month."""
     s = read_shop(spark, data_dir)
     return sales.cumulative_monthly_revenue(s.order_lines, s.products)
 
 
 def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of every customer in every category they bought from."""
     s = read_shop(spark, data_dir)
     return reports.customer_category_spend(s.customers, s.order_lines, s.products)
 
 
 def product_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered product ranked by revenue within its category."""
     s = read_shop(spark, data_dir)
     return sales.product_revenue_ranks(s.products, s.order_lines)
 
 
 def product_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct customers per product, 0 when never ordered."""
     s = read_shop(spark, data_dir)
     return sales.product_customer_counts(s.products, s.order_lines)
 
 
 def latest_order_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent order time of every ordered product."""
     s = read_shop(spark, data_dir)
     return sales.latest_order_per_product(s.order_lines)
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered customers who never placed an order."""
     s = read_shop(spark, data_dir)
     return sales.customers_without_orders(s.customers, s.order_lines)
 
 
 def top_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's three largest order lines by amount, ties kept."""
     s = read_shop(spark, data_dir)
     return sales.top_orders_per_customer(s.order_lines, s.products)
 
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's order lines numbered 1, 2, 3 in time order."""
     s = read_shop(spark, data_dir)
     return sales.customer_order_sequence(s.order_lines)
 
 
 def customer_spend_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 100 customers by total spend, ties at the cut kept."""
     s = read_shop(spark, data_dir)
     return sales.customer_spend_leaderboard(s.customers, s.order_lines, s.products)
 
 
 def monthly_top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top product(s) of each category in each month."""
     s = read_shop(spark, data_dir)
     return sales.monthly_top_product_per_category(s.order_lines, s.products)
 
 
 def dense_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order lines numbered 1..n in time order, as a new surrogate key."""
     s = read_shop(spark, data_dir)
     return sales.dense_order_numbers(s.order_lines)
 
 
 def orders_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order lines in one global order, newest first."""
     s = read_shop(spark, data_dir)
     return sales.orders_newest_first(s.order_lines)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue split into revenue attributed to customers and the rest."""
     s = read_shop(spark, data_dir)
     return sales.revenue_reconciliation(s.order_lines, s.products, s.customers)
 
 
 def approx_products_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per customer (HLL sketch)."""
     return sales.approx_products_per_customer(read_shop(spark, data_dir).order_lines)
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (HLL sketch)."""
     return sales.approx_monthly_active_customers(read_shop(spark, data_dir).order_lines)
 
 
 def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per ordered product (HLL sketch)."""
     return sales.approx_customers_per_product(read_shop(spark, data_dir).order_lines)
 
 
@@ -174,40 +204,48 @@ def _feeds(spark: SparkSession, data_dir: str):
 
 
 def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows whose supplied key is null, already stored or repeated."""
     s = read_shop(spark, data_dir)
     cf, pf, of = _feeds(spark, data_dir)
     return feed_checks.feed_key_violations(s.customers, s.products, s.order_lines, cf, pf, of)
 
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer rows whose e-mail is stored or carried twice."""
     s = read_shop(spark, data_dir)
     return feed_checks.duplicate_customer_emails(s.customers, _feeds(spark, data_dir)[0])
 
 
 def missing_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer rows without an e-mail."""
     return feed_checks.missing_customer_emails(_feeds(spark, data_dir)[0])
 
 
 def overlong_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming text values over their column limit, and whether a cut fits."""
     cf, pf, _ = _feeds(spark, data_dir)
     return feed_checks.overlong_text_values(cf, pf)
 
 
 def feed_price_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming prices rounded to cents, with an overflow flag."""
     return feed_checks.feed_price_coercion(_feeds(spark, data_dir)[1])
 
 
 def nonpositive_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming prices and quantities that break the > 0 checks."""
     _, pf, of = _feeds(spark, data_dir)
     return feed_checks.nonpositive_feed_values(pf, of)
 
 
 def orphan_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming order rows referring to a missing customer or product."""
     s = read_shop(spark, data_dir)
     return feed_checks.orphan_order_references(_feeds(spark, data_dir)[2], s.customers, s.products)
 
 
 def constraint_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and batches breaking each rule, per feed."""
     s = read_shop(spark, data_dir)
     cf, pf, of = _feeds(spark, data_dir)
     return feed_checks.constraint_violation_report(s.customers, s.products, s.order_lines,
@@ -235,14 +273,17 @@ def _load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec) -> loading
 
 
 def load_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load customer_feed batch by batch; returns the accepted rows as stored."""
     return _load(spark, data_dir, loading.customer_spec()).accepted_log.read()
 
 
 def load_product_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load product_feed batch by batch; returns the accepted rows as stored."""
     return _load(spark, data_dir, loading.product_spec()).accepted_log.read()
 
 
 def load_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order_feed batch by batch; returns the accepted rows as stored."""
     return _load(spark, data_dir, loading.order_spec()).accepted_log.read()
 
 
@@ -311,14 +352,17 @@ def _stream_load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, on_
 
 
 def stream_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load customer_feed as a stream; returns the accepted rows as stored."""
     return _stream_load(spark, data_dir, loading.customer_spec()).accepted_log.read()
 
 
 def stream_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load product_feed as a stream; returns the accepted rows as stored."""
     return _stream_load(spark, data_dir, loading.product_spec()).accepted_log.read()
 
 
 def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order_feed as a stream; returns the accepted rows as stored."""
     return _stream_load(spark, data_dir, loading.order_spec()).accepted_log.read()
 
 
@@ -376,17 +420,21 @@ def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines equal in every column but order_id."""
     return quality.repeated_order_submissions(read_shop(spark, data_dir).order_lines)
 
 
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored e-mails that differ from another customer's only by case."""
     return quality.email_case_collisions(read_shop(spark, data_dir).customers)
 
 
 def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the stored tables against every rule of the shop database."""
     s = read_shop(spark, data_dir)
     return constraints.stored_rule_violations(s.customers, s.products, s.order_lines)
 
 
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by first-order month, counted in every later month."""
     return sales.customer_retention_cohorts(read_shop(spark, data_dir).order_lines)
