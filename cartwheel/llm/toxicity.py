@@ -27,6 +27,7 @@ TRAINING_ROWS = 10_000
 
 FOLDS = 4
 BEGINNING_BYTES = 5
+STYLE_MEASURES = 5
 
 #: How clearly a word must mark a category: log-likelihood ratio of its counts with and without it.
 LEAST_EVIDENCE = 15.0
@@ -93,7 +94,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
     counts = np.diff(words.offsets.to_numpy()) if len(rows) else np.zeros(0, np.int64)
     features = Features(np.repeat(np.arange(len(rows)), counts),
                         words.flatten().to_numpy().view(np.uint64),
-                        np.array(rows["style"].to_pylist()).reshape(len(rows), -1))
+                        np.array(rows["style"].to_pylist()).reshape(len(rows), STYLE_MEASURES))
     fold = (mix(rows["doc_id"].to_numpy().astype(np.uint64)) % np.uint64(FOLDS)).astype(int)
     chain, measures = [], features.style
     for category in categories:
