@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
 from cartwheel.plans import constraints, feed_checks, layout, loading, quality, reports, sales
-from cartwheel.schema import SCHEMAS
 from cartwheel.session import new_table_dir
-from cartwheel.sources.tables import read_feed, read_shop, table_path
+from cartwheel.sources.store import content_stamp
+from cartwheel.sources.tables import read_feed, read_shop, stream_feed, table_path
 from cartwheel.streaming import loaders
 
 
@@ -253,50 +253,58 @@ def constraint_violation_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# Loads, layout and streams: these write tables below the session's spark.checkpoint.dir.
+# Loads, layout and streams: these write tables below the session's spark.checkpoint.dir, or, for
+# loads and streams, below ``state``.  A later call with the same ``state`` continues from the tables
+# and the progress that it finds there; without one, each call starts from the tables as given.
 
 def _unique(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
-def _load_target(spark: SparkSession, data_dir: str, spec: loading.FeedSpec) -> loading.LoadTarget:
+def _folder(spark: SparkSession, state: str | None, label: str) -> str:
+    return f"{state.rstrip('/')}/{label}" if state else new_table_dir(spark, label)
+
+
+def _load_target(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, state: str | None
+                 ) -> loading.LoadTarget:
     return loading.open_target(spark, spec, _unique(spec.table), table_path(data_dir, spec.table),
-                               new_table_dir(spark, spec.table))
+                               _folder(spark, state, spec.table))
 
 
-def _load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec) -> loading.LoadTarget:
+def _load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, state: str | None
+          ) -> loading.LoadTarget:
     shop = read_shop(spark, data_dir)
-    target = _load_target(spark, data_dir, spec)
+    target = _load_target(spark, data_dir, spec, state)
     loading.apply_feed(spec, read_feed(spark, data_dir, spec.feed), target,
                        {"customers": shop.customers, "products": shop.products})
     return target
 
 
-def load_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customer_batches(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load customer_feed batch by batch; returns the accepted rows as stored."""
-    return _load(spark, data_dir, loading.customer_spec()).accepted_log.read()
+    return _load(spark, data_dir, loading.customer_spec(), state).accepted_log.read()
 
 
-def load_product_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_product_batches(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load product_feed batch by batch; returns the accepted rows as stored."""
-    return _load(spark, data_dir, loading.product_spec()).accepted_log.read()
+    return _load(spark, data_dir, loading.product_spec(), state).accepted_log.read()
 
 
-def load_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_batches(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load order_feed batch by batch; returns the accepted rows as stored."""
-    return _load(spark, data_dir, loading.order_spec()).accepted_log.read()
+    return _load(spark, data_dir, loading.order_spec(), state).accepted_log.read()
 
 
-def feed_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_batch_outcomes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The quarantine record of all three feeds, each loaded against the tables as given."""
-    records = [_load(spark, data_dir, spec).quarantine.read()
+    records = [_load(spark, data_dir, spec, state).quarantine.read()
                for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())]
     return records[0].unionByName(records[1]).unionByName(records[2])
 
 
-def spend_summary_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_summary_after_load(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Nightly run: load customers, then products, then orders; read the spend view."""
-    targets = {spec.table: _load_target(spark, data_dir, spec)
+    targets = {spec.table: _load_target(spark, data_dir, spec, state)
                for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())}
     view = _unique("customer_spend_summary")
     reports.register_spend_view(spark, targets["customers"].table.name,
@@ -311,95 +319,91 @@ def spend_summary_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(view)
 
 
-def _layout_name(data_dir: str) -> str:
-    return "order_lines_by_customer_" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+def _write_layout(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    buckets = layout.bucket_count(spark, table_path(data_dir, "order_lines"))
+    return layout.cluster_by_key(read_shop(spark, data_dir).order_lines, name, "customer_id", buckets,
+                                 new_table_dir(spark, "order_lines_by_customer"))
 
 
 def cluster_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write order_lines bucketed by customer_id to a new table and read it back."""
-    name = _layout_name(data_dir)
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    lines = read_shop(spark, data_dir).order_lines
-    buckets = layout.bucket_count(spark, table_path(data_dir, "order_lines"))
-    return layout.cluster_by_key(lines, name, "customer_id", buckets,
-                                 new_table_dir(spark, "order_lines_by_customer"))
+    return _write_layout(spark, data_dir, _unique("order_lines_by_customer"))
 
 
 def orders_of_customer(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
-    """Order lines of one customer (the busiest by default), read through the bucketed layout."""
-    name = _layout_name(data_dir)
+    """Order lines of one customer (the busiest by default), read through the bucketed layout.
+
+    The layout is written on the first call, and anew once the files of order_lines have changed.
+    """
+    source = table_path(data_dir, "order_lines")
+    version = hashlib.sha1(f"{source} {content_stamp(spark, source)}".encode()).hexdigest()[:12]
+    name = f"order_lines_by_customer_{version}"
     if not spark.catalog.tableExists(name):
-        cluster_orders_by_customer(spark, data_dir)
+        _write_layout(spark, data_dir, name)
     return layout.rows_of_key(spark, name, "customer_id", customer_id)
 
 
-def _feed_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[feed]).option("pathGlobFilter", f"{feed}.parquet")
-            .parquet(data_dir))
-
-
-def _stream_load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, on_decided=None,
-                 parents=None) -> loading.LoadTarget:
-    target = _load_target(spark, data_dir, spec)
-    if parents is None:
-        shop = read_shop(spark, data_dir)
-        parents = {"customers": shop.customers, "products": shop.products}
-    streaming.run_stream_load(_feed_stream(spark, data_dir, spec.feed), spec, target,
-                              new_table_dir(spark, f"{spec.feed}_checkpoint"), parents,
-                              on_decided)
+def _stream_load(spark: SparkSession, data_dir: str, spec: loading.FeedSpec, state: str | None,
+                 on_decided=None) -> loading.LoadTarget:
+    target = _load_target(spark, data_dir, spec, state)
+    shop = read_shop(spark, data_dir)
+    streaming.run_stream_load(stream_feed(spark, table_path(data_dir, spec.feed), spec.feed), spec, target,
+                              _folder(spark, state, f"{spec.feed}_progress"),
+                              {"customers": shop.customers, "products": shop.products}, on_decided)
     return target
 
 
-def stream_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_customers(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load customer_feed as a stream; returns the accepted rows as stored."""
-    return _stream_load(spark, data_dir, loading.customer_spec()).accepted_log.read()
+    return _stream_load(spark, data_dir, loading.customer_spec(), state).accepted_log.read()
 
 
-def stream_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_products(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load product_feed as a stream; returns the accepted rows as stored."""
-    return _stream_load(spark, data_dir, loading.product_spec()).accepted_log.read()
+    return _stream_load(spark, data_dir, loading.product_spec(), state).accepted_log.read()
 
 
-def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_orders(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load order_feed as a stream; returns the accepted rows as stored."""
-    return _stream_load(spark, data_dir, loading.order_spec()).accepted_log.read()
+    return _stream_load(spark, data_dir, loading.order_spec(), state).accepted_log.read()
 
 
-def _running(spark: SparkSession, label: str, schema, keys, merge) -> streaming.RunningAggregate:
-    return streaming.RunningAggregate.open(spark, _unique(label), new_table_dir(spark, label),
+def _running(spark: SparkSession, state: str | None, label: str, schema, keys, merge
+             ) -> streaming.RunningAggregate:
+    return streaming.RunningAggregate.open(spark, _unique(label), _folder(spark, state, label),
                                            schema, keys, merge)
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Monthly revenue over order_lines plus the order batches accepted as they stream in."""
     shop = read_shop(spark, data_dir)
-    agg = _running(spark, "monthly_sales_partials", loaders.MONTHLY_PARTIALS, ("month",),
+    agg = _running(spark, state, "monthly_sales_partials", loaders.MONTHLY_PARTIALS, ("month",),
                    {"revenue": "sum", "terms": "sum"})
     agg.seed(loaders.monthly_revenue_partials(shop.order_lines, shop.products))
-    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+    _stream_load(spark, data_dir, loading.order_spec(), state, lambda decision, segment: agg.add(
         loaders.monthly_revenue_partials(decision.rows, shop.products), segment))
     return loaders.monthly_revenue_report(agg)
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_spend(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every customer's total spend over order_lines plus streamed, accepted order batches."""
     shop = read_shop(spark, data_dir)
-    agg = _running(spark, "customer_spend_partials", loaders.SPEND_PARTIALS, ("customer_id",),
+    agg = _running(spark, state, "customer_spend_partials", loaders.SPEND_PARTIALS, ("customer_id",),
                    {"total_spend": "sum", "terms": "sum"})
     agg.seed(loaders.customer_spend_partials(shop.order_lines, shop.products))
-    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+    _stream_load(spark, data_dir, loading.order_spec(), state, lambda decision, segment: agg.add(
         loaders.customer_spend_partials(decision.rows, shop.products), segment))
     return loaders.customer_spend_report(agg, shop.customers)
 
 
-def stream_latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_order_per_customer(spark: SparkSession, data_dir: str, state: str | None = None
+                                     ) -> DataFrame:
     """Each customer's latest order time over order_lines plus streamed, accepted batches."""
     shop = read_shop(spark, data_dir)
-    agg = _running(spark, "latest_order_partials", loaders.LATEST_PARTIALS, ("customer_id",),
+    agg = _running(spark, state, "latest_order_partials", loaders.LATEST_PARTIALS, ("customer_id",),
                    {"latest_order_date": "max"})
     agg.seed(loaders.latest_order_partials(shop.order_lines))
-    _stream_load(spark, data_dir, loading.order_spec(), lambda decision, segment: agg.add(
+    _stream_load(spark, data_dir, loading.order_spec(), state, lambda decision, segment: agg.add(
         loaders.latest_order_partials(decision.rows), segment))
     return loaders.latest_order_report(agg, shop.customers)
 

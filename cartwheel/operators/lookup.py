@@ -5,32 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many distinct probe keys are pushed into the stored table's scan as a filter.
-PUSHDOWN_LIMIT = 10_000
-
 
 def present_values(values: DataFrame, column: str, stored: DataFrame, stored_column: str,
-                   name: str = "value", pushdown_limit: int = 0) -> DataFrame:
+                   name: str = "value", in_range: bool = False) -> DataFrame:
     """Distinct non-null values of ``values[column]`` that occur in ``stored[stored_column]``.
 
-    With ``pushdown_limit`` set and at most that many distinct probe values (integer keys; an
-    incoming batch supplies few), they are collected and pushed into the stored table's scan as an ``IN`` filter:
-    Parquet skips every row group whose min/max statistics exclude them (Spark pushes a long
-    list as its min..max range), so a lookup of recent keys reads a few row groups instead of
-    the whole key column.  Otherwise the two key sets are joined, and adaptive execution
-    broadcasts whichever side is measured small.
+    With ``in_range`` the scan of the stored table is limited to the smallest and largest value
+    asked for, which costs one aggregation over ``values``.  Incoming keys are mostly recent, so
+    Parquet's statistics then skip the row groups of older keys.  Either way the two sets of values
+    are joined, whatever their size, and adaptive execution broadcasts a side that it measures small.
     """
     wanted = values.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
     have = stored.select(F.col(stored_column).alias(name)).where(F.col(name).isNotNull())
-    if pushdown_limit:
-        few = [r[0] for r in wanted.limit(pushdown_limit + 1).collect()]
-        if len(few) <= pushdown_limit:
-            if not few:
-                return wanted.limit(0)
-            # Integer keys, written as one SQL IN list (a single expression, not one
-            # literal per value).
-            listed = ", ".join(str(int(v)) for v in sorted(few))
-            return have.where(F.expr(f"`{name}` IN ({listed})")).distinct()
+    if in_range:
+        lowest, highest = wanted.agg(F.min(name), F.max(name)).first()
+        if lowest is None:
+            return wanted.limit(0)
+        have = have.where(F.col(name).between(lowest, highest))
     # The stored side is not de-duplicated (that would shuffle the whole key column); the
     # small join result is instead.
     return wanted.join(have, name, "inner").distinct()

@@ -221,8 +221,7 @@ CONSTRAINT_VIOLATION_REPORT_SQL = """
 WITH c AS (SELECT DISTINCT * EXCLUDE (supplied), list_contains(supplied, 'customer_id') AS sk
            FROM customer_feed),
 c2 AS (
-    SELECT c.*,
-           CASE WHEN length(rtrim(email, ' ')) <= 150 THEN left(email, 150) ELSE email END AS e,
+    SELECT c.*, email AS e,
            COUNT(*) OVER (PARTITION BY batch_id, CASE WHEN sk THEN customer_id END) AS kn
     FROM c),
 c3 AS (SELECT c2.*, COUNT(*) OVER (PARTITION BY batch_id, e) AS en FROM c2),

@@ -10,7 +10,7 @@ the rule names it breaks, and the flags behind them.  Rule names:
 
 primary_key  supplied key null, already stored, or repeated in the batch
 not_null     e-mail missing
-unique       e-mail already stored or repeated in the batch (exact, after cutting)
+unique       e-mail already stored or repeated in the batch (exact)
 length       text longer than its column even after cutting trailing spaces
 check        rounded price or quantity 0 or less
 overflow     rounded price 100,000,000 or more in magnitude
@@ -41,9 +41,8 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
 
 
 def _flag_present(rows: DataFrame, column: str, stored: DataFrame, stored_column: str,
-                  flag: str, pushdown_limit: int = 0) -> DataFrame:
-    hits = present_values(rows, column, stored, stored_column, name="__hit",
-                          pushdown_limit=pushdown_limit)
+                  flag: str) -> DataFrame:
+    hits = present_values(rows, column, stored, stored_column, name="__hit")
     return (rows.join(hits, rows[column] == hits["__hit"], "left")
             .withColumn(flag, F.col("__hit").isNotNull()).drop("__hit"))
 
@@ -62,20 +61,18 @@ def _flag_repeated(rows: DataFrame, column: str, flag: str) -> DataFrame:
             .drop("__rb", "__rv"))
 
 
-def _key_flags(rows: DataFrame, key: str, stored: DataFrame, probe_limit: int = 0,
-               source: DataFrame | None = None) -> DataFrame:
+def _key_flags(rows: DataFrame, key: str, stored: DataFrame, loading: bool, source: DataFrame
+               ) -> DataFrame:
     """primary_key flags for the serial key ``key``; only batches that supply it are judged.
 
-    With ``probe_limit``, up to that many supplied keys are pushed into the scan of the stored
-    key column (see ``present_values``): worth it when a load checks a few incoming keys
-    against a large table, run after run.  The probe keys are read from ``source`` (the feed
-    before copies are removed), which needs no shuffle.
+    A load checks a few recent keys against a large table, run after run, so it reads only their
+    range of the stored key column (see ``present_values``).  The supplied keys are read from
+    ``source`` (the feed before copies are removed), which needs no shuffle.
     """
     rows = rows.withColumn("supplies_key", supplies(key)).withColumn(
         "key", F.when(F.col("supplies_key"), F.col(key)))
-    probe = rows if source is None else source.select(
-        F.when(supplies(key), F.col(key)).alias("key"))
-    hits = present_values(probe, "key", stored, key, name="__hit", pushdown_limit=probe_limit)
+    supplied = source.select(F.when(supplies(key), F.col(key)).alias("key"))
+    hits = present_values(supplied, "key", stored, key, name="__hit", in_range=loading)
     rows = (rows.join(hits, rows["key"] == hits["__hit"], "left")
             .withColumn("key_stored", F.col("__hit").isNotNull()).drop("__hit"))
     rows = _flag_repeated(rows, "key", "key_repeated")
@@ -87,11 +84,15 @@ def _rules(*pairs: tuple[str, Column]) -> Column:
                     lambda x: x.isNotNull())
 
 
-def customer_rows(feed: DataFrame, customers: DataFrame, probe_limit: int = 0) -> DataFrame:
-    """Customer feed rows with stored values and the rules each row breaks on its own."""
+def customer_rows(feed: DataFrame, customers: DataFrame, loading: bool = False) -> DataFrame:
+    """Customer feed rows with stored values and the rules each row breaks on its own.
+
+    With ``loading`` an e-mail must be unique as it would be stored, cut to its column's limit;
+    otherwise as it arrived.
+    """
     limits = TEXT_LIMITS["customers"]
     rows = distinct_rows(feed)
-    rows = _key_flags(rows, "customer_id", customers, probe_limit, feed)
+    rows = _key_flags(rows, "customer_id", customers, loading, feed)
     email_fits = fits_after_cut("email", limits["email"])
     rows = rows.select(
         "*",
@@ -102,8 +103,9 @@ def customer_rows(feed: DataFrame, customers: DataFrame, probe_limit: int = 0) -
         .alias("stored_email"),
         F.when(supplies("created_at"), F.col("created_at")).otherwise(F.col("arrived_at"))
         .alias("stored_created_at"))
-    rows = _flag_present(rows, "stored_email", customers, "email", "email_stored")
-    rows = _flag_repeated(rows, "stored_email", "email_repeated")
+    compared = "stored_email" if loading else "email"
+    rows = _flag_present(rows, compared, customers, "email", "email_stored")
+    rows = _flag_repeated(rows, compared, "email_repeated")
     return rows.withColumn("rules", _rules(
         ("primary_key", F.col("key_null") | F.col("key_stored") | F.col("key_repeated")),
         ("not_null", F.col("email").isNull()),
@@ -111,10 +113,14 @@ def customer_rows(feed: DataFrame, customers: DataFrame, probe_limit: int = 0) -
         ("length", ~F.col("name_fits") | ~F.col("email_fits"))))
 
 
-def product_rows(feed: DataFrame, products: DataFrame, probe_limit: int = 0) -> DataFrame:
-    """Product feed rows with stored values (price rounded to cents) and their rule breaks."""
+def product_rows(feed: DataFrame, products: DataFrame, loading: bool = False) -> DataFrame:
+    """Product feed rows with stored values (price rounded to cents) and their rule breaks.
+
+    A price of -100,000,000 or less breaks the check when ``loading``; otherwise it is reported
+    as an overflow, since it could not be stored at all.
+    """
     limits = TEXT_LIMITS["products"]
-    rows = _key_flags(distinct_rows(feed), "product_id", products, probe_limit, feed)
+    rows = _key_flags(distinct_rows(feed), "product_id", products, loading, feed)
     rows = rows.select(
         "*",
         fits_after_cut("name", limits["name"]).alias("name_fits"),
@@ -123,17 +129,22 @@ def product_rows(feed: DataFrame, products: DataFrame, probe_limit: int = 0) ->
         cut_to_limit("category", limits["category"]).alias("stored_category"),
         round_to_cents("price").alias("stored_price"),
         price_overflows("price").alias("price_overflow"))
+    if loading:
+        check = F.round("price", 2) <= 0
+        overflow = F.col("price_overflow") & ~check
+    else:
+        check, overflow = F.col("stored_price") <= 0, F.col("price_overflow")
     return rows.withColumn("rules", _rules(
         ("primary_key", F.col("key_null") | F.col("key_stored") | F.col("key_repeated")),
         ("length", ~F.col("name_fits") | ~F.col("category_fits")),
-        ("check", F.coalesce(F.col("stored_price") <= 0, F.lit(False))),
-        ("overflow", F.col("price_overflow"))))
+        ("check", F.coalesce(check, F.lit(False))),
+        ("overflow", F.coalesce(overflow, F.lit(False)))))
 
 
 def order_rows(feed: DataFrame, order_lines: DataFrame, customers: DataFrame,
-               products: DataFrame, probe_limit: int = 0) -> DataFrame:
+               products: DataFrame, loading: bool = False) -> DataFrame:
     """Order feed rows with stored values (date defaulted) and their rule breaks."""
-    rows = _key_flags(distinct_rows(feed), "order_id", order_lines, probe_limit, feed)
+    rows = _key_flags(distinct_rows(feed), "order_id", order_lines, loading, feed)
     rows = _flag_present(rows, "customer_id", customers, "customer_id", "customer_known")
     rows = _flag_present(rows, "product_id", products, "product_id", "product_known")
     rows = rows.select(

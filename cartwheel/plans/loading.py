@@ -6,7 +6,8 @@ Semantics (those of applying each feed batch as one INSERT, one after another):
 * a batch is stored only if every row passes every rule; a rejected batch stores nothing and
   uses no keys, and is kept in a quarantine record with the rules its rows break;
 * columns named in ``supplied`` keep their values, nulls included; an unsupplied serial key
-  takes the next integers after the largest key stored so far, in line_no order; an
+  takes the next integers after the largest key stored so far, in line_no order (gaps in line_no leave
+  none in the keys); an
   unsupplied ``created_at`` / ``order_date`` takes the batch's ``arrived_at``;
 * "stored" means the table as given plus the rows of earlier accepted batches.
 
@@ -40,7 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.operators.lookup import PUSHDOWN_LIMIT, present_values
+from cartwheel.operators.lookup import present_values
 from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals
 from cartwheel.plans.feed_rules import customer_rows, order_rows, product_rows
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
@@ -162,7 +163,8 @@ def _range_claims(key_claims: DataFrame, batches: DataFrame) -> DataFrame:
 
 def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
     """Decide every batch of ``judged`` (the feed rule output) against the stored state."""
-    judged = judged.checkpoint(eager=True)
+    # Numbering checkpoints the rows, so each is judged once.
+    judged = dense_sequence(judged, [F.col("line_no").asc()], name="position", keys=["batch_id"])
     key_claims = (judged.where(F.col("supplies_key") & F.col("key").isNotNull())
                   .select("batch_id", F.col("key").alias("value")).distinct())
     email_claims = None
@@ -200,7 +202,7 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
 
     accepted = state.where(F.col("accepted")).select("batch_id", "base")
     key_value = F.when(F.col("supplies_key"), F.col("key")).otherwise(
-        F.col("base") + F.col("line_no"))
+        F.col("base") + F.col("position"))
     values = {**spec.values, spec.key: key_value}
     rows = judged.join(accepted, "batch_id").select(
         "batch_id", "line_no",
@@ -217,15 +219,15 @@ def judge(spec: FeedSpec, feed: DataFrame, stored: DataFrame,
           parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Apply the row rules of ``spec``'s feed against the stored table (and order parents).
 
-    Supplied keys are probed against the stored key column through a pushed-down filter,
-    since a load checks a few incoming keys against a large, growing table.
+    Only the range of supplied keys is read from the stored key column, since a load checks a few
+    incoming keys against a large, growing table.
     """
     if spec.feed == "customer_feed":
-        return customer_rows(feed, stored, PUSHDOWN_LIMIT)
+        return customer_rows(feed, stored, loading=True)
     if spec.feed == "product_feed":
-        return product_rows(feed, stored, PUSHDOWN_LIMIT)
+        return product_rows(feed, stored, loading=True)
     parents = parents or {}
-    return order_rows(feed, stored, parents["customers"], parents["products"], PUSHDOWN_LIMIT)
+    return order_rows(feed, stored, parents["customers"], parents["products"], loading=True)
 
 
 @dataclass(frozen=True)
@@ -255,23 +257,24 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
 
     Batches already in the quarantine record (accepted or not) are skipped, so re-delivered
     copies and re-runs never store a row twice.  Results go to one segment named after the
-    first pending batch: a run that failed half-way and is repeated rewrites the same
-    segments.  The accepted rows are written first, then ``on_decided(decision, segment)``
-    runs (for reports kept current from the accepted rows), and the outcome record, which
-    marks the batches as done, is written last.
+    first pending batch.  The accepted rows are written first, then ``on_decided(decision,
+    segment)`` runs (for reports kept current from the accepted rows), and the outcome record,
+    which marks the batches as done, is written last.  A run that was stopped before that has left
+    segments without a record; the next run empties them before it decides anything, so the
+    batches of the stopped run may come back together with others.
     """
-    # Incoming batch ids are few: probe the (ever-growing) outcome record with them.
+    _empty_unfinished(target, on_decided)
+    # Incoming batch ids are recent: read only their range of the ever-growing outcome record.
     decided = present_values(feed, "batch_id", target.quarantine.read(), "batch_id",
-                             name="batch_id", pushdown_limit=PUSHDOWN_LIMIT)
+                             name="batch_id", in_range=True)
     pending = feed.join(decided, "batch_id", "left_anti")
     first = (pending.select("arrived_at", "batch_id")
              .orderBy(F.col("arrived_at").asc(), F.col("batch_id").asc()).first())
     if first is None:
         return False
     segment = f"{first['arrived_at']:%Y%m%d%H%M%S%f}-{first['batch_id']}"
-    stored = target.table.read(without_segment=segment)
-    stored_max = target.table.max_of(spec.key, without_segment=segment) or 0
-    decision = decide(spec, judge(spec, pending, stored, parents), stored_max)
+    stored_max = target.table.max_of(spec.key) or 0
+    decision = decide(spec, judge(spec, pending, target.table.read(), parents), stored_max)
     rows = decision.rows.checkpoint(eager=True)
     outcomes = decision.outcomes.checkpoint(eager=True)
     target.accepted_log.write_segment(rows, segment)
@@ -282,6 +285,19 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
     return True
 
 
+def _empty_unfinished(target: LoadTarget, on_decided: Callable[[LoadDecision, str], None] | None
+                      ) -> None:
+    """Empty the segments that stopped runs have left without an outcome record."""
+    written = target.accepted_log.segments() | target.table.appended.segments()
+    for segment in sorted(written - target.quarantine.segments()):
+        nothing = LoadDecision(target.accepted_log.read().limit(0), target.quarantine.read().limit(0))
+        target.accepted_log.write_segment(nothing.rows, segment)
+        target.table.appended.write_segment(nothing.rows, segment)
+        if on_decided is not None:
+            on_decided(nothing, segment)
+        target.quarantine.write_segment(nothing.outcomes, segment)
+
+
 def create_table(spark: SparkSession, spec: FeedSpec, name: str, folder: str) -> LoadTarget:
     """Create an empty table with ``spec``'s schema below ``folder``, ready for inserts."""
     base = f"{folder.rstrip('/')}/base"

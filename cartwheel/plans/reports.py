@@ -63,15 +63,6 @@ def _customer_names(customers: DataFrame, alias: str = "name") -> DataFrame:
     return customers.select("customer_id", F.col("name").alias(alias))
 
 
-MULTI_PRODUCT_CUSTOMERS_SQL = """
-SELECT c.name, per_customer.product_count
-FROM (SELECT customer_id, COUNT(DISTINCT product_id) AS product_count
-      FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id) AS per_customer
-JOIN customers c ON c.customer_id = per_customer.customer_id
-WHERE per_customer.product_count > 2
-"""
-
-
 def multi_product_customers(customers: DataFrame, order_lines: DataFrame, more_than: int = 2
                             ) -> DataFrame:
     """Customers who ordered more than ``more_than`` distinct products: (name, product_count).
@@ -102,15 +93,6 @@ def never_ordered_products(products: DataFrame, order_lines: DataFrame) -> DataF
     return products.join(ordered, "product_id", "left_anti").select("product_id", "name")
 
 
-LATEST_ORDER_PER_CUSTOMER_SQL = """
-SELECT c.customer_id, c.name AS customer_name, latest.latest_order_date
-FROM customers c
-JOIN (SELECT customer_id, MAX(order_date) AS latest_order_date
-      FROM order_lines GROUP BY customer_id) AS latest ON latest.customer_id = c.customer_id
-ORDER BY latest.latest_order_date DESC NULLS FIRST
-"""
-
-
 def latest_order_per_customer(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Each ordering customer's latest order time, newest first (a null time first)."""
     latest = (order_lines.where(F.col("customer_id").isNotNull())

@@ -30,6 +30,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever files at ``path`` (a file or a folder) are added or replaced."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hadoop_path)
+    return f"{size.getLength()}-{size.getFileCount()}-{fs.getFileStatus(hadoop_path).getModificationTime()}"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -64,6 +73,10 @@ class SegmentedTable:
         """Whether ``segment`` has been written (checks its folder, not the list of all)."""
         return path_exists(self.spark, f"{self.path.rstrip('/')}/{SEGMENT}={segment}")
 
+    def segments(self) -> set[str]:
+        """The names of all segments written so far."""
+        return {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
     def read(self) -> DataFrame:
         """All rows of all segments, in the table's own columns."""
         return self.spark.table(self.name).select(*[f.name for f in self.schema.fields])
@@ -123,13 +136,14 @@ class GrowingTable:
     def schema(self) -> T.StructType:
         return self.appended.schema
 
-    def max_of(self, column: str, without_segment: str | None = None):
+    def max_of(self, column: str):
         """Largest value of ``column``, scanning only the appended segments each time.
 
-        The base files never change, so their maximum is computed once and kept as a one-row
-        Parquet file next to the appended segments.
+        The base files' maximum is kept as a one-row Parquet file next to the appended segments, under
+        the files' stamp, and worked out again once they have changed.
         """
-        stats = f"{self.appended.path.rstrip('/')}_stats/max_{column}"
+        stats = (f"{self.appended.path.rstrip('/')}_stats/max_{column}-"
+                 f"{content_stamp(self.spark, self.base_path)}")
         if path_exists(self.spark, stats):
             base_max = self.spark.read.parquet(stats).first()[0]
         else:
@@ -137,24 +151,10 @@ class GrowingTable:
             field = next(f for f in self.schema.fields if f.name == column)
             (self.spark.createDataFrame([(base_max,)], T.StructType([T.StructField("m", field.dataType)]))
              .write.mode("overwrite").parquet(stats))
-        appended = self.appended.read_with_segment()
-        if without_segment is not None:
-            appended = appended.where(F.col(SEGMENT) != F.lit(without_segment))
-        appended_max = appended.agg(F.max(column)).first()[0]
+        appended_max = self.appended.read().agg(F.max(column)).first()[0]
         values = [v for v in (base_max, appended_max) if v is not None]
         return max(values) if values else None
 
-    def read(self, without_segment: str | None = None) -> DataFrame:
-        """All rows; with ``without_segment``, leave out that appended segment.
-
-        A load that rewrites its segment after a failure judges its batches against the
-        table without its own earlier, unfinished write.
-        """
-        if without_segment is None:
-            return self.spark.table(self.name)
-        cols = [f.name for f in self.schema.fields]
-        appended = (self.appended.read_with_segment()
-                    .where(F.col(SEGMENT) != F.lit(without_segment)).select(*cols))
-        stored = self.spark.read.parquet(self.base_path).select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return stored.unionByName(appended)
+    def read(self) -> DataFrame:
+        """All rows: the base and every appended segment."""
+        return self.spark.table(self.name)

@@ -29,11 +29,13 @@ def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Read a feed as a stream of Parquet files arriving at ``path`` (a folder or file glob)."""
+    """Read a feed as a stream of the Parquet files at ``path``: a folder, a file or a file glob."""
     reader = spark.readStream.schema(SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # Spark streams from folders and from globs only; as a glob, a path may be either kind.
+    path = path.rstrip("/")
+    return reader.parquet(path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 @dataclass(frozen=True)

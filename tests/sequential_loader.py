@@ -86,7 +86,7 @@ def load(feed_name: str, feed: pd.DataFrame, stored: pd.DataFrame,
                     rules.add("length")
                 rp, over = _round(row["price"])
                 if over:
-                    rules.add("overflow")
+                    rules.add("check" if row["price"] < 0 else "overflow")
                 elif rp is not None and rp <= 0:
                     rules.add("check")
                 vals = {"name": _cut(row["name"], 100), "category": _cut(row["category"], 150),
@@ -111,8 +111,8 @@ def load(feed_name: str, feed: pd.DataFrame, stored: pd.DataFrame,
         outcomes[int(b)] = (ok, sorted(rules))
         if not ok:
             continue
-        for i, (bid, line_no, k, vals) in enumerate(out):
-            k = int(k) if key in supplied else top + line_no
+        for position, (bid, line_no, k, vals) in enumerate(sorted(out, key=lambda row: row[1]), 1):
+            k = int(k) if key in supplied else top + position
             accepted_rows.append({"batch_id": bid, "line_no": line_no, key: k, **vals})
             keys.add(k)
             if feed_name == "customer_feed":

@@ -1,4 +1,4 @@
-"""Hand-derived results on small tables: the shop's seed-shaped data and edge cases.
+"""Hand-derived results on small tables: a garden shop and edge cases.
 
 All names and e-mails below are made up for the tests.
 """
@@ -8,9 +8,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import garden_shop as shop
 import pytest
 
-from cartwheel.plans import reports
+from cartwheel.plans import reports, sales
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
 from conftest import as_multiset, rows_of
 
@@ -22,69 +23,58 @@ def _d(x):
 
 
 @pytest.fixture(scope="module")
-def seed(spark):
+def garden(spark):
     customers = spark.createDataFrame(
-        [(i, f"C{i}", f"c{i}@example.com", T0) for i in range(1, 14)], CUSTOMERS)
-    products = spark.createDataFrame(
-        [(1, "P1", "A", _d("1000.00")), (2, "P2", "A", _d("150.00")), (3, "P3", "B", _d("600.00")),
-         (4, "P4", "C", _d("80.00")), (5, "P5", "C", _d("50.00")), (6, "P6", "D", _d("10.00"))],
-        PRODUCTS)
-    pairs = [(1, 1, 1), (1, 2, 2), (1, 4, 1), (2, 2, 1), (2, 3, 3), (3, 1, 1), (3, 5, 2),
-             (4, 2, 2), (4, 4, 1), (5, 3, 1), (5, 4, 2), (5, 5, 1), (6, 1, 2), (7, 5, 3),
-             (8, 3, 1), (8, 1, 1), (9, 2, 1), (9, 4, 2), (10, 5, 1), (10, 2, 2), (11, 3, 1),
-             (12, 1, 2), (12, 3, 1), (13, 1, 1)]
+        [(n, name, f"{name}@example.com", T0) for n, name in enumerate(shop.PEOPLE, 1)], CUSTOMERS)
+    products = spark.createDataFrame([(n, *row) for n, row in enumerate(shop.CATALOGUE, 1)], PRODUCTS)
+    names = [row[0] for row in shop.CATALOGUE]
     orders = spark.createDataFrame(
-        [(i + 1, c, p, q, T0) for i, (c, p, q) in enumerate(pairs)], ORDER_LINES)
+        [(n, shop.PEOPLE.index(who) + 1, names.index(what) + 1, count, when)
+         for n, (who, what, count, when) in enumerate(shop.SALES, 1)], ORDER_LINES)
     return customers, products, orders
 
 
-def test_seed_multi_product_customers(seed):
-    c, p, o = seed
-    assert as_multiset(rows_of(reports.multi_product_customers(c, o))) == [("C1", 3), ("C5", 3)]
-
-
-def test_seed_never_ordered(seed):
-    c, p, o = seed
-    assert rows_of(reports.never_ordered_products(p, o)) == [(6, "P6")]
-
-
-def test_seed_spend_summary(seed):
-    c, p, o = seed
-    totals = dict((r[0], r[2]) for r in rows_of(reports.customer_spend_summary(c, o, p)))
-    assert totals == {1: Decimal("1380.00"), 2: Decimal("1950.00"), 3: Decimal("1100.00"),
-                      4: Decimal("380.00"), 5: Decimal("810.00"), 6: Decimal("2000.00"),
-                      7: Decimal("150.00"), 8: Decimal("1600.00"), 9: Decimal("310.00"),
-                      10: Decimal("350.00"), 11: Decimal("600.00"), 12: Decimal("2600.00"),
-                      13: Decimal("1000.00")}
-
-
-def test_seed_top_customers_per_category(seed):
-    c, p, o = seed
-    got = as_multiset(rows_of(reports.top_customers_per_category(c, o, p)))
-    assert got == as_multiset([
-        (6, "C6", "A", Decimal("2000.00"), 1), (12, "C12", "A", Decimal("2000.00"), 2),
-        (2, "C2", "B", Decimal("1800.00"), 1), (5, "C5", "B", Decimal("600.00"), 2),
-        (5, "C5", "C", Decimal("210.00"), 1), (9, "C9", "C", Decimal("160.00"), 2)])
+def test_garden_customers(garden):
+    c, p, o = garden
+    assert rows_of(reports.multi_product_customers(c, o)) == [("Ada", 3)]
+    assert {r[1]: r[2] for r in rows_of(reports.customer_spend_summary(c, o, p))} == shop.SPEND
+    assert rows_of(reports.latest_order_per_customer(c, o)) == [
+        (5, "Eli", shop.MAY_31), (3, "Cleo", shop.MAY_5), (1, "Ada", shop.APR_20), (2, "Ben", shop.APR_1)]
+    assert as_multiset(rows_of(reports.top_customers_per_category(c, o, p))) == as_multiset([
+        (2, "Ben", "tools", Decimal("54.00"), 1), (1, "Ada", "tools", Decimal("24.50"), 2),
+        (1, "Ada", "bulbs", Decimal("32.00"), 1), (3, "Cleo", "bulbs", Decimal("16.00"), 2),
+        (1, "Ada", "plants", Decimal("25.50"), 1), (3, "Cleo", "plants", Decimal("25.50"), 2)])
 
 
-def test_seed_monthly_sales(seed):
-    c, p, o = seed
-    assert rows_of(reports.monthly_sales(o, p)) == [(dt.datetime(2024, 3, 1), Decimal("14230.00"))]
+def test_garden_products_and_months(garden):
+    c, p, o = garden
+    assert rows_of(reports.never_ordered_products(p, o)) == [(5, "Pot")]
+    assert as_multiset(rows_of(reports.top_product_per_category(p, o))) == as_multiset([
+        (2, "Rake", "tools", Decimal("54.00"), 1), (3, "Tulip", "bulbs", Decimal("48.00"), 1),
+        (4, "Fern", "plants", Decimal("38.25"), 1)])
+    assert rows_of(reports.monthly_sales(o, p)) == shop.REVENUE
 
 
-def test_seed_ranks_and_running_totals(seed):
-    c, p, o = seed
-    assert {r[3] for r in rows_of(reports.customer_order_ranks(c, o))} == {1}
-    cum = rows_of(reports.customer_cumulative_spend(c, o, p))
-    assert len(cum) == 24
-    assert cum.count(("C1", T0, Decimal("1380.00"))) == 3
+def test_garden_ranks_and_running_totals(garden):
+    c, p, o = garden
+    ranks = {r[0]: r[3] for r in rows_of(reports.customer_order_ranks(c, o))}
+    assert ranks == {1: 2, 2: 2, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1, 8: 1, 9: 1}
+    assert as_multiset(rows_of(reports.customer_cumulative_spend(c, o, p))) == as_multiset([
+        ("Ada", shop.FEB_3, Decimal("56.50")), ("Ada", shop.FEB_3, Decimal("56.50")),
+        ("Ada", shop.APR_20, Decimal("82.00")), ("Ben", shop.FEB_14, Decimal("36.00")),
+        ("Ben", shop.APR_1, Decimal("54.00")), ("Cleo", shop.APR_20, Decimal("25.50")),
+        ("Cleo", shop.MAY_5, Decimal("41.50")), ("Eli", shop.MAY_31, Decimal("37.25")),
+        ("Eli", shop.MAY_31, Decimal("37.25"))])
 
 
-def test_seed_top_product_per_category(seed):
-    c, p, o = seed
-    assert as_multiset(rows_of(reports.top_product_per_category(p, o))) == as_multiset([
-        (1, "P1", "A", Decimal("8000.00"), 1), (3, "P3", "B", Decimal("4200.00"), 1),
-        (4, "P4", "C", Decimal("480.00"), 1)])
+def test_garden_customer_category_spend(garden):
+    c, p, o = garden
+    spent = {(r["customer_id"], r["category"]): r["spend"]
+             for r in reports.customer_category_spend(c, o, p).collect()}
+    assert spent == {
+        (1, "tools"): Decimal("24.50"), (1, "bulbs"): Decimal("32.00"), (1, "plants"): Decimal("25.50"),
+        (2, "tools"): Decimal("54.00"), (3, "plants"): Decimal("25.50"), (3, "bulbs"): Decimal("16.00"),
+        (5, "tools"): Decimal("24.50"), (5, "plants"): Decimal("12.75")}
 
 
 @pytest.fixture(scope="module")
@@ -172,6 +162,5 @@ def test_no_orders(edge, spark):
     assert rows_of(reports.monthly_sales(empty, p)) == []
     assert rows_of(reports.customer_order_ranks(c, empty)) == []
     assert rows_of(reports.customer_cumulative_spend(c, empty, p)) == []
-    from cartwheel.plans import sales
     assert rows_of(sales.dense_order_numbers(empty)) == []
     assert rows_of(sales.customer_order_sequence(empty)) == []

@@ -1,8 +1,4 @@
-"""Creating tables and inserting rows like INSERT INTO ... VALUES, then reporting on them.
-
-Uses the seed-shaped shop: 13 customers, 6 products and 24 orders; names and e-mails are made
-up for the test.
-"""
+"""Creating tables and inserting rows like INSERT INTO ... VALUES, then reporting on them."""
 
 from __future__ import annotations
 
@@ -10,67 +6,54 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import garden_shop as shop
 from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, reports
-from conftest import as_multiset, rows_of, scratch_dir
+from conftest import rows_of, scratch_dir
 
-NOW = dt.datetime(2024, 3, 15, 12, 0, 0)
+NOW = dt.datetime(2025, 6, 1, 8, 0, 0)
 
 
 def _table(spark, spec):
     return loading.create_table(spark, spec, f"{spec.table}_{uuid.uuid4().hex[:8]}", scratch_dir())
 
 
-def test_seed_insert_then_reports(spark):
+def test_inserts_then_reports(spark):
     customers = _table(spark, loading.customer_spec())
     products = _table(spark, loading.product_spec())
     orders = _table(spark, loading.order_spec())
-    people = spark.createDataFrame([(f"C{i}", f"c{i}@example.com") for i in range(1, 14)],
+    people = spark.createDataFrame([(name, f"{name}@example.com") for name in shop.PEOPLE],
                                    "name string, email string")
-    assert loading.insert_rows(loading.customer_spec(), people, customers, [F.col("email").asc()],
+    assert loading.insert_rows(loading.customer_spec(), people, customers, [F.col("email").desc()],
                                batch_id=1, now=NOW) is True
-    ids = {r["email"]: r["customer_id"] for r in customers.table.read().collect()}
-    assert sorted(ids.values()) == list(range(1, 14))
-    # keys follow the given order: "c10@..." sorts before "c1@..."
-    assert ids["c10@example.com"] == 1 and ids["c1@example.com"] == 5
-    assert {r[0] for r in customers.table.read().select("created_at").collect()} == {NOW}
+    stored = customers.table.read().collect()
+    ids = {r["name"]: r["customer_id"] for r in stored}
+    assert ids == {"Eli": 1, "Dov": 2, "Cleo": 3, "Ben": 4, "Ada": 5}  # keys follow the given order
+    assert {r["created_at"] for r in stored} == {NOW}
 
-    catalogue = spark.createDataFrame(
-        [("P1", "A", Decimal("1000.00")), ("P2", "A", Decimal("150.00")),
-         ("P3", "B", Decimal("600.00")), ("P4", "C", Decimal("80.00")),
-         ("P5", "C", Decimal("50.00")), ("P6", "D", Decimal("10.00"))],
-        "name string, category string, price decimal(14,3)")
+    catalogue = spark.createDataFrame(shop.CATALOGUE, "name string, category string, price decimal(14,3)")
     assert loading.insert_rows(loading.product_spec(), catalogue, products, [F.col("name")],
                                batch_id=3, now=NOW) is True
-    zero = spark.createDataFrame([("P7", "D", Decimal("0.004"))],
+    free = spark.createDataFrame([("Leaf", "plants", Decimal("0.004"))],
                                  "name string, category string, price decimal(14,3)")
-    assert loading.insert_rows(loading.product_spec(), zero, products, [F.col("name")],
+    assert loading.insert_rows(loading.product_spec(), free, products, [F.col("name")],
                                batch_id=2, now=NOW) is False   # rounds to 0.00
-    pairs = [(1, 1, 1), (1, 2, 2), (1, 4, 1), (2, 2, 1), (2, 3, 3), (3, 1, 1), (3, 5, 2),
-             (4, 2, 2), (4, 4, 1), (5, 3, 1), (5, 4, 2), (5, 5, 1), (6, 1, 2), (7, 5, 3),
-             (8, 3, 1), (8, 1, 1), (9, 2, 1), (9, 4, 2), (10, 5, 1), (10, 2, 2), (11, 3, 1),
-             (12, 1, 2), (12, 3, 1), (13, 1, 1)]
+    keys = {r["name"]: r["product_id"] for r in products.table.read().collect()}
     lines = spark.createDataFrame(
-        [(n, ids[f"c{c}@example.com"], p, q) for n, (c, p, q) in enumerate(pairs)],
-        "n int, customer_id long, product_id long, quantity int")
+        [(ids[who], keys[what], count, when) for who, what, count, when in shop.SALES],
+        "customer_id long, product_id long, quantity int, order_date timestamp_ntz")
     parents = {"customers": customers.table.read(), "products": products.table.read()}
-    assert loading.insert_rows(loading.order_spec(), lines.drop("n"), orders,
-                               [F.col("customer_id"), F.col("product_id")],
+    assert loading.insert_rows(loading.order_spec(), lines, orders,
+                               [F.col("customer_id"), F.col("product_id"), F.col("order_date")],
                                batch_id=4, now=NOW, parents=parents) is True
-    stored = orders.table.read()
-    assert sorted(r[0] for r in stored.select("order_id").collect()) == list(range(1, 25))
-    assert {r[0] for r in stored.select("order_date").collect()} == {NOW}
-
-    c, p, o = customers.table.read(), products.table.read(), stored
-    assert as_multiset(rows_of(reports.multi_product_customers(c, o))) == [("C1", 3), ("C5", 3)]
-    totals = {r[1]: r[2] for r in rows_of(reports.customer_spend_summary(c, o, p))}
-    assert totals["C1"] == Decimal("1380.00") and totals["C12"] == Decimal("2600.00")
-    assert rows_of(reports.monthly_sales(o, p)) == [(dt.datetime(2024, 3, 1), Decimal("14230.00"))]
-    assert rows_of(reports.never_ordered_products(p, o))[0][1] == "P6"
+    c, p, o = customers.table.read(), products.table.read(), orders.table.read()
+    assert sorted(r[0] for r in o.select("order_id").collect()) == list(range(1, 10))
+    assert {r[1]: r[2] for r in rows_of(reports.customer_spend_summary(c, o, p))} == shop.SPEND
+    assert rows_of(reports.monthly_sales(o, p)) == shop.REVENUE
 
     # a batch with one bad row is rejected whole and stores nothing
     bad = spark.createDataFrame([(1, 1, 2), (1, 1, 0)], "customer_id long, product_id long, quantity int")
     assert loading.insert_rows(loading.order_spec(), bad, orders, [F.col("quantity")],
                                batch_id=5, now=NOW, parents=parents) is False
-    assert orders.table.read().count() == 24
+    assert orders.table.read().count() == 9

@@ -139,15 +139,15 @@ def test_customer_batches_and_emails(spark):
 def test_product_prices(spark):
     stored = spark.createDataFrame([(1, "P", "c", Decimal("2.00"))], PRODUCTS)
     rows = []
-    prices = {1: "0", 2: "-1", 3: "0.004", 4: "100000000", 5: "1.005", 6: None}
+    prices = {1: "0", 2: "-1", 3: "0.004", 4: "100000000", 5: "1.005", 6: None, 7: "-100000000"}
     for batch_id, price in prices.items():
         rows.append((batch_id, 1, _t(batch_id), ["name", "category", "price"], None, "N", "c",
                      None if price is None else Decimal(price)))
     feed = spark.createDataFrame(rows, PRODUCT_FEED)
     _, got, out = _check_against_sequential(spark, loading.product_spec(), feed, stored)
-    assert [out[b] for b in range(1, 7)] == [
+    assert [out[b] for b in range(1, 8)] == [
         (False, ["check"]), (False, ["check"]), (False, ["check"]), (False, ["overflow"]),
-        (True, []), (True, [])]
+        (True, []), (True, []), (False, ["check"])]
     stored_prices = {int(r.batch_id): r.price for r in got.itertuples()}
     assert stored_prices[5] == Decimal("1.01") and stored_prices[6] is None
 
@@ -170,6 +170,9 @@ def test_rerun_and_crash_store_each_batch_once(spark):
         def read(self):
             return self.inner.read()
 
+        def segments(self):
+            return self.inner.segments()
+
         def write_segment(self, rows, segment):
             calls["n"] += 1
             if calls["n"] == 1:
@@ -184,3 +187,47 @@ def test_rerun_and_crash_store_each_batch_once(spark):
     log = target.accepted_log.read()
     assert log.count() == log.select("batch_id", "line_no").distinct().count() == 2956
     assert target.table.read().count() == 44000 + 2956
+
+
+def _people(spark, *batches):
+    """Customer batches of (batch_id, line numbers); names and e-mails are made up."""
+    return spark.createDataFrame(
+        [(b, n, _t(b), ["name", "email"], None, f"N{b}-{n}", f"{b}.{n}@x.test", None)
+         for b, lines in batches for n in lines], CUSTOMER_FEED)
+
+
+def test_gaps_in_line_numbers_leave_none_in_keys(spark):
+    stored = spark.createDataFrame([(10, "A", "a@x.test", _t(0))], CUSTOMERS)
+    _, got, _ = _check_against_sequential(spark, loading.customer_spec(),
+                                          _people(spark, (1, [2, 5]), (2, [1, 3, 9])), stored)
+    keys = {(r.batch_id, r.line_no): r.customer_id for r in got.itertuples()}
+    assert keys == {(1, 2): 11, (1, 5): 12, (2, 1): 13, (2, 3): 14, (2, 9): 15}
+
+
+def test_stopped_load_rerun_with_an_earlier_batch(spark):
+    spec = loading.customer_spec()
+    target = _target(spark, spec, spark.createDataFrame([(10, "A", "a@x.test", _t(0))], CUSTOMERS))
+    kept = []
+
+    def stop(decision, segment):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        loading.apply_feed(spec, _people(spark, (5, [1, 2])), target, on_decided=stop)
+    both = _people(spark, (4, [1]), (5, [1, 2]))
+    assert loading.apply_feed(spec, both, target,
+                              on_decided=lambda decision, segment: kept.append(decision.rows.count()))
+    assert sum(kept) == 3
+    rows = {(r.batch_id, r.line_no, r.customer_id) for r in target.accepted_log.read().collect()}
+    assert rows == {(4, 1, 11), (5, 1, 12), (5, 2, 13)}
+    assert target.table.read().count() == 4 and target.accepted_log.read().count() == 3
+    assert not loading.apply_feed(spec, both, target)
+
+
+def test_largest_key_follows_the_given_files(spark):
+    spec = loading.customer_spec()
+    target = _target(spark, spec, spark.createDataFrame([(10, "A", "a@x.test", _t(0))], CUSTOMERS))
+    assert target.table.max_of("customer_id") == 10
+    more = spark.createDataFrame([(20, "B", "b@x.test", _t(0))], CUSTOMERS)
+    more.coalesce(1).write.mode("append").parquet(target.table.base_path)
+    assert target.table.max_of("customer_id") == 20
