@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.words import mix, word_hashes
 
 #: Labelled documents to learn from, at most; chosen by their ids' hashes.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 5_000
 
 FOLDS = 4
 BEGINNING_BYTES = 5
@@ -92,7 +92,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
         .toArrow().sort_by("doc_id"))
     words = rows["words"].combine_chunks()
     counts = np.diff(words.offsets.to_numpy()) if len(rows) else np.zeros(0, np.int64)
-    features = Features(np.repeat(np.arange(len(rows)), counts),
+    features = Features(np.repeat(np.arange(len(rows), dtype=np.int32), counts),
                         words.flatten().to_numpy().view(np.uint64),
                         np.array(rows["style"].to_pylist()).reshape(len(rows), STYLE_MEASURES))
     fold = (mix(rows["doc_id"].to_numpy().astype(np.uint64)) % np.uint64(FOLDS)).astype(int)
