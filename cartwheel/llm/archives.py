@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import new_table_dir
+
 RECORD_END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
@@ -47,9 +49,14 @@ def write_archives(pages: DataFrame, path: str, minimum_bytes: int = 0,
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    first = (rows.where(F.length("payload") >= minimum_bytes)
-             .groupBy("digest").agg(F.max("page_id").alias("response_id")))
-    records = (rows.join(first, "digest", "left")
+    # Only payloads that repeat matter.  Written first, their number is known when Spark plans the join,
+    # and the payloads themselves are shuffled only where too many repeat to be broadcast.
+    repeated_path = new_table_dir(pages.sparkSession, "repeated-payloads")
+    (rows.where(F.length("payload") >= minimum_bytes).groupBy("digest")
+     .agg(F.max("page_id").alias("response_id"), F.count("*").alias("pages")).where("pages > 1")
+     .write.parquet(repeated_path))
+    repeated = pages.sparkSession.read.parquet(repeated_path).select("digest", "response_id")
+    records = (rows.join(repeated, "digest", "left")
                .select("page_id", "url", "payload",
                        F.when(~F.col("page_id").eqNullSafe(F.col("response_id")),
                               F.col("response_id")).alias("refers_to"))
