@@ -442,3 +442,13 @@ def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by first-order month, counted in every later month."""
     return sales.customer_retention_cohorts(read_shop(spark, data_dir).order_lines)
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories stored in several spellings."""
+    return quality.category_variants(read_shop(spark, data_dir).products)
+
+
+def product_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's customers who came back for it in another month."""
+    return sales.product_repeat_purchase_rate(read_shop(spark, data_dir).order_lines)

@@ -288,10 +288,12 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
 def _empty_unfinished(target: LoadTarget, on_decided: Callable[[LoadDecision, str], None] | None
                       ) -> None:
     """Empty the segments that stopped runs have left without an outcome record."""
-    written = target.accepted_log.segments() | target.table.appended.segments()
+    log = target.accepted_log
+    nothing = LoadDecision(log.spark.createDataFrame([], log.schema),
+                           log.spark.createDataFrame([], OUTCOME_SCHEMA))
+    written = log.segments() | target.table.appended.segments()
     for segment in sorted(written - target.quarantine.segments()):
-        nothing = LoadDecision(target.accepted_log.read().limit(0), target.quarantine.read().limit(0))
-        target.accepted_log.write_segment(nothing.rows, segment)
+        log.write_segment(nothing.rows, segment)
         target.table.appended.write_segment(nothing.rows, segment)
         if on_decided is not None:
             on_decided(nothing, segment)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +69,21 @@ def email_case_collisions(customers: DataFrame) -> DataFrame:
     shared = (keyed.groupBy("email_key").agg(F.count_distinct("email").alias("variants"))
               .where(F.col("variants") > 1))
     return keyed.join(shared, "email_key").select("customer_id", "email", "email_key", "variants")
+
+
+def category_variants(products: DataFrame) -> DataFrame:
+    """Product categories stored in several spellings, with the name that they share.
+
+    Two spellings are variants if they are equal in lower case, in Unicode's composed form (NFC), and
+    without trailing spaces.  One row for each such spelling, with the products stored under it.
+    """
+    @F.pandas_udf("string")
+    def normalised(names: pd.Series) -> pd.Series:
+        # Spark has no function for Unicode forms; only distinct spellings come here.
+        return names.map(lambda name: unicodedata.normalize("NFC", name.lower()).rstrip(" "))
+
+    spellings = (products.where(F.col("category").isNotNull()).groupBy("category")
+                 .agg(F.count(F.lit(1)).alias("product_count"))
+                 .select("category", normalised("category").alias("normalised_name"), "product_count"))
+    shared = spellings.groupBy("normalised_name").count().where("count > 1").drop("count")
+    return spellings.join(shared, "normalised_name").select("category", "normalised_name", "product_count")

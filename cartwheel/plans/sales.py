@@ -438,3 +438,17 @@ def customer_retention_cohorts(order_lines: DataFrame) -> DataFrame:
             .select("cohort_month", "month",
                     F.months_between("month", "cohort_month").cast("int").alias("months_since"),
                     "customers"))
+
+
+def product_repeat_purchase_rate(order_lines: DataFrame) -> DataFrame:
+    """For each product, the share of its customers who bought it in more than one calendar month.
+
+    A line without a date makes its customer a buyer but belongs to no month.
+    """
+    month = month_start("order_date")
+    buyers = (order_lines.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+              .groupBy("product_id", "customer_id")
+              .agg(F.coalesce(F.min(month) < F.max(month), F.lit(False)).cast("long").alias("repeats")))
+    return (buyers.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("repeats").alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customer_count")))

@@ -11,7 +11,7 @@ from decimal import Decimal
 import garden_shop as shop
 import pytest
 
-from cartwheel.plans import reports, sales
+from cartwheel.plans import quality, reports, sales
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
 from conftest import as_multiset, rows_of
 
@@ -164,3 +164,17 @@ def test_no_orders(edge, spark):
     assert rows_of(reports.customer_cumulative_spend(c, empty, p)) == []
     assert rows_of(sales.dense_order_numbers(empty)) == []
     assert rows_of(sales.customer_order_sequence(empty)) == []
+
+
+def test_repeat_purchase_rate(garden, edge):
+    got = {r[0]: tuple(r)[1:] for r in rows_of(sales.product_repeat_purchase_rate(garden[2]))}
+    assert got == {1: (2, 0, 0.0), 2: (1, 1, 1.0), 3: (2, 0, 0.0), 4: (2, 0, 0.0), 6: (1, 0, 0.0)}
+    undated = {r[0]: tuple(r)[1:] for r in rows_of(sales.product_repeat_purchase_rate(edge[2]))}
+    assert undated[5] == (1, 0, 0.0)
+
+
+def test_category_variants(spark):
+    names = ["Café", "cafe\u0301 ", "CAFÉ", "CAFÉ", "tea", " tea", None, "", "  "]
+    products = spark.createDataFrame([(n, "P", name, _d("1.00")) for n, name in enumerate(names)], PRODUCTS)
+    assert as_multiset(rows_of(quality.category_variants(products))) == as_multiset([
+        ("Café", "café", 1), ("cafe\u0301 ", "café", 1), ("CAFÉ", "café", 2), ("", "", 1), ("  ", "", 1)])
