@@ -144,6 +144,24 @@ def cumulative_monthly_revenue(order_lines: DataFrame, products: DataFrame) -> D
                          .alias("cumulative_revenue"))
 
 
+PRODUCT_REVENUE_RANKS_SQL = """
+WITH revenue AS (
+    SELECT o.product_id, SUM(p.price * o.quantity) AS revenue
+    FROM order_lines o JOIN products p ON p.product_id = o.product_id
+    GROUP BY o.product_id
+), r AS (
+    SELECT p.product_id, p.name, p.category, v.revenue
+    FROM revenue v JOIN products p ON p.product_id = v.product_id
+)
+SELECT a.product_id, a.name, a.category, CAST(a.revenue AS DECIMAL(31,2)) AS revenue,
+       1 + (SELECT COUNT(*) FROM r b
+            WHERE b.category IS NOT DISTINCT FROM a.category
+              AND ((a.revenue IS NOT NULL AND b.revenue IS NULL) OR b.revenue > a.revenue))
+           AS revenue_rank
+FROM r a
+"""
+
+
 def product_revenue_ranks(products: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Every ordered product ranked by revenue inside its category (ties share, then skip).
 
