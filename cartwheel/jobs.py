@@ -13,10 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
-from cartwheel.plans import constraints, feed_checks, layout, loading, quality, reports, sales
-from cartwheel.session import new_table_dir
+from cartwheel.plans import (constraints, feed_checks, history, layout, loading, quality, reports,
+                             sales, shop_loads)
+from cartwheel.session import new_table_dir, shared_dir
 from cartwheel.sources.store import content_stamp
-from cartwheel.sources.tables import read_feed, read_shop, stream_feed, table_path
+from cartwheel.sources.tables import read_feed, read_shop, read_table, stream_feed, table_path
 from cartwheel.streaming import loaders
 
 
@@ -330,6 +331,24 @@ def cluster_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_layout(spark, data_dir, _unique("order_lines_by_customer"))
 
 
+def customer_layout_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay order_lines out by customer, load order_feed, add what it stored; returns the layout."""
+    name = _unique("order_lines_by_customer")
+    _write_layout(spark, data_dir, name)
+    loaded = load_order_batches(spark, data_dir)
+    layout.add_missing_rows(loaded, name, "customer_id",
+                            layout.bucket_count(spark, table_path(data_dir, "order_lines")), "order_id")
+    return spark.table(name)
+
+
+def monthly_shop_loads(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Load the three feeds month by month; tells what each month's run stored in each table."""
+    loads = [(spec, read_feed(spark, data_dir, spec.feed), _load_target(spark, data_dir, spec, state))
+             for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())]
+    shop_loads.load_by_month(loads)
+    return shop_loads.monthly_outcomes(loads)
+
+
 def orders_of_customer(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
     """Order lines of one customer (the busiest by default), read through the bucketed layout.
 
@@ -452,3 +471,27 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each product's customers who came back for it in another month."""
     return sales.product_repeat_purchase_rate(read_shop(spark, data_dir).order_lines)
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue at the prices of the time, beside revenue at today's prices.
+
+    All order lines are first written with their sale prices, to a table in the shared folder.
+    """
+    s = read_shop(spark, data_dir)
+    path = new_table_dir(spark, "lines-with-sale-prices")
+    (history.lines_with_sale_prices(s.order_lines, s.products, read_table(spark, data_dir, "price_changes"))
+     .write.parquet(path))
+    return history.monthly_revenue_restatement(spark.read.parquet(path))
+
+
+def next_product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that most often follow each product in customers' histories."""
+    return history.next_product_purchases(read_shop(spark, data_dir).order_lines)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering customers graded by recency, frequency and spend."""
+    s = read_shop(spark, data_dir)
+    shared_dir(spark)  # checkpoints need it
+    return history.customer_rfm_scores(s.customers, s.order_lines, s.products)

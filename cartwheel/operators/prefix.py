@@ -28,6 +28,12 @@ from cartwheel.session import default_partitions, shared_dir
 _SLICE = "__slice"
 
 
+def _null_smallest(value):
+    """A sort key that puts None before any value, within structs too, as Spark does."""
+    inner = tuple(map(_null_smallest, value)) if isinstance(value, tuple) else value
+    return (value is not None, inner) if value is not None else (False,)
+
+
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int
             ) -> DataFrame:
     shared_dir(df.sparkSession)  # make sure the checkpoint folder is known
@@ -90,7 +96,7 @@ def exclusive_running_totals(df: DataFrame, keys: Sequence[str], order: Sequence
             if c.startswith("__s_"):
                 out.append(y if x is None else x if y is None else x + y)
             else:
-                out.append(y if x is None else x if y is None else max(x, y))
+                out.append(y if x is None else x if y is None else max(x, y, key=_null_smallest))
         return out
 
     for row in summary:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.lookup import present_values
+
 
 def bucket_count(spark: SparkSession, path: str, bytes_per_bucket: int = 256 << 20,
                  minimum: int = 8) -> int:
@@ -46,6 +48,18 @@ def cluster_by_key(df: DataFrame, table: str, key: str, buckets: int, path: str)
     return spark.table(table)
 
 
+def add_missing_rows(rows: DataFrame, table: str, key: str, buckets: int, unique: str) -> None:
+    """Append to a bucketed ``table`` those of ``rows`` whose ``unique`` value it does not hold yet.
+
+    So rows handed over twice, or again after a stop, are stored once.
+    """
+    stored = rows.sparkSession.table(table)
+    held = present_values(rows, unique, stored, unique, name=unique, in_range=True)
+    (rows.join(held, unique, "left_anti").select(stored.columns)
+     .withColumn("__bucket", bucket_of(key, buckets)).hint("rebalance", "__bucket").drop("__bucket")
+     .write.insertInto(table))
+
+
 def rows_of_key(spark: SparkSession, table: str, key: str, value) -> DataFrame:
     """All rows of a bucketed ``table`` whose ``key`` equals ``value``; reads one bucket."""
     return spark.table(table).where(F.col(key) == F.lit(value))

@@ -38,6 +38,14 @@ ORDER_LINES = T.StructType([
     T.StructField("order_date", T.TimestampNTZType()),
 ])
 
+# The log of all prices a product has had; the latest is the one in products.
+PRICE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("price", T.DecimalType(10, 2)),
+])
+
 # Columns every feed row carries in front of the target table's columns.
 FEED_HEADER = [
     T.StructField("batch_id", T.LongType()),
@@ -57,6 +65,7 @@ SCHEMAS = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
     "order_lines": ORDER_LINES,
+    "price_changes": PRICE_CHANGES,
     "customer_feed": CUSTOMER_FEED,
     "product_feed": PRODUCT_FEED,
     "order_feed": ORDER_FEED,
