@@ -100,30 +100,60 @@ def stored_rule_violations(customers: DataFrame, products: DataFrame, order_line
     """Offending row counts of the stored tables, one row per (table, rule, column).
 
     Every rule of the shop database is checked, and every rule gets a row (0 when it holds),
-    so the audit's shape does not depend on the data.  Each check is a distributed job:
-    key counts with partial aggregation, anti joins against parent keys.
+    so the audit's shape does not depend on the data.  Rows are only counted, never joined back: a
+    table's keys and single-row rules share one pass, and every other unique or referring column
+    takes one more over that column alone.
     """
-    limits_c, limits_p = TEXT_LIMITS["customers"], TEXT_LIMITS["products"]
-    checks = [
-        ("customers", "primary_key", "customer_id", primary_key_violations(customers, ["customer_id"])),
-        ("customers", "unique", "email", unique_violations(customers, ["email"])),
-        ("customers", "not_null", "email", not_null_violations(customers, "email")),
-        ("customers", "length", "name", length_violations(customers, "name", limits_c["name"])),
-        ("customers", "length", "email", length_violations(customers, "email", limits_c["email"])),
-        ("products", "primary_key", "product_id", primary_key_violations(products, ["product_id"])),
-        ("products", "length", "name", length_violations(products, "name", limits_p["name"])),
-        ("products", "length", "category",
-         length_violations(products, "category", limits_p["category"])),
-        ("products", "check", "price", check_violations(products, F.col("price") > 0)),
-        ("order_lines", "primary_key", "order_id", primary_key_violations(order_lines, ["order_id"])),
-        ("order_lines", "check", "quantity", check_violations(order_lines, F.col("quantity") > 0)),
-        ("order_lines", "foreign_key", "customer_id",
-         foreign_key_violations(order_lines, "customer_id", customers, "customer_id")),
-        ("order_lines", "foreign_key", "product_id",
-         foreign_key_violations(order_lines, "product_id", products, "product_id")),
+    def too_long(table: str, column: str) -> tuple[str, str, Column]:
+        return "length", column, ~fits_after_cut(column, TEXT_LIMITS[table][column])
+
+    counts = [
+        _key_and_row_counts(customers, "customers", "customer_id", [
+            ("not_null", "email", F.col("email").isNull()),
+            too_long("customers", "name"), too_long("customers", "email")]),
+        _total(_repeated(customers.where(F.col("email").isNotNull()), "email"), "customers", "unique", "email"),
+        _key_and_row_counts(products, "products", "product_id", [
+            too_long("products", "name"), too_long("products", "category"),
+            ("check", "price", F.col("price") <= 0)]),
+        _key_and_row_counts(order_lines, "order_lines", "order_id",
+                            [("check", "quantity", F.col("quantity") <= 0)]),
+        _total(_orphans(order_lines, "customer_id", customers), "order_lines", "foreign_key", "customer_id"),
+        _total(_orphans(order_lines, "product_id", products), "order_lines", "foreign_key", "product_id"),
     ]
-    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"), "row_count")
-        for table, rule, column, rows in checks]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def _key_and_row_counts(df: DataFrame, table: str, key: str, rules: list[tuple[str, str, Column]]
+                        ) -> DataFrame:
+    """Counts of rows without a key of their own, and of those that break each of ``rules``
+    (rule, column, whether a row breaks it)."""
+    broken = [F.count_if(breaks).alias(f"broken_{n}") for n, (_, _, breaks) in enumerate(rules)]
+    keys = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"), *broken)
+    bad_key = F.when(F.col("key").isNull() | (F.col("rows") > 1), F.col("rows"))
+    sums = keys.agg(F.sum(bad_key).alias("bad_keys"),
+                    *[F.sum(f"broken_{n}").alias(f"broken_{n}") for n in range(len(rules))])
+    named = [("primary_key", key, "bad_keys")] + [
+        (rule, column, f"broken_{n}") for n, (rule, column, _) in enumerate(rules)]
+    return sums.select(F.inline(F.array(*[_outcome(table, rule, column, F.col(total))
+                                          for rule, column, total in named])))
+
+
+def _repeated(df: DataFrame, column: str) -> DataFrame:
+    """How many rows hold each value that several do: ``rows``."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def _orphans(df: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """How many rows refer to each value that ``parent`` lacks: ``rows``."""
+    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+            .join(parent.select(column), column, "left_anti"))
+
+
+def _total(counted: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+    total = counted.agg(F.sum("rows").alias("rows"))
+    return total.select(F.inline(F.array(_outcome(table, rule, column, F.col("rows")))))
+
+
+def _outcome(table: str, rule: str, column: str, rows: Column) -> Column:
+    return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                    F.lit(column).alias("column_name"), F.coalesce(rows, F.lit(0)).alias("row_count"))

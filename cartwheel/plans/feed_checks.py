@@ -59,7 +59,7 @@ def feed_key_violations(customers: DataFrame, products: DataFrame, order_lines:
                                          ("product_feed", product_feed, products, "product_id"),
                                          ("order_feed", order_feed, order_lines, "order_id")]:
         rows = distinct_rows(feed.select("batch_id", "line_no", "supplied", key))
-        rows = _key_flags(rows.where(F.array_contains("supplied", key)), key, stored)
+        rows = _key_flags(rows.where(F.array_contains("supplied", key)), key, stored, False, feed)
         bad = rows.where(F.col("key_null") | F.col("key_stored") | F.col("key_repeated"))
         parts.append(bad.select(
             F.lit(feed_name).alias("feed"), "batch_id", "line_no",

@@ -81,3 +81,10 @@ def test_bucketed_layout_prunes_and_avoids_shuffles(spark):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert one.count() == lines.where("customer_id = 7").count()
+
+
+def test_audit_reads_each_table_few_times(spark):
+    plan = jobs.stored_rule_violations(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("order_lines.parquet" in line for line in scans) == 3
+    assert len(scans) <= 9
