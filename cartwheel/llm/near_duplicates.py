@@ -7,9 +7,10 @@ agree in a coordinate with the probability of their weighted similarity.  As onl
 time by which every coordinate has one are thrown, a signature costs about as much as reading the
 document, however long the signature is.
 
-Documents that agree in all coordinates of a band meet in a bucket.  There each is compared with the
-bucket's smallest and largest member alone, on the exact shingles, so that a bucket of any size
-costs no more than its rows.  Linked documents form a class.
+Documents that agree in all coordinates of a band meet in a bucket.  There each is first compared with
+the bucket's smallest and largest member alone, on the exact shingles, so that a bucket full of copies
+costs no more than its rows.  Linked documents form a class.  Only members that are then still in
+different classes are compared with each other, so every pair that meets in a bucket is settled.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     path = new_table_dir(spark, "signatures")
     (texts.where("doc_id IS NOT NULL")
-     .mapInArrow(_signer(shingle_words), "doc_id long, words_a long, words_b long, bands array<long>")
+     .mapInArrow(_signer(shingle_words), "doc_id long, words_a long, words_b long, shingles int, bands array<long>")
      .write.parquet(path))
     signed = spark.read.parquet(path)
 
@@ -58,7 +59,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     same = ["words_a", "words_b"]
     groups_path = new_table_dir(spark, "same-words")
     (signed.where(F.size("bands") > 0).groupBy(*same)
-     .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")).write.parquet(groups_path))
+     .agg(F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands"))
+     .write.parquet(groups_path))
     groups = spark.read.parquet(groups_path)
 
     members = groups.select("first_id", F.explode("bands").alias("bucket"))
@@ -71,6 +73,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
              .select("pair.*").where("a < b").distinct())
     labels = component_labels(similar_pairs(pairs, texts, similarity, shingle_words))
 
+    # Written, so that Spark knows how few they are before it joins them with the texts.
+    further_path = new_table_dir(spark, "further-pairs")
+    pairs_between_classes(groups, labels, similarity).write.parquet(further_path)
+    further = spark.read.parquet(further_path)
+    if not further.isEmpty():
+        links = similar_pairs(further, texts, similarity, shingle_words)
+        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
+
     firsts = (signed.join(groups.select(*same, "first_id"), same, "left")
               .select("doc_id", F.coalesce("first_id", "doc_id").alias("node")))
     classes = (firsts.join(labels, "node", "left")
@@ -89,6 +99,28 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     return single.union(documents.where("doc_id IS NULL"))
 
 
+def pairs_between_classes(groups: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no class and have not been compared yet.
+
+    ``groups`` has first_id, shingles (how many) and bands; ``labels`` the class of each node that has
+    links.  A bucket's smallest and largest member have been compared with all others.  Pairs that
+    differ too much in their number of shingles to reach ``similarity`` are left out.
+    """
+    members = (groups.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
+               .select("first_id", "shingles", F.coalesce("label", "first_id").alias("label"),
+                       F.explode("bands").alias("bucket")))
+    mixed = (members.groupBy("bucket")
+             .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"),
+                  F.min("label").alias("least_label"), F.max("label").alias("most_label"))
+             .where("least_label < most_label").select("bucket", "low", "high"))
+    rest = members.join(mixed, "bucket").where("low < first_id AND first_id < high")
+    one, other = (rest.select("bucket", F.col("first_id").alias(name), F.col("label").alias(f"label_{name}"),
+                              F.col("shingles").alias(f"shingles_{name}")) for name in ("a", "b"))
+    close = (F.least("shingles_a", "shingles_b") >= similarity * F.greatest("shingles_a", "shingles_b"))
+    return (one.join(other, "bucket").where("a < b AND label_a <> label_b").where(close)
+            .select("a", "b").distinct())
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts share enough of their distinct shingles."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +232,10 @@ def _signer(shingle_words: int):
                 offsets = np.concatenate([[0], np.cumsum(full * BANDS)])
                 yield pa.RecordBatch.from_arrays(
                     [some["doc_id"], *(pa.array(x.view(np.int64)) for x in _sequence_hashes(words, counts)),
+                     pa.array(shingles[2].astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                               pa.array(bands[full].ravel().view(np.int64)))],
-                    names=["doc_id", "words_a", "words_b", "bands"])
+                    names=["doc_id", "words_a", "words_b", "shingles", "bands"])
     return sign
 
 
