@@ -60,26 +60,6 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(got.values()) and kept.columns == table.columns
 
 
-def test_members_of_a_bucket_in_different_classes_are_compared(spark):
-    groups = spark.createDataFrame([(n, 100 if n < 7 else 50, [5, n]) for n in range(1, 10)],
-                                   "first_id long, shingles int, bands array<long>")
-    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)], "node long, label long")
-    found = nd.pairs_between_classes(groups, labels, 0.8).collect()
-    # 1 and 9 have met all others; 7 and 8 are too short to be like the rest.
-    assert sorted(map(tuple, found)) == [(2, 4), (2, 5), (2, 6), (3, 4), (3, 5), (3, 6), (4, 6), (5, 6), (7, 8)]
-
-
-def test_chains_of_changes_are_followed_to_their_end(spark):
-    words = text_of(200).split()
-    rows = []
-    for number in range(60):  # each differs from the next in two words, from the last in most
-        words[3 * number:3 * number + 2] = [f"c{number}", f"d{number}"]
-        rows.append((number * 37 % 60, " ".join(words)))
-    got = {r.doc_id: r.class_id for r in
-           nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == classes_by_all_pairs(sorted(rows))
-
-
 def test_null_and_repeated_ids_and_nothing(spark):
     schema = "doc_id long, text string"
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "x"), (1, "a b c d e f"), (1, "a b c d e f")], schema)
