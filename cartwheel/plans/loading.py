@@ -18,7 +18,7 @@ start after the largest key stored before the batch.  Instead of applying batche
 decisions are found as a fixpoint over one summary row per batch:
 
 1. assume every batch that passes its own rules is accepted;
-2. with a distributed prefix scan over batches, compute each batch's key base under that
+2. with running totals over slices of batches, compute each batch's key base under that
    assumption: base = G + max(M0, max over earlier accepted key-supplying batches s of
    (largest key of s - G_s)), where G is the number of rows of accepted key-generating batches
    before the batch and M0 the largest stored key;
@@ -37,19 +37,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.operators.lookup import present_values
-from cartwheel.operators.prefix import dense_sequence, exclusive_running_totals
+from cartwheel.operators.prefix import dense_sequence
 from cartwheel.plans.feed_rules import customer_rows, order_rows, product_rows
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
+from cartwheel.session import new_table_dir
 from cartwheel.sources.store import GrowingTable, SegmentedTable
 
 # Width of the key buckets used to match supplied keys against generated key ranges.
 KEY_BUCKET = 1 << 16
 
+# Most rows that one window covers where batches, or the rows of one, are numbered.
+SLICE = 1 << 16
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -120,91 +124,118 @@ def _batch_summary(judged: DataFrame) -> DataFrame:
 
 
 def _with_key_base(batches: DataFrame, stored_max: int) -> DataFrame:
-    """Add ``base``: the largest key stored just before each batch, given ``accepted``."""
+    """Add ``base``: the largest key stored just before each batch, given ``accepted``.
+
+    Batches are numbered without gaps, so a slice of numbers bounds what one window covers; what earlier
+    slices add comes from one row for each slice.
+    """
+    sliced = batches.withColumn("__slice", F.floor(F.col("bseq") / SLICE))
+    earlier = (Window.partitionBy("__slice").orderBy("bseq")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
     generated = F.when(F.col("accepted") & ~F.col("supplies_key"), F.col("n_rows")).otherwise(0)
-    order = [F.col("bseq").asc()]
-    with_gen = exclusive_running_totals(batches, [], order, sums={"gen_before": generated})
-    anchor = F.when(F.col("accepted") & F.col("supplies_key"),
-                    F.col("max_key") - F.col("gen_before"))
-    with_anchor = exclusive_running_totals(with_gen, [], order, maxes={"anchor_before": anchor})
-    base = F.col("gen_before") + F.greatest(F.lit(stored_max), F.col("anchor_before"))
-    return with_anchor.withColumn("base", base.cast("bigint")).drop("anchor_before")
-
-
-def _first_claims(claims: DataFrame, batches: DataFrame, value: str) -> DataFrame:
-    """Batches claiming a value that an earlier accepted batch claimed first."""
-    claimed = claims.join(batches.select("batch_id", "bseq", "accepted"), "batch_id")
-    first = (claimed.where(F.col("accepted")).groupBy(value)
+    # The largest supplied key, less the keys generated before it: what generated keys are added to.
+    anchor = F.when(F.col("accepted") & F.col("supplies_key"), F.col("max_key") - F.col("__generated"))
+    local = (sliced.withColumn("__generated", F.coalesce(F.sum(generated).over(earlier), F.lit(0)))
+             .withColumn("__anchor", F.max(anchor).over(earlier)))
+    before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow - 1)
+    slices = (local.groupBy("__slice").agg(F.sum(generated).alias("__total"), F.max(anchor).alias("__top"))
+              .withColumn("__generated_before", F.coalesce(F.sum("__total").over(before), F.lit(0)))
+              .withColumn("__anchor_before",
+                          F.max(F.col("__top") - F.col("__generated_before")).over(before))
+              .select("__slice", "__generated_before", "__anchor_before"))
+    base = (F.col("__generated_before") + F.col("__generated")
+            + F.greatest(F.lit(stored_max), F.col("__anchor_before"),
+                         F.col("__anchor") - F.col("__generated_before")))
+    return local.join(slices, "__slice").select(*batches.columns, base.cast("bigint").alias("base"))
+
+
+def _contested_claims(spec: FeedSpec, judged: DataFrame, batches: DataFrame, stored_max: int) -> DataFrame:
+    """Keys and e-mails that another batch may take first: batch_id, bseq, rule, value and key.
+
+    These are values that several batches claim, and keys beyond the stored ones, which may be generated.
+    """
+    key = F.when(F.col("supplies_key"), F.col("key"))
+    claims = judged.select("batch_id", F.lit("primary_key").alias("rule"), key.cast("string").alias("value"),
+                           key.alias("key"))
+    if spec.email_claim is not None:
+        claims = claims.union(judged.select("batch_id", F.lit("unique"), spec.email_claim,
+                                            F.lit(None).cast("bigint")))
+    claims = claims.where(F.col("value").isNotNull()).distinct()
+    shared = claims.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("__claims")).where(
+        (F.col("__claims") > 1)
+        | ((F.col("rule") == "primary_key") & (F.col("value").cast("bigint") > stored_max)))
+    return (claims.join(shared.drop("__claims"), ["rule", "value"])
+            .join(batches.select("batch_id", "bseq"), "batch_id"))
+
+
+def _taken_claims(claims: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rules (batch_id, rule) that claims break because an earlier accepted batch has the value."""
+    claimed = claims.join(batches.select("batch_id", "accepted"), "batch_id")
+    first = (claimed.where(F.col("accepted")).groupBy("rule", "value")
              .agg(F.min("bseq").alias("__first")))
-    return (claimed.join(first, value).where(F.col("__first") < F.col("bseq"))
-            .select("batch_id").distinct())
-
+    supplied = claimed.join(first, ["rule", "value"]).where(F.col("__first") < F.col("bseq"))
 
-def _range_claims(key_claims: DataFrame, batches: DataFrame) -> DataFrame:
-    """Batches supplying a key inside the generated range of an earlier accepted batch.
-
-    Ranges are cut into fixed-width key buckets so the match is an equi-join on the bucket
-    plus a range filter, not a nested-loop join.
-    """
+    # Ranges of generated keys are cut into buckets of fixed width, so that the match is an equi-join.
     ranges = (batches.where(F.col("accepted") & ~F.col("supplies_key") & (F.col("n_rows") > 0))
               .select(F.col("bseq").alias("__gseq"), (F.col("base") + 1).alias("__lo"),
                       (F.col("base") + F.col("n_rows")).alias("__hi")))
-    bucket = F.lit(KEY_BUCKET)
     ranges = ranges.withColumn("__bucket", F.explode(F.sequence(
-        F.floor(F.col("__lo") / bucket).cast("bigint"),
-        F.floor(F.col("__hi") / bucket).cast("bigint"))))
-    claims = (key_claims.join(batches.select("batch_id", "bseq"), "batch_id")
-              .withColumn("__bucket", F.floor(F.col("value") / bucket).cast("bigint")))
-    hits = claims.join(ranges, "__bucket").where(
-        (F.col("value") >= F.col("__lo")) & (F.col("value") <= F.col("__hi"))
-        & (F.col("__gseq") < F.col("bseq")))
-    return hits.select("batch_id").distinct()
+        F.floor(F.col("__lo") / KEY_BUCKET), F.floor(F.col("__hi") / KEY_BUCKET))))
+    generated = (claims.where(F.col("key").isNotNull())
+                 .withColumn("__bucket", F.floor(F.col("key") / KEY_BUCKET)).join(ranges, "__bucket")
+                 .where(F.col("key").between(F.col("__lo"), F.col("__hi"))
+                        & (F.col("__gseq") < F.col("bseq"))))
+    return supplied.select("batch_id", "rule").union(generated.select("batch_id", "rule"))
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    """Add ``position``: 1, 2, ... within each batch by line_no, which may have gaps.
+
+    A window covers a slice of a batch's line numbers, so a batch of any size is split.
+    """
+    sliced = rows.withColumn("__slice", F.floor(F.col("line_no") / SLICE))
+    before = (Window.partitionBy("batch_id").orderBy("__slice")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
+    slices = (sliced.groupBy("batch_id", "__slice").agg(F.count(F.lit(1)).alias("__rows"))
+              .withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0))).drop("__rows"))
+    place = F.row_number().over(Window.partitionBy("batch_id", "__slice").orderBy("line_no"))
+    return (sliced.withColumn("__place", place).join(slices, ["batch_id", "__slice"])
+            .withColumn("position", F.col("__before") + F.col("__place"))
+            .drop("__slice", "__place", "__before"))
+
+
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """Written to the shared folder and read back: computed once, and of a size that Spark knows."""
+    path = new_table_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
     """Decide every batch of ``judged`` (the feed rule output) against the stored state."""
-    # Numbering checkpoints the rows, so each is judged once.
-    judged = dense_sequence(judged, [F.col("line_no").asc()], name="position", keys=["batch_id"])
-    key_claims = (judged.where(F.col("supplies_key") & F.col("key").isNotNull())
-                  .select("batch_id", F.col("key").alias("value")).distinct())
-    email_claims = None
-    if spec.email_claim is not None:
-        email_claims = (judged.select("batch_id", spec.email_claim.alias("value"))
-                        .where(F.col("value").isNotNull()).distinct())
-
-    # The batch order is checkpointed inside the numbering; the first state needs no copy.
-    state = (_batch_summary(judged)
-             .withColumn("static_ok", F.size("static_rules") == 0)
-             .withColumn("accepted", F.col("static_ok")))
+    judged = _stored(judged, "judged-rows")
+    state = _stored(_batch_summary(judged)
+                    .withColumn("static_ok", F.size("static_rules") == 0)
+                    .withColumn("accepted", F.col("static_ok")), "batches")
+    claims = _stored(_contested_claims(spec, judged, state, stored_max), "contested-claims")
     while True:
-        # One checkpoint per round: the round's decisions, read by the convergence count and
-        # by the next round.  Its inputs (judged rows, batch order, range slices of the
-        # prefix scans) are checkpointed too, so a recomputation gives the same answer.
-        based = _with_key_base(state.drop("base", "dynamic_rules", "gen_before"), stored_max)
-        flagged = [(_first_claims(key_claims, based, "value"), "primary_key"),
-                   (_range_claims(key_claims, based), "primary_key")]
-        if email_claims is not None:
-            flagged.append((_first_claims(email_claims, based, "value"), "unique"))
-        dynamic = None
-        for batch_ids, rule in flagged:
-            part = batch_ids.select("batch_id", F.lit(rule).alias("rule"))
-            dynamic = part if dynamic is None else dynamic.unionByName(part)
-        dynamic = dynamic.groupBy("batch_id").agg(F.collect_set("rule").alias("dynamic_rules"))
-        decided = (based.join(dynamic, "batch_id", "left")
-                   .withColumn("dynamic_rules", F.coalesce(
-                       F.col("dynamic_rules"), F.array().cast("array<string>")))
-                   .withColumn("__next", F.col("static_ok") & (F.size("dynamic_rules") == 0))
-                   .checkpoint(eager=True))
-        changed = decided.where(F.col("__next") != F.col("accepted")).count()
-        state = decided.withColumn("accepted", F.col("__next")).drop("__next")
-        if changed == 0:
+        based = _with_key_base(state.drop("base", "dynamic_rules"), stored_max)
+        dynamic = (_taken_claims(claims, based).groupBy("batch_id")
+                   .agg(F.collect_set("rule").alias("dynamic_rules")))
+        decided = _stored(
+            based.join(dynamic, "batch_id", "left")
+            .withColumn("dynamic_rules", F.coalesce("dynamic_rules", F.array().cast("array<string>")))
+            .withColumn("next", F.col("static_ok") & (F.size("dynamic_rules") == 0)), "decided-batches")
+        settled = decided.where("next <> accepted").isEmpty()
+        state = decided.withColumn("accepted", F.col("next")).drop("next")
+        if settled:
             break
 
     accepted = state.where(F.col("accepted")).select("batch_id", "base")
     key_value = F.when(F.col("supplies_key"), F.col("key")).otherwise(
         F.col("base") + F.col("position"))
     values = {**spec.values, spec.key: key_value}
-    rows = judged.join(accepted, "batch_id").select(
+    rows = _with_positions(judged.join(accepted, "batch_id")).select(
         "batch_id", "line_no",
         *[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
     outcomes = state.select(
@@ -264,19 +295,21 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
     batches of the stopped run may come back together with others.
     """
     _empty_unfinished(target, on_decided)
-    # Incoming batch ids are recent: read only their range of the ever-growing outcome record.
-    decided = present_values(feed, "batch_id", target.quarantine.read(), "batch_id",
-                             name="batch_id", in_range=True)
-    pending = feed.join(decided, "batch_id", "left_anti")
-    first = (pending.select("arrived_at", "batch_id")
-             .orderBy(F.col("arrived_at").asc(), F.col("batch_id").asc()).first())
+    pending = feed
+    if target.quarantine.segments():
+        # Incoming batch ids are recent: read only their range of the ever-growing outcome record.
+        decided = present_values(feed, "batch_id", target.quarantine.read(), "batch_id",
+                                 name="batch_id", in_range=True)
+        pending = feed.join(decided, "batch_id", "left_anti")
+    # The row rules read the pending rows several times and join them with what is stored.
+    pending = _stored(pending, "pending-rows")
+    first = pending.agg(F.min(F.struct("arrived_at", "batch_id")).alias("first")).first()["first"]
     if first is None:
         return False
     segment = f"{first['arrived_at']:%Y%m%d%H%M%S%f}-{first['batch_id']}"
     stored_max = target.table.max_of(spec.key) or 0
     decision = decide(spec, judge(spec, pending, target.table.read(), parents), stored_max)
-    rows = decision.rows.checkpoint(eager=True)
-    outcomes = decision.outcomes.checkpoint(eager=True)
+    rows, outcomes = _stored(decision.rows, "accepted-rows"), decision.outcomes
     target.accepted_log.write_segment(rows, segment)
     target.table.appended.write_segment(rows, segment)
     if on_decided is not None:
