@@ -10,7 +10,7 @@ import pytest
 import sequential_loader as seq
 from cartwheel import jobs
 from cartwheel.plans import reports
-from conftest import as_multiset, data_dir
+from conftest import as_multiset, data_dir, scratch_dir
 
 FOLDER = "odd"
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
@@ -43,12 +43,20 @@ def grown_orders():
 @pytest.mark.parametrize("job, sql", [
     ("stream_monthly_sales", reports.MONTHLY_SALES_SQL),
     ("stream_customer_spend", reports.CUSTOMER_SPEND_SUMMARY_SQL),
-    ("stream_latest_order_per_customer", reports.LATEST_ORDER_PER_CUSTOMER_SQL),
 ])
 def test_stream_reports_equal_batch_reports(spark, grown_orders, job, sql):
     assert _rows(getattr(jobs, job)(spark, data_dir(FOLDER))) == _sql(grown_orders, sql)
 
 
+def test_streamed_latest_orders_equal_the_report_over_grown_orders(spark, grown_orders):
+    path = f"{scratch_dir()}/orders.parquet"
+    grown_orders.execute("COPY (SELECT CAST(customer_id AS BIGINT) AS customer_id, order_date FROM order_lines) "
+                         f"TO '{path}' (FORMAT parquet)")
+    customers = spark.read.parquet(f"{data_dir(FOLDER)}/customers.parquet")
+    want = reports.latest_order_per_customer(customers, spark.read.parquet(path))
+    assert _rows(jobs.stream_latest_order_per_customer(spark, data_dir(FOLDER))) == _rows(want)
+
+
 def test_nightly_load_then_spend_view(spark):
     customers, products, orders = _read("customers"), _read("products"), _read("order_lines")
     new_customers, _ = seq.load("customer_feed", _read("customer_feed"), customers)
