@@ -7,9 +7,13 @@ agree in a coordinate with the probability of their weighted similarity.  As onl
 time by which every coordinate has one are thrown, a signature costs about as much as reading the
 document, however long the signature is.
 
-Documents that agree in all coordinates of a band meet in a bucket.  There each is compared with the
-bucket's smallest and largest member alone, on the exact shingles, so that a bucket of any size
+Documents that agree in all coordinates of a band meet in a bucket.  There each is first compared with
+the bucket's smallest and largest member alone, on the exact shingles, so that a bucket full of copies
 costs no more than its rows.  Linked documents form a class.
+
+Buckets whose members are then still in different classes hold pairs that are not settled.  Of two
+similar texts, the rarest shingles can't all be missing in the other.  So only members of different
+classes that share one of their rarest shingles are compared, which leaves out no similar pair.
 """
 
 from __future__ import annotations
@@ -35,6 +39,11 @@ BAND_SIZE = 5
 
 TEXTS_AT_A_TIME = 400
 
+#: How rare a shingle is, is told from so many texts, with counts in so many slots.  Both only affect
+#: how many pairs are compared, not which are found.
+RARITY_TEXTS = 20_000
+RARITY_SLOTS = 1 << 20
+
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
                            shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -71,6 +80,12 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
              .select("pair.*").where("a < b").distinct())
     labels = component_labels(similar_pairs(pairs, texts, similarity, shingle_words))
 
+    # Written, so that Spark knows how few they are before it joins them with the texts.
+    further = _stored(pairs_between_classes(groups, labels, texts, similarity, shingle_words), "further-pairs")
+    links = _stored(similar_pairs(further, texts, similarity, shingle_words), "further-links")
+    if not links.isEmpty():
+        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
+
     firsts = (signed.join(groups.select(*same, "first_id"), same, "left")
               .select("doc_id", F.coalesce("first_id", "doc_id").alias("node")))
     classes = (firsts.join(labels, "node", "left")
@@ -89,6 +104,95 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     return single.union(documents.where("doc_id IS NULL"))
 
 
+def pairs_between_classes(groups: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float,
+                          shingle_words: int) -> DataFrame:
+    """Pairs (a, b) of different classes that may be similar, among members of buckets with several classes.
+
+    ``groups`` has first_id and bands; ``labels`` the class of each node that has links.  No pair that
+    shares a bucket and at least ``similarity`` of its shingles is left out.
+    """
+    members = (groups.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
+               .select("first_id", F.coalesce("label", "first_id").alias("label"), F.explode("bands").alias("bucket")))
+    mixed = (members.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+             .where("least < most").select("bucket"))
+    unsettled = _stored(members.join(mixed, "bucket").select("first_id", "label").distinct(), "unsettled")
+    unsettled_texts = _stored(texts.join(unsettled.withColumnRenamed("first_id", "doc_id"), "doc_id"),
+                              "unsettled-texts")
+    rarity = _shingle_counts(unsettled_texts, shingle_words)
+    rarest = _stored(unsettled_texts.mapInArrow(
+        _rarest_shingles(rarity, similarity, shingle_words),
+        "doc_id long, label long, size int, place int, shingle long"), "rarest-shingles")
+
+    # A shingle's commonest class is only joined with the others, so that a large class costs no more
+    # than its rows.
+    commonest = (rarest.groupBy("shingle", "label").count().groupBy("shingle")
+                 .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("classes"))
+                 .where("classes > 1").select("shingle", F.col("top.label").alias("main")))
+    shared = _stored(rarest.join(commonest, "shingle"), "shared-shingles")
+    # From the first shingle on that both share, both must have enough left.
+    enough = (F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+              >= F.expr("x.size + y.size") * (similarity / (1 + similarity)) - 1e-6)
+    return (shared.where("label <> main").alias("x")
+            .join(shared.alias("y"), F.expr("x.shingle = y.shingle AND x.label <> y.label "
+                                            "AND (y.label = y.main OR x.doc_id < y.doc_id)") & enough)
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct())
+
+
+def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How often shingles of each slot occur in a sample of ``texts``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(RARITY_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+                some = batch.slice(first, TEXTS_AT_A_TIME)["text"].to_pylist()
+                shingles, _ = distinct_shingles(*shingle_hashes(*word_hashes(some), shingle_words))
+                times += np.bincount(_slots(shingles), minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[slots])], names=["slot", "times"])
+
+    share = min(1.0, RARITY_TEXTS / max(1, texts.count()))
+    counted = (texts.select("text").sample(share, seed=1).mapInArrow(count, "slot long, times long")
+               .groupBy("slot").agg(F.sum("times").alias("times")).toArrow())
+    counts = np.zeros(RARITY_SLOTS, dtype=np.int32)
+    counts[counted["slot"].to_numpy()] = counted["times"].to_numpy()
+    return counts
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(RARITY_SLOTS)).astype(np.int64)
+
+
+def _rarest_shingles(rarity: np.ndarray, similarity: float, shingle_words: int):
+    """For each text its rarest shingles, of which any similar text has at least one among its own.
+
+    ``place`` is a shingle's place among all ``size`` shingles of the text, from the rarest on.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+                some = batch.slice(first, TEXTS_AT_A_TIME)
+                shingles, sizes = distinct_shingles(
+                    *shingle_hashes(*word_hashes(some["text"].to_pylist()), shingle_words))
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                shingles = shingles[np.lexsort((shingles, rarity[_slots(shingles)], owner))]
+                place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+                kept = place <= (sizes * (1 - similarity) + 1e-6)[owner]
+                owner = owner[kept]
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"].take(pa.array(owner)), some["label"].take(pa.array(owner)),
+                     pa.array(sizes[owner].astype(np.int32)), pa.array(place[kept].astype(np.int32)),
+                     pa.array(shingles[kept].view(np.int64))],
+                    names=["doc_id", "label", "size", "place", "shingle"])
+    return cut
+
+
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    path = new_table_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts share enough of their distinct shingles."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +277,16 @@ def _throw(seeds: np.ndarray, room: np.ndarray, owner: np.ndarray, limit: np.nda
         (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.uint64))
 
 
+def distinct_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, and how many there are."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((shingles, owner))
+    owner, shingles = owner[order], shingles[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1])
+    return shingles[new], np.bincount(owner[new], minlength=len(counts))
+
+
 def weighted_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text, their weights 1 + ln(occurrences), and how many there are."""
     owner = np.repeat(np.arange(len(counts)), counts)

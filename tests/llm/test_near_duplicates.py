@@ -60,6 +60,40 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(got.values()) and kept.columns == table.columns
 
 
+def test_members_of_a_bucket_in_different_classes_are_compared(spark):
+    base = text_of(100)
+    texts = [(n, f"{base} end{n}" if n < 7 else f"{' '.join(base.split()[:50])} end{n}") for n in range(1, 10)]
+    groups = spark.createDataFrame([(n, [5, n + 10]) for n in range(1, 10)], "first_id long, bands array<long>")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)], "node long, label long")
+    found = nd.pairs_between_classes(groups, labels, spark.createDataFrame(texts, "doc_id long, text string"), 0.8, 5)
+    # 7, 8 and 9 are too short to be like the rest.
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 4), (1, 5), (1, 6), (2, 4), (2, 5), (2, 6), (3, 4), (3, 5), (3, 6), (4, 6), (5, 6), (7, 8), (7, 9), (8, 9)]
+
+
+def test_chains_of_changes_are_followed_to_their_end(spark):
+    words = text_of(200).split()
+    rows = []
+    for number in range(60):  # each differs from the next in two words, from the last in most
+        words[3 * number:3 * number + 2] = [f"c{number}", f"d{number}"]
+        rows.append((number * 37 % 60, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in
+           nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == classes_by_all_pairs(sorted(rows))
+
+
+def test_pairs_within_a_family_of_similar_texts_are_found(spark):
+    template = text_of(400)
+    rows = []
+    for number in range(150):  # strangers share 0.77 of their shingles, the two texts of a number 0.82
+        common = " ".join(f"c{number}x{n}" for n in range(18))
+        rows += [(number + 1000 * side, " ".join([template, common, *(f"s{side}n{number}x{n}" for n in range(44))]))
+                 for side in (0, 1)]
+    got = {r.doc_id: r.class_id for r in
+           nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {n: n % 1000 for n, _ in rows}
+
+
 def test_null_and_repeated_ids_and_nothing(spark):
     schema = "doc_id long, text string"
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "x"), (1, "a b c d e f"), (1, "a b c d e f")], schema)
