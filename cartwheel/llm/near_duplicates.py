@@ -1,9 +1,9 @@
 """Group documents whose texts are nearly the same, by DartMinHash signatures and a banded join.
 
-A document is the weighted set of its word shingles.  Every shingle has an endless series of darts,
+A document is the set of its distinct word shingles, each of weight 1.  Every shingle has an endless series of darts,
 fixed by its hash, that fall on a board of weight by time; a document owns those that fall within its
 shingles' weights.  For each coordinate of the signature the earliest dart counts.  Two documents
-agree in a coordinate with the probability of their weighted similarity.  As only darts up to the
+agree in a coordinate with the probability of their similarity.  As only darts up to the
 time by which every coordinate has one are thrown, a signature costs about as much as reading the
 document, however long the signature is.
 
@@ -287,26 +287,15 @@ def distinct_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
     return shingles[new], np.bincount(owner[new], minlength=len(counts))
 
 
-def weighted_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, their weights 1 + ln(occurrences), and how many there are."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((shingles, owner))
-    owner, shingles = owner[order], shingles[order]
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1])
-    times = np.diff(np.append(np.flatnonzero(new), len(new)))
-    return shingles[new], 1 + np.log(times), np.bincount(owner[new], minlength=len(counts))
-
-
 def _signer(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 some = batch.slice(first, TEXTS_AT_A_TIME)
                 words, counts = word_hashes(some["text"].to_pylist())
-                shingles = weighted_shingles(*shingle_hashes(words, counts, shingle_words))
+                shingles, sizes = distinct_shingles(*shingle_hashes(words, counts, shingle_words))
                 full = counts > 0
-                signatures = dart_signatures(shingles[0], shingles[1], shingles[2][full], BANDS * BAND_SIZE)
+                signatures = dart_signatures(shingles, np.ones(len(shingles)), sizes[full], BANDS * BAND_SIZE)
                 bands = np.zeros((len(counts), BANDS), dtype=np.uint64)
                 for place in range(BAND_SIZE):
                     bands[full] = mix(bands[full] + signatures[:, place::BAND_SIZE])

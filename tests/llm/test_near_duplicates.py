@@ -94,6 +94,16 @@ def test_pairs_within_a_family_of_similar_texts_are_found(spark):
     assert got == {n: n % 1000 for n, _ in rows}
 
 
+def test_repeated_text_is_found(spark):
+    rows = []
+    for number in range(20):
+        text = text_of(400)
+        rows += [(number, text), (number + 100, " ".join([text] * 10))]
+    got = {r.doc_id: r.class_id for r in
+           nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {n: n % 100 for n, _ in rows}
+
+
 def test_null_and_repeated_ids_and_nothing(spark):
     schema = "doc_id long, text string"
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "x"), (1, "a b c d e f"), (1, "a b c d e f")], schema)
