@@ -22,7 +22,7 @@ def raked_by_hand(tokens, exponent):
         weights = weights * (targets[0] / weights.sum(axis=1))[:, None]
         weights = weights * (targets[1] / weights.sum(axis=0))[None, :]
     rates = weights / tokens
-    return rates / rates.max()
+    return rates / rates.max(), 1 / (rates.max() * tokens.sum())
 
 
 def test_probabilities_meet_the_targets(spark):
@@ -30,14 +30,24 @@ def test_probabilities_meet_the_targets(spark):
     sources, langs = ["a", None, "c"], ["x", "y", None]
     rows = [(sources[i], langs[j], int(tokens[i, j]), "old") for i in range(3) for j in range(3)]
     table = spark.createDataFrame(rows, "source string, lang string, n long, inclusion_probability string")
-    got = mixing.with_probabilities(table, F.col("n"), {"source": F.col("source"), "lang": F.col("lang")}, 0.5)
-    expected = raked_by_hand(tokens, 0.5)
+    expected, share = raked_by_hand(tokens, 0.5)  # the largest sample that needs no combination whole
+    got = mixing.with_probabilities(table, F.col("n"), {"source": F.col("source"), "lang": F.col("lang")}, 0.5, share)
     for row in got.collect():
         assert row.inclusion_probability == pytest.approx(
             expected[sources.index(row.source), langs.index(row.lang)], rel=0.01)
     assert mixing.with_probabilities(table.limit(0), F.col("n"), {"source": F.col("source")}).count() == 0
 
 
+def test_a_tiny_combination_does_not_thin_out_the_rest(spark):
+    rows = [(s, t, 1000 * (n + 1) * (m + 2)) for n, s in enumerate("abc") for m, t in enumerate("xyz")]
+    table = spark.createDataFrame([*rows, (None, None, 1)], "source string, lang string, n long")
+    got = mixing.with_probabilities(table, F.col("n"), {"source": F.col("source"), "lang": F.col("lang")}).collect()
+    kept = sum(r.n * r.inclusion_probability for r in got)
+    assert kept == pytest.approx(0.6 * sum(r.n for r in got), rel=0.01)
+    assert all(0.4 < r.inclusion_probability <= 1 for r in got)
+    assert [r.inclusion_probability for r in got if r.source is None] == [pytest.approx(1, abs=0.01)]
+
+
 def test_draws_follow_the_probability(spark):
     drawn = spark.range(20_000).where(mixing.drawn(F.lit(0.3), 5, F.col("id")))
     assert abs(drawn.count() - 6000) < 300
