@@ -26,15 +26,17 @@ _TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
 _SECRET_NAME = r"(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 
 #: How each kind of private data looks.  Where two start at the same place, the first is taken.
+#: An address is not looked for again within a run of words and marks that was searched from its start,
+#: unless another value (which ends at \G) took that start.
 PATTERNS = {
     "secret": rf"(?:AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])|{_SECRET_NAME}[\w+/=-]{{8,}})",
-    "email": r"(?<![.%+-])[\p{L}\d_][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
+    "email": r"(?:(?<![\p{L}\d_][.%+-])|(?<=\G[.%+-]))[\p{L}\d_][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
     "name": rf"(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+){{0,2}}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    "card": r"(?<![\d+])\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}"
-             r"|(?<![\d(-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)",
+             r"|(?<!\d)(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)",
 }
 #: Any of them; none starts within a word, which is checked first because most of a text is words.
 ANY_PATTERN = rf"(?<![\p{{L}}\d])(?:{'|'.join(PATTERNS.values())})"
@@ -162,9 +164,9 @@ def _phone(value: Column, digits: Column, key: str) -> Column:
 
 
 def luhn_sum(digits: Column) -> Column:
-    """The check sum of a card number, modulo 10; 0 for a valid one."""
+    """The check sum of a card number, modulo 10; 0 for a valid one.  Every second digit from the right is doubled."""
     def weighed(char: Column, place: Column) -> Column:
-        doubled = char.cast("int") * F.when(place % 2 == 0, 2).otherwise(1)
+        doubled = char.cast("int") * F.when(place % 2 == F.length(digits) % 2, 2).otherwise(1)
         return doubled - F.when(doubled > 9, 9).otherwise(0)
     return F.pmod(F.aggregate(F.transform(F.split(digits, ""), weighed), F.lit(0),
                               lambda total, n: total + F.coalesce(n, F.lit(0))), F.lit(10))
@@ -175,7 +177,7 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
     The last digit is set so that the check sum stays what it was.
     """
-    body = F.concat(F.substring(digits, 1, 1), permute(F.substring(digits, 2, 14), key, "card", _DIGITS))
+    body = F.concat(F.substring(digits, 1, 1), permute(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card", _DIGITS))
     last = F.pmod(luhn_sum(digits) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
     return _refill(value, F.concat(body, last))
 
