@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (archives, mixing, near_duplicates, packing, prefix_forest,
-                           surrogates, threshold_topk, token_files, toxicity)
+from cartwheel.llm import (archives, hard_negatives, mixing, near_duplicates, packing, pivot_clusters,
+                           prefix_forest, surrogates, threshold_topk, token_counts, token_files, toxicity)
 from cartwheel.llm.tokens import tokenizer_path
 from cartwheel.session import new_table_dir
 
@@ -107,3 +107,24 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return with_mix(documents).select("doc_id", "source", "lang", "topic", "tokens",
                                       "inclusion_probability", "selected")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 8 clusters, after 10 rounds of moving the centres."""
+    vectors = pivot_clusters.integer_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"),
+                                             "vec_id", "embedding", dimensions=64, scale=1024)
+    return pivot_clusters.cluster_vectors(vectors, clusters=8, rounds=10, seed=3)
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it is too long for a context of 4096."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return token_counts.token_counts(documents, token_counts.vocabulary_path(), limit=4096)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are moved on by one."""
+    rows = hard_negatives.labelled_vectors(
+        spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding",
+        label="if(vec_id % 7 = 0, (label + 1) % 10, label)", scale=256)
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
