@@ -3,8 +3,8 @@
 Scores are inner products.  With one more component that makes up for what a vector is shorter than
 the longest, a high product with a query is a small distance to it, so the rows can be kept in a cover tree:
 every node has a centre and a covering radius, which together tell how high or low the rows below it can
-score.  A search goes down from the most promising node first and leaves out nodes that lie outside the
-range of scores it looks for.  The rows of a leaf are scored exactly.
+score.  A search visits the most promising leaves first and leaves out nodes that lie outside the range of
+scores it looks for.  The rows of a leaf are scored exactly.
 
 The top of the tree is laid out over the whole table: its nodes decide which rows lie together, and which
 of them a query has to visit.  A node with many rows is dealt out in blocks; each task grows the rest of
@@ -14,8 +14,7 @@ the tree for one block.
 from __future__ import annotations
 
 import functools
-import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +28,9 @@ from cartwheel.session import new_table_dir
 BLOCK_ROWS = 4096
 QUERIES_AT_A_TIME = 4096
 
+#: Queries that go down a tree together.
+QUERIES_IN_MEMORY = 512
+
 #: Most nodes in the top of the tree, which are chosen from so many rows.  Both affect the speed alone.
 TOP_NODES = 256
 TOP_SAMPLE = 4096
@@ -186,48 +188,95 @@ def _route(centres: np.ndarray, radii: np.ndarray, blocks: np.ndarray, first_blo
     """Repeat each query for every block of the nodes that may hold scores in its ranges."""
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            vectors = _matrix(batch["vector"]).astype(float)
+            lowest, highest = _ranges(batch["lowest"], UNLIMITED), _ranges(batch["highest"], -UNLIMITED)
+            least, most = score_bounds(vectors, centres, radii, longest)
+            own, _ = nearest(lifted(vectors, longest), centres)
             queries, targets = [], []
-            for number, (vector, lowest, highest) in enumerate(zip(
-                    *(batch[name].to_pylist() for name in ("vector", "lowest", "highest")))):
-                query = np.array(vector, dtype=float)
-                least, most = score_bounds(query, centres, radii, longest)
-                visited = may_score(least, most, np.array(lowest), np.array(highest)) & (blocks > 0)
+            for node in np.flatnonzero(blocks):
+                visitors = may_score(least[:, node], most[:, node], lowest, highest)
                 if own_node is not None:
-                    own = nearest(lifted(query[None], longest), centres)[0][0]
-                    visited &= (np.arange(len(centres)) == own) == own_node
-                for node in np.flatnonzero(visited):
-                    targets.extend(range(first_block[node], first_block[node] + blocks[node]))
-                queries.extend([number] * (len(targets) - len(queries)))
+                    visitors &= (own == node) == own_node
+                visitors = np.flatnonzero(visitors)
+                for block in range(first_block[node], first_block[node] + blocks[node]):
+                    queries.append(visitors)
+                    targets.append(np.full(len(visitors), block))
+            queries, targets = (np.concatenate(x).astype(np.int32) for x in (queries, targets))
             yield pa.RecordBatch.from_arrays(
-                [*(column.take(pa.array(queries, pa.int32())) for column in batch.columns), pa.array(targets, pa.int32())],
+                [*(column.take(pa.array(queries)) for column in batch.columns), pa.array(targets)],
                 names=[*batch.schema.names, "block"])
     return route
 
 
 def _search_block(rows: pa.Table, queries: pa.Table, k: int, own_label: bool) -> pa.Table:
     """The best rows of a block for each query and range, found through the block's own tree."""
-    names, kinds = ("query_id", "range", "vec_id", "score"), (np.int64, np.int32, np.int64, np.int64)
-    found: list[tuple[np.ndarray, ...]] = [tuple(np.zeros(0, kind) for kind in kinds)]
+    found = [Found.none()]
+    ids = np.zeros(0, dtype=np.int64)
     if len(rows) and len(queries):
         rows = rows.sort_by("vec_id")  # equal scores keep the order of ids
         ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         tree = CoverTree(_matrix(rows["vector"].combine_chunks()))
-        for query_id, label, vector, lowest, highest in zip(
-                *(queries[name].to_pylist() for name in ("vec_id", "label", "vector", "lowest", "highest"))):
-            allowed = ((labels == label) if own_label else (labels != label)) & (ids != query_id)
-            for number, (places, scores) in enumerate(tree.search(
-                    np.array(vector), np.array(lowest), np.array(highest), k, allowed)):
-                found.append((np.full(len(places), query_id), np.full(len(places), number, np.int32),
-                              ids[places], scores))
-    return pa.table({name: np.concatenate(column) for name, column in zip(names, zip(*found))})
+        for first in range(0, len(queries), QUERIES_IN_MEMORY):
+            some = queries.slice(first, QUERIES_IN_MEMORY).combine_chunks()
+            query_ids, query_labels = some["vec_id"].to_numpy(), some["label"].to_numpy()
+
+            def allowed(places: np.ndarray, asked: np.ndarray) -> np.ndarray:
+                same = labels[places][:, None] == query_labels[asked]
+                return (same == own_label) & (ids[places][:, None] != query_ids[asked])
+
+            best = tree.search(_matrix(some["vector"].combine_chunks()), _ranges(some["lowest"], UNLIMITED),
+                               _ranges(some["highest"], -UNLIMITED), k, allowed)
+            found.append(Found(query_ids[best.query], best.range, best.place, best.score))
+    best = Found.of(found)
+    return pa.table({"query_id": best.query, "range": best.range.astype(np.int32),
+                     "vec_id": ids[best.place], "score": best.score})
+
+
+def _ranges(ends: pa.ChunkedArray, missing: int) -> np.ndarray:
+    """Lists of numbers as a matrix; shorter lists are filled up with ``missing``."""
+    lists = ends.to_pylist()
+    width = max(map(len, lists))
+    return np.array([own + [missing] * (width - len(own)) for own in lists], dtype=np.int64)
+
+
+@dataclass(frozen=True)
+class Found:
+    """Rows found for queries, as columns: the query, its range of scores, the row's place and its score."""
+
+    query: np.ndarray
+    range: np.ndarray
+    place: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def none(cls) -> Found:
+        return cls(*np.zeros((4, 0), dtype=np.int64))
+
+    @classmethod
+    def of(cls, parts: list[Found]) -> Found:
+        return cls(*(np.concatenate([getattr(part, name) for part in parts])
+                     for name in ("query", "range", "place", "score")))
+
+    def best(self, k: int) -> Found:
+        """The ``k`` highest scores of each query and range; ties go to the smaller place."""
+        order = np.lexsort((self.place, -self.score, self.range, self.query))
+        query, in_range = self.query[order], self.range[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (query[1:] != query[:-1]) | (in_range[1:] != in_range[:-1])
+        count = np.arange(len(order))
+        order = order[count - np.maximum.accumulate(np.where(new, count, 0)) < k]
+        return Found(self.query[order], self.range[order], self.place[order], self.score[order])
 
 
 class CoverTree:
     """A tree over whole-number vectors that finds those of the highest inner products."""
 
     def __init__(self, points: np.ndarray):
-        self.points = points
         self.longest = int(np.einsum("ij,ij->i", points, points).max())
+        # Products of floating-point numbers are exact up to 2^53, and much faster.
+        self.points = points.astype(float) if self.longest < 1 << 50 else points
         places = lifted(points, self.longest)
         #: For each node its children's centres, radii and numbers, or the rows of a leaf.
         self.nodes: list[tuple[np.ndarray, np.ndarray, list[int]] | np.ndarray] = []
@@ -245,37 +294,70 @@ class CoverTree:
                     self._grow(places, rows[child == n], radii[n]) for n in range(len(centres))]
         return number
 
-    def search(self, query: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int, allowed: np.ndarray
-               ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each range of scores the places and scores of the best ``k`` allowed rows, best first.
+    def search(self, queries: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int,
+               allowed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Found:
+        """The best ``k`` allowed rows for each query and each of its ranges of scores.
+
+        All queries go down together, but each visits its most promising leaves first, then four times
+        as many, and so on; what it has found by then decides which leaves it still needs.
+        ``allowed(places, queries)`` tells which rows count for which queries.
+        """
+        if self.longest * int(np.einsum("ij,ij->i", queries, queries).max()) < 1 << 104:
+            queries = queries.astype(self.points.dtype)
+        leaves, least, most = self._leaves(queries, lowest, highest)
+        turn = np.argsort(np.argsort(-most, axis=0, kind="stable"), axis=0)  # when a query visits each leaf
+        needed, best = lowest.copy(), Found.none()  # needed: the least score that still counts in each range
+        start, stop = 0, 1
+        while start < len(leaves):
+            parts = [best]
+            visits = (turn >= start) & (turn < stop) & (most > -np.inf)
+            visits[visits] = may_score(least[visits], most[visits], needed[np.nonzero(visits)[1]],
+                                       highest[np.nonzero(visits)[1]])
+            for leaf, asked in enumerate(visits):
+                asked = np.flatnonzero(asked)
+                if len(asked):
+                    rows = leaves[leaf]
+                    scores = self.points[rows] @ queries[asked].T
+                    able = (scores >= needed[asked].min(axis=1)) & (scores <= highest[asked].max(axis=1))
+                    row, query = np.nonzero(able & allowed(rows, asked))
+                    score = scores[row, query].astype(np.int64)
+                    row, query = rows[row], asked[query]
+                    for number in range(lowest.shape[1]):
+                        fits = (score >= needed[query, number]) & (score <= highest[query, number])
+                        parts.append(Found(query[fits], np.full(fits.sum(), number), row[fits], score[fits]))
+            best = Found.of(parts).best(k)
+            full = np.zeros(needed.shape, dtype=np.int64)
+            np.add.at(full, (best.query, best.range), 1)
+            reached = np.full(needed.shape, UNLIMITED)
+            np.minimum.at(reached, (best.query, best.range), best.score)
+            needed = np.where(full == k, reached, needed)
+            start, stop = stop, 4 * stop
+        return best
+
+    def _leaves(self, queries: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+                ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The leaves that any query may need, and the bounds of their scores for each query.
 
-        Ties go to the smaller place.
+        Where a query has no use for a leaf, its highest score is minus infinity.
         """
-        best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)) for _ in lowest]
-        needed = lowest.copy()  # the least score that still counts in each range
-        waiting = [(-np.inf, 0, -np.inf)]
+        everyone = np.arange(len(queries))
+        waiting = [(0, everyone, np.full(len(queries), -np.inf), np.full(len(queries), np.inf))]
+        leaves, least, most = [], [], []
         while waiting:
-            most, node, least = heapq.heappop(waiting)
-            if not may_score(np.array([least]), np.array([-most]), needed, highest)[0]:
-                continue
+            node, asked, low, high = waiting.pop()
             if isinstance(self.nodes[node], tuple):
                 centres, radii, children = self.nodes[node]
-                bounds = score_bounds(query, centres, radii, self.longest)
-                for child, low, high in zip(children, *(bound.tolist() for bound in bounds)):
-                    heapq.heappush(waiting, (-high, child, low))
-                continue
-            rows = self.nodes[node]
-            rows = rows[allowed[rows]]
-            scores = self.points[rows] @ query
-            for number, (places, known) in enumerate(best):
-                fits = (scores >= needed[number]) & (scores <= highest[number])
-                if fits.any():
-                    places, known = np.concatenate([places, rows[fits]]), np.concatenate([known, scores[fits]])
-                    order = np.lexsort((places, -known))[:k]
-                    best[number] = places[order], known[order]
-                    if len(order) == k:
-                        needed[number] = known[order[-1]]
-        return best
+                lows, highs = score_bounds(queries[asked], centres, radii, self.longest)
+                for child, low, high in zip(children, lows.T, highs.T):
+                    needs = may_score(low, high, lowest[asked], highest[asked])
+                    if needs.any():
+                        waiting.append((child, asked[needs], low[needs], high[needs]))
+            else:
+                leaves.append(self.nodes[node])
+                for bounds, own in ((least, low), (most, high)):
+                    bounds.append(np.full(len(queries), -np.inf))
+                    bounds[-1][asked] = own
+        return leaves, np.reshape(least, (-1, len(queries))), np.reshape(most, (-1, len(queries)))
 
 
 def lifted(points: np.ndarray, longest: float) -> np.ndarray:
@@ -303,18 +385,18 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return node, best
 
 
-def score_bounds(query: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: float
+def score_bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: float
                  ) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest inner product that rows within ``radii`` of lifted ``centres`` can have."""
-    both = query @ query + longest
-    distance = np.sqrt(np.maximum(both - 2 * (centres[:, :-1] @ query), 0))
+    """The lowest and highest inner product of each query with rows within ``radii`` of lifted ``centres``."""
+    both = np.einsum("ij,ij->i", queries, queries)[:, None] + float(longest)
+    distance = np.sqrt(np.maximum(both - 2 * (queries @ centres[:, :-1].T), 0))
     slack = 1 + 1e-9 * both  # no rounding may leave out a row
     return ((both - (distance + radii) ** 2) / 2 - slack,
             (both - np.maximum(distance - radii, 0) ** 2) / 2 + slack)
 
 
 def may_score(least: np.ndarray, most: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    """Which of the nodes' bounds overlap any of the ranges."""
+    """Which bounds overlap any of the ranges beside them."""
     return ((most[:, None] >= lowest) & (least[:, None] <= highest) & (lowest <= highest)).any(axis=1)
 
 

@@ -111,9 +111,8 @@ def test_tree_leaves_out_nodes():
             scored.append(np.size(key))
             return np.asarray(self)[key]
 
-    tree.points = points.view(Watched)
-    query, everything = points[7], np.ones(len(points), dtype=bool)
-    (places, scores), = tree.search(query, np.array([-hard_negatives.UNLIMITED]), np.array([hard_negatives.UNLIMITED]),
-                                    5, everything)
-    assert scores.tolist() == sorted((points @ query).tolist(), reverse=True)[:5]
+    tree.points = tree.points.view(Watched)
+    ends = np.full((1, 1), hard_negatives.UNLIMITED)
+    found = tree.search(points[7:8], -ends, ends, 5, lambda places, queries: np.ones((len(places), 1), dtype=bool))
+    assert found.score.tolist() == sorted((points @ points[7]).tolist(), reverse=True)[:5]
     assert sum(scored) < len(points) / 2
