@@ -343,12 +343,24 @@ def customer_layout_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_shop_loads(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load the three feeds month by month; tells what each month's run stored in each table."""
-    loads = [(spec, read_feed(spark, data_dir, spec.feed), _load_target(spark, data_dir, spec, state))
-             for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())]
+    loads = _all_loads(spark, data_dir, state)
     shop_loads.load_by_month(loads)
     return shop_loads.monthly_outcomes(loads)
 
 
+def _all_loads(spark: SparkSession, data_dir: str, state: str | None) -> list[shop_loads.Load]:
+    return [(spec, read_feed(spark, data_dir, spec.feed), _load_target(spark, data_dir, spec, state))
+            for spec in (loading.customer_spec(), loading.product_spec(), loading.order_spec())]
+
+
+def tidy_shop_tables(spark: SparkSession, data_dir: str, state: str | None = None,
+                     rows_per_file: int = 100_000) -> DataFrame:
+    """Load the three feeds month by month and merge small files after each; tells how the tables stand."""
+    loads = _all_loads(spark, data_dir, state)
+    shop_loads.load_by_month(loads, rows_per_file)
+    return shop_loads.table_states(loads)
+
+
 def orders_of_customer(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
     """Order lines of one customer (the busiest by default), read through the bucketed layout.
 

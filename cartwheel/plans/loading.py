@@ -14,8 +14,11 @@ Semantics (those of applying each feed batch as one INSERT, one after another):
 Most rules concern one row or one batch and are evaluated for all rows at once
 (``cartwheel.plans.feed_rules``).  Only two depend on earlier decisions: a supplied key or an
 e-mail already taken by an earlier accepted batch, and the position of generated keys, which
-start after the largest key stored before the batch.  Instead of applying batches one by one,
-decisions are found as a fixpoint over one summary row per batch:
+start after the largest key stored before the batch.  For loads of up to ``IN_ORDER_ROWS`` rows, one task
+goes through the batches in order, with the keys and e-mails of the rows alone; every other step of the load
+is spread over the cluster.  So a chain of batches that contest each other's keys costs nothing extra.
+
+For larger loads, decisions are found as a fixpoint over one summary row per batch:
 
 1. assume every batch that passes its own rules is accepted;
 2. with running totals over slices of batches, compute each batch's key base under that
@@ -34,9 +37,13 @@ batch summaries and key claims; no per-batch loop runs on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +53,14 @@ from cartwheel.operators.prefix import dense_sequence
 from cartwheel.plans.feed_rules import customer_rows, order_rows, product_rows
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRODUCTS
 from cartwheel.session import new_table_dir
-from cartwheel.sources.store import GrowingTable, SegmentedTable
+from cartwheel.sources.store import MERGED, GrowingTable, SegmentedTable
 
 # Width of the key buckets used to match supplied keys against generated key ranges.
 KEY_BUCKET = 1 << 16
 
+# Rows of a load up to which one task decides its batches in order; it needs about 200 bytes for each.
+IN_ORDER_ROWS = 1_000_000
+
 # Most rows that one window covers where batches, or the rows of one, are numbered.
 SLICE = 1 << 16
 
@@ -208,12 +218,87 @@ def _stored(table: DataFrame, label: str) -> DataFrame:
     """Written to the shared folder and read back: computed once, and of a size that Spark knows."""
     path = new_table_dir(table.sparkSession, label)
     table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)  # no job to find out the schema
+
 
+def decide(spec: FeedSpec, judged: DataFrame, stored_max: int, row_count: int) -> LoadDecision:
+    """Decide every batch of ``judged`` (the feed rule output) against the stored state.
 
-def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
-    """Decide every batch of ``judged`` (the feed rule output) against the stored state."""
+    ``row_count`` is at least the number of rows.
+    """
     judged = _stored(judged, "judged-rows")
+    few = row_count <= IN_ORDER_ROWS
+    state = (_decided_in_order if few else _decided_in_rounds)(spec, judged, stored_max)
+    accepted = state.where(F.col("accepted")).select("batch_id", "base")
+    key_value = F.when(F.col("supplies_key"), F.col("key")).otherwise(
+        F.col("base") + F.col("position"))
+    values = {**spec.values, spec.key: key_value}
+    rows = judged.join(accepted, "batch_id")
+    in_batch = F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no"))
+    rows = (rows.withColumn("position", in_batch) if few else _with_positions(rows)).select(
+        "batch_id", "line_no",
+        *[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    outcomes = state.select(F.lit(spec.feed).alias("feed"), "batch_id", F.col("n_rows").alias("row_count"),
+                            "accepted", "rules")
+    return LoadDecision(rows, outcomes)
+
+
+def _decided_in_order(spec: FeedSpec, judged: DataFrame, stored_max: int) -> DataFrame:
+    """Each batch's n_rows, whether it is accepted, the rules it breaks and its key base, found in one task."""
+    email = spec.email_claim if spec.email_claim is not None else F.lit(None).cast("string")
+    rows = judged.select("arrived_at", "batch_id", F.when(F.col("supplies_key"), F.col("key")).alias("key"),
+                         "supplies_key", email.alias("email"), "rules")
+    return _stored(rows.repartition(1).sortWithinPartitions("arrived_at", "batch_id").mapInArrow(
+        _in_order(stored_max),
+        "batch_id long, n_rows long, accepted boolean, rules array<string>, base long"), "decided-batches")
+
+
+def _in_order(largest: int):
+    """Apply batches one after the other, as an insert would, starting after the key ``largest``."""
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(batch[name].to_pylist()
+                             for name in ("batch_id", "key", "supplies_key", "email", "rules")))
+
+    def decide_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = largest  # the greatest key so far
+        keys, emails = set(), set()
+        first_generated, last_generated = [], []  # the ranges of generated keys, in ascending order
+        decided = []
+        for batch_id, rows in groupby(rows_of(batches), itemgetter(0)):
+            _, own_keys, supplies, own_emails, rules = zip(*rows)
+            broken = {rule for row_rules in rules for rule in row_rules}
+            new_keys = {key for key in own_keys if key is not None}
+            new_emails = {email for email in own_emails if email is not None}
+
+            def generated(key: int) -> bool:
+                place = bisect_right(first_generated, key) - 1
+                return place >= 0 and key <= last_generated[place]
+
+            if not keys.isdisjoint(new_keys) or any(map(generated, new_keys)):
+                broken.add("primary_key")
+            if not emails.isdisjoint(new_emails):
+                broken.add("unique")
+            decided.append((batch_id, len(rules), not broken, sorted(broken), last))
+            if broken:
+                continue
+            keys |= new_keys
+            emails |= new_emails
+            if supplies[0]:
+                last = max(last, *new_keys)
+            else:
+                first_generated.append(last + 1)
+                last += len(rules)
+                last_generated.append(last)
+        kinds = pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.string()), pa.int64()
+        columns = zip(*decided) if decided else [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                                         names=["batch_id", "n_rows", "accepted", "rules", "base"])
+    return decide_batches
+
+
+def _decided_in_rounds(spec: FeedSpec, judged: DataFrame, stored_max: int) -> DataFrame:
+    """What ``_decided_in_order`` returns, found for all batches at once in as many rounds as it takes."""
     state = _stored(_batch_summary(judged)
                     .withColumn("static_ok", F.size("static_rules") == 0)
                     .withColumn("accepted", F.col("static_ok")), "batches")
@@ -230,20 +315,8 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int) -> LoadDecision:
         state = decided.withColumn("accepted", F.col("next")).drop("next")
         if settled:
             break
-
-    accepted = state.where(F.col("accepted")).select("batch_id", "base")
-    key_value = F.when(F.col("supplies_key"), F.col("key")).otherwise(
-        F.col("base") + F.col("position"))
-    values = {**spec.values, spec.key: key_value}
-    rows = _with_positions(judged.join(accepted, "batch_id")).select(
-        "batch_id", "line_no",
-        *[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-    outcomes = state.select(
-        F.lit(spec.feed).alias("feed"), "batch_id", F.col("n_rows").alias("row_count"),
-        "accepted",
-        F.when(F.col("accepted"), F.array().cast("array<string>"))
-        .otherwise(F.array_sort(F.array_union("static_rules", "dynamic_rules"))).alias("rules"))
-    return LoadDecision(rows, outcomes)
+    rules = F.array_sort(F.array_union("static_rules", "dynamic_rules"))
+    return state.select("batch_id", "n_rows", "accepted", rules.alias("rules"), "base")
 
 
 def judge(spec: FeedSpec, feed: DataFrame, stored: DataFrame,
@@ -303,12 +376,12 @@ def apply_feed(spec: FeedSpec, feed: DataFrame, target: LoadTarget,
         pending = feed.join(decided, "batch_id", "left_anti")
     # The row rules read the pending rows several times and join them with what is stored.
     pending = _stored(pending, "pending-rows")
-    first = pending.agg(F.min(F.struct("arrived_at", "batch_id")).alias("first")).first()["first"]
+    first, row_count = pending.agg(F.min(F.struct("arrived_at", "batch_id")), F.count(F.lit(1))).first()
     if first is None:
         return False
     segment = f"{first['arrived_at']:%Y%m%d%H%M%S%f}-{first['batch_id']}"
     stored_max = target.table.max_of(spec.key) or 0
-    decision = decide(spec, judge(spec, pending, target.table.read(), parents), stored_max)
+    decision = decide(spec, judge(spec, pending, target.table.read(), parents), stored_max, row_count)
     rows, outcomes = _stored(decision.rows, "accepted-rows"), decision.outcomes
     target.accepted_log.write_segment(rows, segment)
     target.table.appended.write_segment(rows, segment)
@@ -325,6 +398,7 @@ def _empty_unfinished(target: LoadTarget, on_decided: Callable[[LoadDecision, st
     nothing = LoadDecision(log.spark.createDataFrame([], log.schema),
                            log.spark.createDataFrame([], OUTCOME_SCHEMA))
     written = log.segments() | target.table.appended.segments()
+    written = {segment for segment in written if not segment.startswith(MERGED)}
     for segment in sorted(written - target.quarantine.segments()):
         log.write_segment(nothing.rows, segment)
         target.table.appended.write_segment(nothing.rows, segment)

@@ -12,11 +12,12 @@ from cartwheel.plans.loading import FeedSpec, LoadTarget, apply_feed
 Load = tuple[FeedSpec, DataFrame, LoadTarget]
 
 
-def load_by_month(loads: list[Load]) -> None:
+def load_by_month(loads: list[Load], rows_per_file: int | None = None) -> None:
     """Load the feeds in their order, one calendar month of arrivals after the other.
 
     Later feeds of a month are checked against what the earlier ones have stored.  Batches that an
-    earlier call has decided are passed over.
+    earlier call has decided are passed over.  With ``rows_per_file``, the tables' small files are merged after
+    each month (see ``GrowingTable.tidy``).
     """
     arrivals = [feed.select(month_start("arrived_at").alias("month")) for _, feed, _ in loads]
     months = arrivals[0]
@@ -26,6 +27,9 @@ def load_by_month(loads: list[Load]) -> None:
         for spec, feed, target in loads:
             stored = {other.table: tables.table.read() for other, _, tables in loads}
             apply_feed(spec, feed.where(month_start("arrived_at") == F.lit(month)), target, stored)
+        if rows_per_file:
+            for spec, _, target in loads:
+                target.table.tidy(spec.key, rows_per_file)
 
 
 def monthly_outcomes(loads: list[Load]) -> DataFrame:
@@ -52,3 +56,15 @@ def monthly_outcomes(loads: list[Load]) -> DataFrame:
             F.greatest(F.lit(highest).cast("long"), F.max("last").over(so_far)).alias("last_key"))
         found = outcome if found is None else found.union(outcome)
     return found
+
+
+def table_states(loads: list[Load]) -> DataFrame:
+    """Each table's table_name, table_rows, last_key, key_sum and data_files, the files that a full read opens."""
+    states = None
+    for spec, _, target in loads:
+        state = target.table.read().agg(
+            F.lit(spec.table).alias("table_name"), F.count(F.lit(1)).alias("table_rows"), F.max(spec.key).alias("last_key"),
+            F.sum(F.col(spec.key).cast("decimal(28,0)")).cast("decimal(38,0)").alias("key_sum"),
+            F.lit(target.table.data_files().total()).cast("long").alias("data_files"))
+        states = state if states is None else states.union(state)
+    return states

@@ -48,9 +48,10 @@ def _check_against_sequential(spark, spec, feed_df, stored_df, customers=None, p
     return target, got_rows, got_out
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder, in_order_rows", [("sf0.01", 1_000_000), ("sf0.01", 0), ("odd", 1_000_000)])
 @pytest.mark.parametrize("feed", ["customer_feed", "product_feed", "order_feed"])
-def test_real_feeds_match_sequential_loader(spark, folder, feed):
+def test_real_feeds_match_sequential_loader(spark, folder, in_order_rows, feed, monkeypatch):
+    monkeypatch.setattr(loading, "IN_ORDER_ROWS", in_order_rows)
     path = data_dir(folder)
     spec = {"customer_feed": loading.customer_spec(), "product_feed": loading.product_spec(),
             "order_feed": loading.order_spec()}[feed]
@@ -231,3 +232,24 @@ def test_largest_key_follows_the_given_files(spark):
     more = spark.createDataFrame([(20, "B", "b@x.test", _t(0))], CUSTOMERS)
     more.coalesce(1).write.mode("append").parquet(target.table.base_path)
     assert target.table.max_of("customer_id") == 20
+
+
+def _contested(spark, count):
+    """Batches of which each wants an e-mail address of the one before, so every second one is refused."""
+    rows = [(n, line, _t(n), ["name", "email"], None, "x", f"{n + line}@chain.test", None)
+            for n in range(count) for line in (1, 2)]
+    return spark.createDataFrame(rows, CUSTOMER_FEED)
+
+
+def test_chain_of_contested_batches_takes_few_jobs(spark):
+    nobody = spark.createDataFrame([], CUSTOMERS)
+    jobs = []
+    for count in (3, 40):
+        target = _target(spark, loading.customer_spec(), nobody)
+        spark.sparkContext.setJobGroup(f"chain-{count}", "a load")
+        assert loading.apply_feed(loading.customer_spec(), _contested(spark, count), target)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain-{count}")))
+        accepted = target.quarantine.read().where("accepted").select("batch_id").toPandas()["batch_id"]
+        assert sorted(accepted) == list(range(0, count, 2))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] <= 40
