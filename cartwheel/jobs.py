@@ -13,12 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
-from cartwheel.plans import (constraints, feed_checks, history, layout, loading, quality, reports,
-                             sales, shop_loads)
+from cartwheel.plans import (baskets, constraints, corrections, feed_checks, history, layout, loading, quality,
+                             quantiles, reports, sales, shop_loads)
 from cartwheel.session import new_table_dir, shared_dir
 from cartwheel.sources.store import content_stamp
 from cartwheel.sources.tables import read_feed, read_shop, read_table, stream_feed, table_path
-from cartwheel.streaming import loaders
+from cartwheel.streaming import loaders, sessions
 
 
 
@@ -507,3 +507,43 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_shop(spark, data_dir)
     shared_dir(spark)  # checkpoints need it
     return history.customer_rfm_scores(s.customers, s.order_lines, s.products)
+
+
+def customer_buying_sessions(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Load order_feed as a stream and group each customer's accepted lines into buying sessions."""
+    found = sessions.BuyingSessions.open(spark, _unique("sessions"), _folder(spark, state, "sessions"))
+    products = read_shop(spark, data_dir).products
+    _stream_load(spark, data_dir, loading.order_spec(), state,
+                 lambda decision, segment: found.add(decision.rows, products, segment))
+    return found.read()
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs and triples of products that at least one in 200 customers has bought."""
+    return baskets.frequent_product_sets(read_shop(spark, data_dir).order_lines, one_in=200)
+
+
+def line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentiles of order amounts per month and category, from stored summaries."""
+    shop = read_shop(spark, data_dir)
+    path = new_table_dir(spark, "amount-summaries")
+    quantiles.amount_summaries(shop.order_lines, shop.products).write.parquet(path)
+    return quantiles.amount_quantiles(spark.read.parquet(path), "month", "category")
+
+
+def monthly_sales_corrections(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Apply order_changes to the stored order lines and tell which months' revenue that corrects."""
+    shop = read_shop(spark, data_dir)
+    corrected = corrections.CorrectedSales.open(spark, _unique("corrected_sales"), _folder(spark, state, "corrected_sales"))
+    return corrected.apply(shop.order_lines, read_table(spark, data_dir, "order_changes"), shop.products)
+
+
+def table_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store order_lines before and after order_changes, and list what differs between the two tables."""
+    lines = read_shop(spark, data_dir).order_lines
+    versions = []
+    for version in (lines, corrections.corrected_lines(lines, read_table(spark, data_dir, "order_changes"))):
+        path = new_table_dir(spark, "order-lines-version")
+        version.write.parquet(path)
+        versions.append(spark.read.parquet(path))
+    return corrections.version_changes(*versions, key="order_id")

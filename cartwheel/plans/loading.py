@@ -113,7 +113,7 @@ def order_spec() -> FeedSpec:
 
 @dataclass(frozen=True)
 class LoadDecision:
-    rows: DataFrame       # batch_id, line_no and the stored values of every accepted row
+    rows: DataFrame       # batch_id, line_no, arrived_at and the stored values of every accepted row
     outcomes: DataFrame   # feed, batch_id, row_count, accepted, rules
 
 
@@ -236,7 +236,7 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int, row_count: int) -
     rows = judged.join(accepted, "batch_id")
     in_batch = F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no"))
     rows = (rows.withColumn("position", in_batch) if few else _with_positions(rows)).select(
-        "batch_id", "line_no",
+        "batch_id", "line_no", "arrived_at",
         *[values[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
     outcomes = state.select(F.lit(spec.feed).alias("feed"), "batch_id", F.col("n_rows").alias("row_count"),
                             "accepted", "rules")
@@ -395,7 +395,7 @@ def _empty_unfinished(target: LoadTarget, on_decided: Callable[[LoadDecision, st
                       ) -> None:
     """Empty the segments that stopped runs have left without an outcome record."""
     log = target.accepted_log
-    nothing = LoadDecision(log.spark.createDataFrame([], log.schema),
+    nothing = LoadDecision(log.spark.createDataFrame([], log.schema).withColumn("arrived_at", F.localtimestamp()),
                            log.spark.createDataFrame([], OUTCOME_SCHEMA))
     written = log.segments() | target.table.appended.segments()
     written = {segment for segment in written if not segment.startswith(MERGED)}

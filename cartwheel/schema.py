@@ -46,6 +46,13 @@ PRICE_CHANGES = T.StructType([
     T.StructField("price", T.DecimalType(10, 2)),
 ])
 
+# Later changes to stored order lines; each row is the whole line as it is from then on.
+ORDER_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    *ORDER_LINES.fields,
+])
+
 # Columns every feed row carries in front of the target table's columns.
 FEED_HEADER = [
     T.StructField("batch_id", T.LongType()),
@@ -66,6 +73,7 @@ SCHEMAS = {
     "products": PRODUCTS,
     "order_lines": ORDER_LINES,
     "price_changes": PRICE_CHANGES,
+    "order_changes": ORDER_CHANGES,
     "customer_feed": CUSTOMER_FEED,
     "product_feed": PRODUCT_FEED,
     "order_feed": ORDER_FEED,
