@@ -28,8 +28,7 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     path = new_table_dir(spark, "token-files")
     token_files.write_token_files(documents, path, tokenizer_path(), end_id=0)
-    stored = token_files.id_bytes(token_files.read_token_files(spark, path))
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.checksums(token_files.read_token_files(spark, path))
 
 
 def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

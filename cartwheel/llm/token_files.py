@@ -11,6 +11,7 @@ ascending order of doc_id, and ``parts``, the number of tokens before each part.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from cartwheel.llm.tokens import piece_encoder
 TEXTS_AT_A_TIME = 500
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "lz4",                 # run lengths have taken out most already
     "orc.create.index": "true",
     "orc.row.index.stride": "2000",       # rows for each index entry and Bloom filter
     "orc.stripe.size": str(64 << 20),
@@ -65,19 +66,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens", "ids"))
 
 
-def id_bytes(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with its ids as bytes, little-endian unsigned 32-bit, as trainers map them."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def checksums(tokens: DataFrame) -> DataFrame:
+    """``tokens`` with ids_crc32, of the ids as little-endian unsigned 32-bit numbers, in place of the ids."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["ids"]
-            raw = ids.values.to_numpy().astype("<u4", copy=False).tobytes()
+            raw = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B")
             ends = [4 * end for end in ids.offsets.to_pylist()]
-            packed = pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed],
-                                             names=["doc_id", "start", "n_tokens", "ids"])
+            sums = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums],
+                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (tokens.select("doc_id", "start", "n_tokens", "ids")
-            .mapInArrow(pack, "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(add_up, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def _encoder(tokenizer: str, end_id: int):

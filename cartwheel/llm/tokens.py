@@ -16,8 +16,8 @@ import numpy as np
 #: Name of the tokenizer file within the folder of public tokenizers.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Pieces a worker remembers before it starts afresh; about 150 MB.
-MAX_PIECES = 600_000
+#: Pieces a worker remembers before it drops those not met lately; up to twice as many, about 200 MB.
+MAX_PIECES = 400_000
 
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _WORD_SPACE = re.compile(r" (?=\S)")
@@ -43,23 +43,36 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their spellings in a text are plain text
+        #: Tokens that are found in a text before it is cut into words.
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level token is spelled with one character for each byte it stands for.
         self._byte_length = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
             self._byte_length[number] = len(token)
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}  # what was known when there was last no room
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text; a null or empty text has none."""
+        """The ids of each whole text, as the library gives them; a null or empty text has none."""
+        whole = [n for n, text in enumerate(texts) if text and any(token in text for token in self._special)]
+        if whole:
+            encoded = self._tokenizer.encode_batch_fast([texts[n] for n in whole], add_special_tokens=False)
+            rest = self.encode([None if n in set(whole) else text for n, text in enumerate(texts)])
+            for n, own in zip(whole, encoded):
+                rest[n] = np.array(own.ids, dtype="<u4").tobytes()
+            return rest
         # The first piece of a text has no space before it; the others are kept without theirs.
         cut = [_pieces(text or "") for text in texts]
         heads = [pieces.pop(0) for pieces in cut]
         new = {piece for pieces in cut for piece in pieces if piece not in self._known}
         if len(self._known) + len(new) > MAX_PIECES:
-            self._known = {}
+            self._known, self._earlier = {}, self._known
             new = {piece for pieces in cut for piece in pieces}
+        if self._earlier:
+            met_again = new & self._earlier.keys()
+            self._known.update((piece, self._earlier[piece]) for piece in met_again)
+            new -= met_again
         self._learn(list(new))
         firsts = self._tokenizer.encode_batch_fast(heads, add_special_tokens=False)
         known = self._known.__getitem__

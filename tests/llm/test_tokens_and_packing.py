@@ -8,18 +8,20 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from conftest import scratch_dir
+from conftest import data_dir, scratch_dir
+from tokenizers import Tokenizer
 
 from cartwheel.llm import packing, token_files
 from cartwheel.llm.tokens import piece_encoder, tokenizer_path
 
-ODD_TEXTS = ["", None, " ", "  a  b \n\n c ", "a\n b", "x \t y", "日本語 のテスト <|endoftext|> hi", "it's  'select  ",
+ODD_TEXTS = ["", None, " ", "  a  b \n\n c ", "a\n b", "x \t y", "日本語 のテスト <|endoftext|> hi", "a  <|endoftext|>  b", "it's  'select  ",
              "same text", "same text", "long " * 3000, "\x1c a \x1c b", "tail "]
 
 
 def direct_ids(text, end):
-    ids = piece_encoder(tokenizer_path())._tokenizer.encode(text or "", add_special_tokens=False).ids
+    ids = Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids
     return np.array([*ids, end], dtype="<u4").tobytes()
 
 
@@ -69,18 +71,27 @@ def test_plan_uses_every_length_and_wastes_little(seed):
     assert sum(plan.values()) <= -(-lengths.sum() // 100) + 1
 
 
+def test_documents_are_packed_nearly_without_waste():
+    texts = pq.read_table(f"{data_dir('odd')}/documents.parquet", columns=["text"])["text"].to_pylist()
+    lengths = [len(ids) // 4 + 1 for ids in piece_encoder(tokenizer_path()).encode(texts)]
+    pieces = [n - (n - 1) // 1024 * 1024 for n in lengths] + [1024] * sum((n - 1) // 1024 for n in lengths)
+    histogram = np.bincount(pieces, minlength=1025)
+    plan = packing.plan_sequences(histogram, 1024)
+    assert sum(plan.values()) <= sum(times for _, times in packing.best_fit(histogram, 1024)) + 2
+
+
 def test_token_files_round_trip(spark, documents):
     path = f"{scratch_dir()}/files"
     token_files.write_token_files(documents, path, tokenizer_path())
-    rows = token_files.id_bytes(token_files.read_token_files(spark, path)).collect()
+    rows = token_files.checksums(token_files.read_token_files(spark, path)).collect()
     rows.sort(key=lambda row: row.start)
     order = [row.doc_id for row in rows]
     assert order == sorted(order, key=lambda n: -1 if n is None else n)
     start = 0
     for row in rows:
         text = "no id" if row.doc_id is None else ODD_TEXTS[row.doc_id]
-        assert zlib.crc32(row.ids) == zlib.crc32(direct_ids(text, 0))
-        assert (row.start, row.n_tokens) == (start, len(row.ids) // 4)
+        assert row.ids_crc32 == zlib.crc32(direct_ids(text, 0))
+        assert (row.start, row.n_tokens) == (start, len(direct_ids(text, 0)) // 4)
         start += row.n_tokens
 
 
