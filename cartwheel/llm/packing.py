@@ -32,6 +32,9 @@ TEXTS_AT_A_TIME = 500
 #: Rounds of coordinate descent; the residual is packed by best fit, so the fit may stop early.
 FIT_ROUNDS = 40
 
+#: What the shortest lengths weigh in the fit, against 1 for those that fill a sequence.
+LEAST_WEIGHT = 0.0001
+
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024,
                    end_id: int = 2) -> DataFrame:
@@ -147,6 +150,7 @@ def full_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative repeat counts whose lengths come closest, in least squares, to the histogram.
 
+    Long lengths weigh more, so that what is left over is short and fills gaps easily.
     Coordinate descent: each round changes, all at once, the patterns that gain most among those
     they share a length with, so no two of them touch the same entry of the histogram.
     """
@@ -157,11 +161,13 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     rest[0] = 0.0
     used = patterns > 0
     same = (patterns[:, :, None] == patterns[:, None, :]) & used[:, :, None] & used[:, None, :]
-    squares = same.sum(axis=(1, 2)).astype(float)  # of the pattern's column: its counts squared
+    weights = (np.arange(len(rest)) / (len(rest) - 1)) ** 2 + LEAST_WEIGHT
+    # Of the pattern's column: its counts squared, with their weights.
+    squares = (same * weights[patterns][:, :, None]).sum(axis=(1, 2))
     for _ in range(FIT_ROUNDS):
-        step = np.maximum((rest[patterns] * used).sum(axis=1) / squares, -repeats)
+        step = np.maximum(((weights * rest)[patterns] * used).sum(axis=1) / squares, -repeats)
         gain = step * step * squares
-        able = np.flatnonzero(gain > 0.25)
+        able = np.flatnonzero(np.abs(step) > 0.3)
         if not len(able):
             break
         able = able[np.argsort(gain[able], kind="stable")]
