@@ -55,11 +55,25 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     the same.  A text without words, or null, is in a class of its own.  Rows that share a doc_id
     are each classed by their own text.  A null doc_id has the class null.  Other columns are ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = texts.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        classes = _classes(named, similarity, shingle_words)
+    else:  # rows take the place of ids, and their classes are named after the ids
+        rows = _stored(named.select(F.monotonically_increasing_id().alias("row"), "*"), "numbered-texts")
+        found = _classes(rows.select(F.col("row").alias("doc_id"), "text"), similarity, shingle_words)
+        members = rows.select("row", "doc_id").join(found.select(F.col("doc_id").alias("row"), "class_id"), "row")
+        names = members.groupBy("class_id").agg(F.min("doc_id").alias("name"))
+        classes = members.join(names, "class_id").select("doc_id", F.col("name").alias("class_id"))
+    unnamed = texts.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("long").alias("class_id"))
+    return classes.union(unnamed)
+
+
+def _classes(texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """The class_id of each doc_id, where none is null or repeated."""
+    spark = texts.sparkSession
     path = new_table_dir(spark, "signatures")
-    (texts.where("doc_id IS NOT NULL")
-     .mapInArrow(_signer(shingle_words), "doc_id long, words_a long, words_b long, bands array<long>")
+    (texts.mapInArrow(_signer(shingle_words), "doc_id long, words_a long, words_b long, bands array<long>")
      .write.parquet(path))
     signed = spark.read.parquet(path)
 
@@ -88,10 +102,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
 
     firsts = (signed.join(groups.select(*same, "first_id"), same, "left")
               .select("doc_id", F.coalesce("first_id", "doc_id").alias("node")))
-    classes = (firsts.join(labels, "node", "left")
-               .select("doc_id", F.coalesce("label", "node").alias("class_id")))
-    unnamed = texts.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("long").alias("class_id"))
-    return classes.union(unnamed)
+    return (firsts.join(labels, "node", "left")
+            .select("doc_id", F.coalesce("label", "node").alias("class_id")))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def corpus():
     return list(enumerate(texts + ["", None, "!!!", "!!!", "two words", "Two, words"]))
 
 
+def test_rows_that_share_an_id_keep_their_own_classes(spark):
+    first, second = text_of(200), text_of(200)
+    rows = [(1, first), (1, second), (2, changed(first, 1)), (3, changed(second, 1)), (4, second), (None, first)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, nd.near_duplicate_classes(table).collect()), key=str)
+    assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (None, None)]
+    kept = [r.text for r in nd.without_near_duplicates(table).collect()]
+    assert sorted(kept) == sorted([first, second, first])  # neither text is lost
+
+
 def test_classes_equal_comparing_all_pairs(spark):
     rows = corpus()
     table = spark.createDataFrame([(n, t, 0) for n, t in rows], "doc_id long, text string, class_id int")
