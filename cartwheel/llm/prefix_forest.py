@@ -55,7 +55,7 @@ def _search(row_ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, querie
     query_codes = hash_strings(queries @ planes[:-1], trees)
     order = np.argsort(row_codes, axis=0, kind="stable")
     low, high = ascend(np.take_along_axis(row_codes, order, axis=0), query_codes,
-                       max(share * len(rows), 4 * k))
+                       max(share * len(rows), trees * (k + 1)))  # a row may count once in each tree
     found = []
     for number, (query_id, query) in enumerate(zip(query_ids, queries)):
         candidates = np.zeros(len(rows), dtype=bool)
