@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import streaming
-from cartwheel.plans import (baskets, constraints, corrections, feed_checks, history, layout, loading, quality,
-                             quantiles, reports, sales, shop_loads)
+from cartwheel.plans import (baskets, constraints, corrections, feed_checks, history, layout, loading, matching,
+                             quality, quantiles, reports, sales, shop_loads)
 from cartwheel.session import new_table_dir, shared_dir
 from cartwheel.sources.store import content_stamp
 from cartwheel.sources.tables import read_feed, read_shop, read_table, stream_feed, table_path
@@ -547,3 +547,14 @@ def table_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         version.write.parquet(path)
         versions.append(spark.read.parquet(path))
     return corrections.version_changes(*versions, key="order_id")
+
+
+def product_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much further buying each product leads to, directly or through the products bought after it."""
+    return history.product_influence(read_shop(spark, data_dir).order_lines)
+
+
+def likely_double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of the partner shop that seem to belong to customers, by similar names and e-mails."""
+    return matching.likely_double_registrations(read_table(spark, data_dir, "partner_customers"),
+                                                read_shop(spark, data_dir).customers)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import line_amount, month_start
 from cartwheel.operators.prefix import exclusive_running_totals
 from cartwheel.operators.ranking import top_n_per_group
+from cartwheel.session import new_table_dir
 
 MONTHLY_REVENUE_RESTATEMENT_SQL = """
 WITH sold AS (
@@ -79,6 +80,20 @@ FROM follows QUALIFY next_rank <= 5
 """
 
 
+def purchase_steps(order_lines: DataFrame) -> DataFrame:
+    """How often each product was a customer's next purchase after another: product_id, next_product_id, follow_count."""
+    place = F.struct(F.col("order_date").isNull().alias("undated"), "order_date", "order_id")
+    lines = (order_lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("customer_id", "product_id", place.alias("place")))
+    # The latest of a customer's earlier lines is the one just before.
+    steps = exclusive_running_totals(lines, ["customer_id"], [F.col("place").asc()],
+                                     maxes={"before": F.struct("place", "product_id")})
+    return (steps.where(F.col("before").isNotNull())
+            .groupBy(F.col("before.product_id").alias("product_id"),
+                     F.col("product_id").alias("next_product_id"))
+            .agg(F.count(F.lit(1)).alias("follow_count")))
+
+
 def next_product_purchases(order_lines: DataFrame, followers: int = 5) -> DataFrame:
     """For each product, the products most often bought next by the same customer.
 
@@ -86,16 +101,7 @@ def next_product_purchases(order_lines: DataFrame, followers: int = 5) -> DataFr
     each other by time, undated ones last, then by order_id.  The share is of all purchases of the
     product that any other followed.  Lines without a customer or product are left out.
     """
-    place = F.struct(F.col("order_date").isNull().alias("undated"), "order_date", "order_id")
-    lines = (order_lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-             .select("customer_id", "product_id", place.alias("place")))
-    # The latest of a customer's earlier lines is the one just before.
-    steps = exclusive_running_totals(lines, ["customer_id"], [F.col("place").asc()],
-                                     maxes={"before": F.struct("place", "product_id")})
-    follows = (steps.where(F.col("before").isNotNull())
-               .groupBy(F.col("before.product_id").alias("product_id"),
-                        F.col("product_id").alias("next_product_id"))
-               .agg(F.count(F.lit(1)).alias("follow_count")))
+    follows = purchase_steps(order_lines)
     totals = follows.groupBy("product_id").agg(F.sum("follow_count").alias("followed"))
     top = top_n_per_group(follows, ["product_id"], [F.col("follow_count").desc(), F.col("next_product_id")],
                           followers, name="next_rank")
@@ -104,6 +110,48 @@ def next_product_purchases(order_lines: DataFrame, followers: int = 5) -> DataFr
                     (F.col("follow_count") / F.col("followed")).alias("follow_share")))
 
 
+#: The share of a product's influence that purchases pass on, and how far a result may be off.
+PASSED_ON, INFLUENCE_ERROR = 0.85, 0.0005
+
+
+def product_influence(order_lines: DataFrame) -> DataFrame:
+    """How much further buying each product leads to, as shares of 1: product_id, influence.
+
+    A product passes most of its influence back to the products bought just before it, in proportion to
+    how often they were; one that never followed any passes it to all alike.  The rest is dealt out evenly.
+    Lines follow each other as in ``next_product_purchases``; lines without a customer or product are left out.
+
+    The values are improved until their distance from the solution is proven to be below
+    ``INFLUENCE_ERROR`` of the smallest possible value.  Each round's values are a table in the shared folder.
+    """
+    spark, path = order_lines.sparkSession, new_table_dir(order_lines.sparkSession, "product-influence")
+    purchase_steps(order_lines).write.parquet(f"{path}/steps")
+    steps = spark.read.parquet(f"{path}/steps")
+    totals = steps.groupBy("next_product_id").agg(F.sum("follow_count").alias("followed"))
+    (steps.join(totals, "next_product_id")
+     .select("product_id", "next_product_id", (F.col("follow_count") / F.col("followed")).alias("share"))
+     .write.parquet(f"{path}/shares"))
+    shares = spark.read.parquet(f"{path}/shares")
+    (order_lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL").select("product_id").distinct()
+     .write.parquet(f"{path}/products"))
+    products = spark.read.parquet(f"{path}/products")
+    count = max(products.count(), 1)
+    influence, turn = products.withColumn("influence", F.lit(1 / count)), 0
+    while True:
+        passed = (shares.join(influence.withColumnRenamed("product_id", "next_product_id"), "next_product_id")
+                  .groupBy("product_id").agg(F.sum(F.col("share") * F.col("influence")).alias("passed")))
+        influence.join(passed, "product_id", "left").write.parquet(f"{path}/turn-{turn}")
+        last = spark.read.parquet(f"{path}/turn-{turn}").fillna(0.0, "passed")
+        # All influence adds up to 1, so what no step passed on is what goes to all alike.
+        spread = 1 - (last.agg(F.sum("passed")).first()[0] or 0.0)
+        better = F.lit((1 - PASSED_ON + PASSED_ON * spread) / count) + PASSED_ON * F.col("passed")
+        moved = last.agg(F.sum(F.abs(better - F.col("influence")))).first()[0] or 0.0
+        influence, turn = last.select("product_id", better.alias("influence")), turn + 1
+        # Every turn brings any two distributions closer by the factor PASSED_ON at least.
+        if moved * PASSED_ON / (1 - PASSED_ON) <= INFLUENCE_ERROR * (1 - PASSED_ON) / count:
+            return influence
+
+
 CUSTOMER_RFM_SCORES_SQL = """
 WITH ordering AS (
     SELECT o.customer_id, MAX(o.order_date) AS latest_order_date, COUNT(*) AS order_count,

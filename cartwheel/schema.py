@@ -53,6 +53,13 @@ ORDER_CHANGES = T.StructType([
     *ORDER_LINES.fields,
 ])
 
+# Accounts of a partner shop, keyed by the partner.
+PARTNER_CUSTOMERS = T.StructType([
+    T.StructField("partner_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("email", T.StringType()),
+])
+
 # Columns every feed row carries in front of the target table's columns.
 FEED_HEADER = [
     T.StructField("batch_id", T.LongType()),
@@ -74,6 +81,7 @@ SCHEMAS = {
     "order_lines": ORDER_LINES,
     "price_changes": PRICE_CHANGES,
     "order_changes": ORDER_CHANGES,
+    "partner_customers": PARTNER_CUSTOMERS,
     "customer_feed": CUSTOMER_FEED,
     "product_feed": PRODUCT_FEED,
     "order_feed": ORDER_FEED,
