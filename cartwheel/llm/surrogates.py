@@ -1,10 +1,13 @@
 """Replace private data in texts by surrogates of the same kind, with Spark's own functions only.
 
 Found are e-mail addresses, phone, payment card and social security numbers, IPv4 addresses, access
-keys, tokens and passwords, and people's names after a title.  A surrogate is a keyed permutation of
-the original's characters: digits become digits, letters become letters of the same script and case,
-vowels in names stay vowels, and everything else (separators, country code, card network, title,
-ending of a given name) is kept.  So it keeps the type, the format and the marks of gender.
+keys, tokens and passwords, and people's names after a title.  Where a text gives a person's given and
+family name after a title, the same full name is also found elsewhere in that text without one.
+
+A surrogate is a keyed permutation of the original's characters: digits become digits, letters become
+letters of the same script and case, vowels in names stay vowels, and everything else (separators,
+country code, card network, title, endings of names) is kept.  So it keeps the type, the format and the
+marks of gender.  Names change word by word, so a person named in full and later by family name stays one.
 
 Since every step can be undone with the key, two different originals can never share a surrogate, and
 the same original has the same surrogate in all documents: no table of replacements is needed.
@@ -21,23 +24,29 @@ from pyspark.sql import functions as F
 MALE_TITLES = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Г-н"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа", "Г-жа"]
 
+#: How access keys and tokens start that are known by their form.
+_KEY_START = r"(?:AKIA(?=[0-9A-Z]{16}(?![0-9A-Za-z]))|gh[pousr]_(?=[0-9A-Za-z]{36}(?![0-9A-Za-z])))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
-_SECRET_NAME = r"(?:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
+_SECRET_NAME = r"(?:(?i:password|passwd|api_?key)|secret|token|SECRET|TOKEN)\s{0,2}[=:]\s{0,2}[\"']?"
 
 #: How each kind of private data looks.  Where two start at the same place, the first is taken.
 #: An address is not looked for again within a run of words and marks that was searched from its start,
 #: unless another value (which ends at \G) took that start.
 PATTERNS = {
-    "secret": rf"(?:AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])|{_SECRET_NAME}[\w+/=-]{{8,}})",
+    "secret": rf"(?:{_KEY_START}[0-9A-Za-z]++|{_SECRET_NAME}[\w+/=-]{{8,}})",
     "email": r"(?:(?<![\p{L}\d_][.%+-])|(?<=\G[.%+-]))[\p{L}\d_][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
     "name": rf"(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+){{0,2}}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "card": r"(?<![\d+])\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}"
-             r"|(?<!\d)(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)",
+             r"|(?<!\d)(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+             r"|(?<![\d.])[2-9]\d{2}[2-9]\d{6}(?!\.\d))(?!\d)",
 }
+#: A given name and one or two more names.
+_FULL_NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+){1,2}"
+
 #: Any of them; none starts within a word, which is checked first because most of a text is words.
 ANY_PATTERN = rf"(?<![\p{{L}}\d])(?:{'|'.join(PATTERNS.values())})"
 
@@ -57,23 +66,43 @@ def replace_private_data(documents: DataFrame, key: str, text_column: str = "tex
     Null, empty and clean texts stay as they are.  Whoever knows ``key`` can undo the replacement.
     """
     text = F.col(text_column)
-    found = documents.withColumn("__found", F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
-    between = F.split(text, ANY_PATTERN, -1)
+    found, pattern = _unused(documents, "found"), _unused(documents, "pattern")
+    searched = _with_values(documents, text, found, pattern)
     rebuilt = F.array_join(F.flatten(F.zip_with(
-        between, F.transform("__found", lambda value: surrogate(value, key)),
+        F.split(text, F.col(pattern), -1), F.transform(found, lambda value: surrogate(value, key)),
         lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
-    return found.withColumn(text_column, F.when(F.size("__found") > 0, rebuilt).otherwise(text)) \
-        .drop("__found")
+    return searched.withColumn(text_column, F.when(F.size(found) > 0, rebuilt).otherwise(text)).drop(found, pattern)
 
 
 def private_values(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Every value found, as often as it occurs: kind, value and surrogate."""
-    value = F.explode(F.regexp_extract_all(F.col(text_column), F.lit(ANY_PATTERN), F.lit(0)))
-    return (documents.select(value.alias("value"))
+    texts = documents.select(F.col(text_column).alias("text"))
+    return (_with_values(texts, F.col("text"), "found", "pattern").select(F.explode("found").alias("value"))
             .select(kind_of(F.col("value")).alias("kind"), "value",
                     surrogate(F.col("value"), key).alias("surrogate")))
 
 
+def _unused(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _with_values(rows: DataFrame, text: Column, found: str, pattern: str) -> DataFrame:
+    """``rows`` with all private values of the text, in order, and the pattern that finds them there."""
+    first = rows.withColumn(found, F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
+    full_names = F.array_distinct(F.filter(
+        F.transform(found, lambda value: F.regexp_extract(value, rf"^(?:{_TITLES})\.? ({_FULL_NAME})$", 1)),
+        lambda name: name != ""))
+    named = F.concat(F.lit(rf"{ANY_PATTERN}|(?<![\p{{L}}\d])(?=\p{{Lu}})(?:"), F.array_join(full_names, "|"),
+                     F.lit(r")(?![\p{L}\d])"))
+    second = first.withColumn(pattern, F.when(F.size(full_names) > 0, named).otherwise(F.lit(ANY_PATTERN)))
+    return second.withColumn(found, F.when(F.col(pattern) == ANY_PATTERN, F.col(found))
+                             .otherwise(F.regexp_extract_all(text, F.col(pattern), F.lit(0))))
+
+
 def surrogate_collisions(values: DataFrame) -> DataFrame:
     """Surrogates that stand for different originals; there should be none.
 
@@ -85,8 +114,11 @@ def surrogate_collisions(values: DataFrame) -> DataFrame:
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of private data that a found value is: the first whose pattern it matches whole."""
-    kind = F.lit(None).cast("string")
+    """The kind of private data that a found value is: the first whose pattern it matches whole.
+
+    A full name without a title is a name too.
+    """
+    kind = F.when(value.rlike(f"^{_FULL_NAME}$"), F.lit("name"))
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     return kind
@@ -200,18 +232,20 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _name(value: Column, key: str) -> Column:
-    """Title and the given name's last letter stay, as they tell the gender."""
+    """Title and each name's last letter stay, as they tell the gender; every name changes by itself."""
     title = F.regexp_extract(value, rf"^(?:{_TITLES})\.? ", 0)
-    given = F.regexp_extract(value, rf"^(?:{_TITLES})\.? (\p{{L}}+)\p{{L}}", 1)
-    rest = F.substring(value, F.length(title) + F.length(given) + 1, F.length(value))
-    family = F.substring(rest, F.lit(2), F.length(rest))
-    return F.concat(title, permute(given, key, "given name", _LETTERS), F.substring(rest, 1, 1),
-                    permute(family, key, given, _LETTERS))
+    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
+
+    def one(name: Column) -> Column:
+        changing = F.length(name) - 1
+        return F.concat(permute(F.substring(name, F.lit(1), changing), key, "name", _LETTERS),
+                        F.substring(name, changing + 1, F.lit(1)))
+    return F.concat(title, F.array_join(F.transform(names, one), " "))
 
 
 def _secret(value: Column, key: str) -> Column:
     """The name before a password or token stays, and so does an access key's prefix."""
-    name = F.regexp_extract(value, rf"^(?:AKIA|{_SECRET_NAME})", 0)
+    name = F.regexp_extract(value, rf"^(?:{_KEY_START}|{_SECRET_NAME})", 0)
     own = F.substring(value, F.length(name) + 1, F.length(value))
     return F.concat(name, F.when(own.rlike("^[0-9a-f]+$"), permute(own, key, "secret", _HEX))
                     .otherwise(permute(own, key, "secret", _CODE)))
