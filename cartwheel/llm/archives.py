@@ -4,9 +4,10 @@ Pages with the same payload are stored once, as a ``response``; the others becom
 that refer to it.  Archives are ordinary WARC 1.1 files written through Spark, so they can lie in any
 file system that Spark writes to.
 
-The reader also takes archives of gzip members, a record in each.  Where a record fails its checks
-(length, end mark, digests, or the member's own), it looks for the next version line or member that
-starts a valid record, carries on there, and reports the bytes in between as a gap.
+The reader also takes archives of gzip members, with one record or many in each.  Where a record fails
+its checks (length, end mark, digests, or the member's own), it looks for the next version line or member
+that starts a valid record, carries on there, and reports the bytes in between as a gap.  Of a damaged
+member it keeps the records before the damage whose digests prove them whole.
 """
 
 from __future__ import annotations
@@ -26,11 +27,14 @@ from cartwheel.session import new_table_dir
 RECORD_END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+#: Zipped bytes to unpack at a time; where they are damaged, all that they hold is lost.
+_UNZIP_BYTES = 1 << 12
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: What the reader returns of each record or gap.
 READ_FIELDS = {
-    "archive": pa.string(), "offset": pa.int64(), "length": pa.int64(), "problem": pa.string(),
+    "archive": pa.string(), "offset": pa.int64(), "length": pa.int64(), "member_offset": pa.int64(),
+    "problem": pa.string(),
     "record_type": pa.string(), "record_id": pa.string(), "refers_to": pa.string(),
     "target_uri": pa.string(), "payload_digest": pa.string(), "payload_bytes": pa.int64(),
     "payload": pa.binary(),
@@ -69,8 +73,10 @@ def write_archives(pages: DataFrame, path: str, minimum_bytes: int = 0,
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``, and every gap: a row whose ``problem`` says what was wrong there.
 
-    offset and length are in bytes of the archive.  A revisit has the digest and size of the payload
-    it refers to and a null payload.  A gap has only archive, offset, length and problem.
+    offset and length are in bytes of the archive.  For what lies in a gzip member they tell where the member
+    is, and member_offset where in its content the record or gap starts; length is null where the member is
+    damaged, which is a gap as well.  A revisit has the digest and size of the payload it refers to and a null
+    payload.  A gap has only its place and problem.  Spark reads files of up to 2 GiB.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
     return files.mapInArrow(_read_files, ", ".join(f"{name} {_SQL_TYPES[kind]}"
@@ -118,8 +124,8 @@ class Damaged(ValueError):
     """A record that fails one of its checks."""
 
 
-def parse_record(data: bytes, start: int) -> tuple[dict, int]:
-    """The record that starts at ``start``, and where its end mark ends."""
+def parse_record(data: bytes, start: int, proven: bool = False) -> tuple[dict, int]:
+    """The record that starts at ``start``, and where its end mark ends; if ``proven``, it must have a digest."""
     if not _VERSION.match(data, start):
         raise Damaged("no version line")
     head = data.find(RECORD_END, start)
@@ -133,6 +139,8 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     if data[end:end + 4] != RECORD_END:
         raise Damaged("no end mark at the stated length")
     block = data[head + 4:end]
+    if proven and not fields.get("warc-block-digest"):
+        raise Damaged("no digest to prove it whole")
     if fields.get("warc-block-digest", "") not in ("", f"sha1:{_digest(block)}"):
         raise Damaged("block digest differs")
     http, _, payload = block.partition(RECORD_END)
@@ -147,39 +155,73 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
             "payload_bytes": int(stated[1]) if revisit and stated else len(payload)}, end + 4
 
 
-def parse_member(data: bytes, start: int) -> tuple[dict, int]:
-    """The record in the gzip member that starts at ``start``, and where the member ends."""
-    member = zlib.decompressobj(31)
+def unzip_member(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """What the gzip member that starts at ``start`` holds, and its end; null if it is damaged or cut off."""
+    member, content, position = zlib.decompressobj(31), [], start
     try:
-        content = member.decompress(memoryview(data)[start:])
-    except zlib.error as error:
-        raise Damaged("member fails its checks") from error
-    if not member.eof:
-        raise Damaged("member without end")
-    return parse_record(content, 0)[0], len(data) - len(member.unused_data)
+        while position < len(data) and not member.eof:
+            content.append(member.decompress(memoryview(data)[position:position + _UNZIP_BYTES]))
+            position += _UNZIP_BYTES
+    except zlib.error:
+        return b"".join(content), None
+    return b"".join(content), min(position, len(data)) - len(member.unused_data) if member.eof else None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive in order, and a gap wherever bytes belong to none."""
     position, gap, problem = 0, None, None
     while position < len(data):
-        zipped = data.startswith(_MEMBER, position)
+        if data.startswith(_MEMBER, position):
+            content, end = unzip_member(data, position)
+            found = [row | {"offset": position, "length": end and end - position, "member_offset": row["offset"]}
+                     for row in _records(content, proven=end is None) if end or "problem" not in row]
+            why = "member fails its checks"
+            if end and not found:
+                end, why = None, "member without content"
+        else:
+            found, end, why = [], None, None
+            try:
+                record, end = parse_record(data, position)
+                found = [record | {"offset": position, "length": end - position}]
+            except Damaged as error:
+                why = str(error)
+        if end is None and gap is None:
+            gap, problem = position, why
+        if end is not None and gap is not None:
+            yield {"offset": gap, "length": position - gap, "problem": problem}
+            gap = None
+        yield from found
+        position = end or _next_start(data, position + 1)
+    if gap is not None:
+        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+
+
+def _records(content: bytes, proven: bool) -> Iterator[dict]:
+    """The valid records and the gaps in a member's content."""
+    position, gap, problem = 0, None, None
+    while position < len(content):
         try:
-            record, end = (parse_member if zipped else parse_record)(data, position)
-        except Damaged as why:
+            record, end = parse_record(content, position, proven)
+        except Damaged as error:
             if gap is None:
-                gap, problem = position, str(why)
-            later = _VERSION.search(data, position + 1)
-            member = data.find(_MEMBER, position + 1, later.start() if later else len(data))
-            position = member if member >= 0 else later.start() if later else len(data)
+                gap, problem = position, str(error)
+            later = _VERSION.search(content, position + 1)
+            position = later.start() if later else len(content)
             continue
         if gap is not None:
-            yield {"offset": gap, "length": position - gap, "problem": problem}
+            yield {"offset": gap, "problem": problem}
             gap = None
-        yield record | {"offset": position, "length": end - position}
+        yield record | {"offset": position}
         position = end
     if gap is not None:
-        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+        yield {"offset": gap, "problem": problem}
+
+
+def _next_start(data: bytes, position: int) -> int:
+    """Where the next version line or gzip member may start; the archive's end if there is none."""
+    later = _VERSION.search(data, position)
+    member = data.find(_MEMBER, position, later.start() if later else len(data))
+    return member if member >= 0 else later.start() if later else len(data)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,27 @@ def test_records_after_damage_are_recovered(zipped):
         {"offset": 0, "length": 12, "problem": "no version line"}]
 
 
+def test_members_with_many_records():
+    # Digits of square roots, so that the packed records are long enough to damage one of the later ones.
+    text = ["".join(str(n ** 0.5 * k)[2:] for k in range(2, 5000)).encode() for n in (2, 3, 5, 7)]
+    records = [archives.compose(n, "u", text[n], None, "d") + archives.RECORD_END for n in range(4)]
+    whole = gzip.compress(records[0] + b"junk" + records[1] + records[2])
+    found = list(archives.salvage(whole + gzip.compress(records[3])))
+    assert [r.get("record_id", r.get("problem")) for r in found] == [
+        "<urn:page:0>", "no version line", "<urn:page:1>", "<urn:page:2>", "<urn:page:3>"]
+    assert {(r["offset"], r["length"]) for r in found[:4]} == {(0, len(whole))} and found[4]["offset"] == len(whole)
+    assert [r["member_offset"] for r in found[:3]] == [0, len(records[0]), len(records[0]) + 4]
+
+    damaged = whole[:-2000] + bytes(1000) + whole[-1000:]
+    for data in (damaged + gzip.compress(records[3]), whole[:-2000]):
+        found = list(archives.salvage(data))
+        assert [r["record_id"] for r in found if "problem" not in r][:2] == ["<urn:page:0>", "<urn:page:1>"]
+        assert "<urn:page:2>" not in {r.get("record_id") for r in found}
+        assert [r["offset"] for r in found if "problem" in r] == [0]
+    assert list(archives.salvage(gzip.compress(b""))) == [
+        {"offset": 0, "length": len(gzip.compress(b"")), "problem": "member without content"}]
+
+
 def vectors(count, size, seed):
     draw = np.random.default_rng(seed)
     rows = draw.standard_normal((count, size)).astype(np.float32)
