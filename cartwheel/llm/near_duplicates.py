@@ -39,9 +39,8 @@ BAND_SIZE = 5
 
 TEXTS_AT_A_TIME = 400
 
-#: How rare a shingle is, is told from so many texts, with counts in so many slots.  Both only affect
-#: how many pairs are compared, not which are found.
-RARITY_TEXTS = 20_000
+#: How rare a shingle is, is told from counts in so many slots, which only affects how many pairs are
+#: compared, not which are found.
 RARITY_SLOTS = 1 << 20
 
 
@@ -152,7 +151,7 @@ def pairs_between_classes(groups: DataFrame, labels: DataFrame, texts: DataFrame
 
 
 def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """How often shingles of each slot occur in a sample of ``texts``."""
+    """How often shingles of each slot occur in ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(RARITY_SLOTS, dtype=np.int64)
         for batch in batches:
@@ -163,10 +162,9 @@ def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
         slots = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[slots])], names=["slot", "times"])
 
-    share = min(1.0, RARITY_TEXTS / max(1, texts.count()))
-    counted = (texts.select("text").sample(share, seed=1).mapInArrow(count, "slot long, times long")
+    counted = (texts.select("text").mapInArrow(count, "slot long, times long")
                .groupBy("slot").agg(F.sum("times").alias("times")).toArrow())
-    counts = np.zeros(RARITY_SLOTS, dtype=np.int32)
+    counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
     counts[counted["slot"].to_numpy()] = counted["times"].to_numpy()
     return counts
 

@@ -138,3 +138,9 @@ def test_components_of_paths_and_stars(spark):
     star = [(100, n) for n in range(101, 160)]
     found = component_labels(spark.createDataFrame(path + star + [(200, 200)], "a long, b long")).collect()
     assert {r.node: r.label for r in found} == {**{n: 0 for n in range(41)}, **{n: 100 for n in range(100, 160)}}
+
+
+def test_rarity_counts_every_text(spark):
+    texts = spark.range(25_000).selectExpr("concat('a b c d ', id % 10) AS text")
+    counts = nd._shingle_counts(texts, 5)
+    assert sorted(counts[counts > 0]) == [2_500] * 10
