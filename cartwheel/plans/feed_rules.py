@@ -47,6 +47,21 @@ def _flag_present(rows: DataFrame, column: str, stored: DataFrame, stored_column
             .withColumn(flag, F.col("__hit").isNotNull()).drop("__hit"))
 
 
+def _flag_orphans(rows: DataFrame, column: str, parents: DataFrame, flag: str, source: DataFrame) -> DataFrame:
+    """Flag rows whose non-null ``column`` refers to no row of ``parents``, which has a column of that name.
+
+    Only missing values are joined back.  They are few, so no task gathers all rows of a busy customer.  The
+    values are read from ``source`` (the feed before copies are removed), which needs no shuffle.
+    """
+    wanted = source.select(F.col(column).alias("__missing")).where(F.col("__missing").isNotNull()).distinct()
+    missing = wanted.join(parents.select(F.col(column).alias("__parent")),
+                          F.col("__missing") == F.col("__parent"), "left_anti")
+    # A shuffle of their own, at which Spark measures how few they are.
+    missing = missing.repartition(F.hash("__missing"))
+    return (rows.join(missing, rows[column] == missing["__missing"], "left")
+            .withColumn(flag, F.col("__missing").isNotNull()).drop("__missing"))
+
+
 def _flag_repeated(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Flag rows whose non-null ``column`` value occurs in another row of the same batch.
 
@@ -79,6 +94,11 @@ def _key_flags(rows: DataFrame, key: str, stored: DataFrame, loading: bool, sour
     return rows.withColumn("key_null", F.col("supplies_key") & F.col(key).isNull())
 
 
+def _or_arrival(column: str) -> Column:
+    """A timestamp as supplied, or else the batch's arrival."""
+    return F.when(supplies(column), F.col(column)).otherwise(F.col("arrived_at"))
+
+
 def _rules(*pairs: tuple[str, Column]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]),
                     lambda x: x.isNotNull())
@@ -91,7 +111,8 @@ def customer_rows(feed: DataFrame, customers: DataFrame, loading: bool = False)
     otherwise as it arrived.
     """
     limits = TEXT_LIMITS["customers"]
-    rows = distinct_rows(feed)
+    # Defaults are filled in first, so that ``supplied`` need not go through the joins.
+    rows = distinct_rows(feed).withColumn("stored_created_at", _or_arrival("created_at"))
     rows = _key_flags(rows, "customer_id", customers, loading, feed)
     email_fits = fits_after_cut("email", limits["email"])
     rows = rows.select(
@@ -100,9 +121,7 @@ def customer_rows(feed: DataFrame, customers: DataFrame, loading: bool = False)
         email_fits.alias("email_fits"),
         cut_to_limit("name", limits["name"]).alias("stored_name"),
         F.when(email_fits, cut_to_limit("email", limits["email"])).otherwise(F.col("email"))
-        .alias("stored_email"),
-        F.when(supplies("created_at"), F.col("created_at")).otherwise(F.col("arrived_at"))
-        .alias("stored_created_at"))
+        .alias("stored_email"))
     compared = "stored_email" if loading else "email"
     rows = _flag_present(rows, compared, customers, "email", "email_stored")
     rows = _flag_repeated(rows, compared, "email_repeated")
@@ -144,15 +163,10 @@ def product_rows(feed: DataFrame, products: DataFrame, loading: bool = False) ->
 def order_rows(feed: DataFrame, order_lines: DataFrame, customers: DataFrame,
                products: DataFrame, loading: bool = False) -> DataFrame:
     """Order feed rows with stored values (date defaulted) and their rule breaks."""
-    rows = _key_flags(distinct_rows(feed), "order_id", order_lines, loading, feed)
-    rows = _flag_present(rows, "customer_id", customers, "customer_id", "customer_known")
-    rows = _flag_present(rows, "product_id", products, "product_id", "product_known")
-    rows = rows.select(
-        "*",
-        (F.col("customer_id").isNotNull() & ~F.col("customer_known")).alias("customer_orphan"),
-        (F.col("product_id").isNotNull() & ~F.col("product_known")).alias("product_orphan"),
-        F.when(supplies("order_date"), F.col("order_date")).otherwise(F.col("arrived_at"))
-        .alias("stored_order_date"))
+    rows = distinct_rows(feed).withColumn("stored_order_date", _or_arrival("order_date"))
+    rows = _key_flags(rows, "order_id", order_lines, loading, feed)
+    rows = _flag_orphans(rows, "customer_id", customers, "customer_orphan", feed)
+    rows = _flag_orphans(rows, "product_id", products, "product_orphan", feed)
     return rows.withColumn("rules", _rules(
         ("primary_key", F.col("key_null") | F.col("key_stored") | F.col("key_repeated")),
         ("check", F.coalesce(F.col("quantity") <= 0, F.lit(False))),

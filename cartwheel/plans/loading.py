@@ -168,7 +168,7 @@ def _contested_claims(spec: FeedSpec, judged: DataFrame, batches: DataFrame, sto
     claims = judged.select("batch_id", F.lit("primary_key").alias("rule"), key.cast("string").alias("value"),
                            key.alias("key"))
     if spec.email_claim is not None:
-        claims = claims.union(judged.select("batch_id", F.lit("unique"), spec.email_claim,
+        claims = claims.union(judged.select("batch_id", F.lit("unique"), "claimed_email",
                                             F.lit(None).cast("bigint")))
     claims = claims.where(F.col("value").isNotNull()).distinct()
     shared = claims.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("__claims")).where(
@@ -226,13 +226,16 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int, row_count: int) -
 
     ``row_count`` is at least the number of rows.
     """
-    judged = _stored(judged, "judged-rows")
+    email = spec.email_claim if spec.email_claim is not None else F.lit(None).cast("string")
+    judged = _stored(judged.select(
+        "arrived_at", "batch_id", "line_no", "supplies_key", "key", "rules", email.alias("claimed_email"),
+        *[value.alias(name) for name, value in spec.values.items()]), "judged-rows")
     few = row_count <= IN_ORDER_ROWS
     state = (_decided_in_order if few else _decided_in_rounds)(spec, judged, stored_max)
     accepted = state.where(F.col("accepted")).select("batch_id", "base")
     key_value = F.when(F.col("supplies_key"), F.col("key")).otherwise(
         F.col("base") + F.col("position"))
-    values = {**spec.values, spec.key: key_value}
+    values = {**{name: F.col(name) for name in spec.values}, spec.key: key_value}
     rows = judged.join(accepted, "batch_id")
     in_batch = F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no"))
     rows = (rows.withColumn("position", in_batch) if few else _with_positions(rows)).select(
@@ -245,9 +248,8 @@ def decide(spec: FeedSpec, judged: DataFrame, stored_max: int, row_count: int) -
 
 def _decided_in_order(spec: FeedSpec, judged: DataFrame, stored_max: int) -> DataFrame:
     """Each batch's n_rows, whether it is accepted, the rules it breaks and its key base, found in one task."""
-    email = spec.email_claim if spec.email_claim is not None else F.lit(None).cast("string")
     rows = judged.select("arrived_at", "batch_id", F.when(F.col("supplies_key"), F.col("key")).alias("key"),
-                         "supplies_key", email.alias("email"), "rules")
+                         "supplies_key", F.col("claimed_email").alias("email"), "rules")
     return _stored(rows.repartition(1).sortWithinPartitions("arrived_at", "batch_id").mapInArrow(
         _in_order(stored_max),
         "batch_id long, n_rows long, accepted boolean, rules array<string>, base long"), "decided-batches")

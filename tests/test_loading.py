@@ -7,14 +7,16 @@ decision depends on earlier batches.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import sequential_loader as seq
-from cartwheel.plans import loading
+from cartwheel.plans import feed_rules, loading
 from cartwheel.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED, ORDER_LINES, PRODUCT_FEED, PRODUCTS
 from conftest import data_dir, scratch_dir
 
@@ -253,3 +255,25 @@ def test_chain_of_contested_batches_takes_few_jobs(spark):
         assert sorted(accepted) == list(range(0, count, 2))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1] <= 40
+
+
+def test_a_busy_customer_does_not_gather_rows(spark):
+    parents = spark.range(1, 20_001).select(F.col("id").alias("customer_id"), F.col("id").alias("product_id"))
+    feed = spark.range(1, 20_004).selectExpr(
+        "1L AS batch_id", "CAST(id AS int) AS line_no", "TIMESTAMP_NTZ'2026-07-01 00:00:00' AS arrived_at",
+        "array('customer_id', 'product_id', 'quantity') AS supplied", "CAST(NULL AS bigint) AS order_id",
+        "id AS customer_id", "id % 50 + 1 AS product_id", "1 AS quantity", "CAST(NULL AS timestamp_ntz) AS order_date")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20000", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = feed_rules.order_rows(feed, spark.createDataFrame([], ORDER_LINES), parents, parents, loading=True)
+        wrong = rows.select("batch_id", "line_no", "rules", "stored_order_date")
+        assert sum(row.rules == ["foreign_key"] for row in wrong.collect()) == 3
+        plan = wrong._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Only missing customers are looked up, so the rows are not sorted by customer.
+    assert "LeftOuter" in plan and not re.search(r"SortMergeJoin \[customer_id#\d+L?\], .*LeftOuter", plan)
