@@ -44,6 +44,13 @@ def test_limits_of_likeness(spark):
     assert matching.likely_double_registrations(ours.limit(0), theirs).count() == 0
 
 
+def test_keys_of_accounts_are_not_collected(spark):
+    # The keys of an account are many more than its file's size tells.
+    found = jobs.likely_double_registrations(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
+
+
 def solved(steps, products):
     """Influence from the equations themselves, by numpy."""
     place = {product: n for n, product in enumerate(products)}
