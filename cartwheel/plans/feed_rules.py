@@ -40,11 +40,23 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["batch_id", "line_no"])
 
 
+def _flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
+    """Flag rows whose ``column`` is among the distinct values of ``listed``, which has that one column.
+
+    Most feed rows supply no key.  Rows without a value are spread by their place in the feed, since a join on
+    the value alone would gather them all in one task.
+    """
+    value = listed.columns[0]
+    spread = F.when(F.col(column).isNull(), F.xxhash64("batch_id", "line_no")).otherwise(F.xxhash64(column))
+    rows = rows.withColumn("__spread", spread)
+    listed = listed.withColumn("__listed_spread", F.xxhash64(value))
+    return (rows.join(listed, (rows["__spread"] == listed["__listed_spread"]) & (rows[column] == listed[value]), "left")
+            .withColumn(flag, F.col(value).isNotNull()).drop(value, "__spread", "__listed_spread"))
+
+
 def _flag_present(rows: DataFrame, column: str, stored: DataFrame, stored_column: str,
                   flag: str) -> DataFrame:
-    hits = present_values(rows, column, stored, stored_column, name="__hit")
-    return (rows.join(hits, rows[column] == hits["__hit"], "left")
-            .withColumn(flag, F.col("__hit").isNotNull()).drop("__hit"))
+    return _flag_listed(rows, column, present_values(rows, column, stored, stored_column, name="__hit"), flag)
 
 
 def _flag_orphans(rows: DataFrame, column: str, parents: DataFrame, flag: str, source: DataFrame) -> DataFrame:
@@ -58,8 +70,7 @@ def _flag_orphans(rows: DataFrame, column: str, parents: DataFrame, flag: str, s
                           F.col("__missing") == F.col("__parent"), "left_anti")
     # A shuffle of their own, at which Spark measures how few they are.
     missing = missing.repartition(F.hash("__missing"))
-    return (rows.join(missing, rows[column] == missing["__missing"], "left")
-            .withColumn(flag, F.col("__missing").isNotNull()).drop("__missing"))
+    return _flag_listed(rows, column, missing, flag)
 
 
 def _flag_repeated(rows: DataFrame, column: str, flag: str) -> DataFrame:
@@ -88,8 +99,7 @@ def _key_flags(rows: DataFrame, key: str, stored: DataFrame, loading: bool, sour
         "key", F.when(F.col("supplies_key"), F.col(key)))
     supplied = source.select(F.when(supplies(key), F.col(key)).alias("key"))
     hits = present_values(supplied, "key", stored, key, name="__hit", in_range=loading)
-    rows = (rows.join(hits, rows["key"] == hits["__hit"], "left")
-            .withColumn("key_stored", F.col("__hit").isNotNull()).drop("__hit"))
+    rows = _flag_listed(rows, "key", hits, "key_stored")
     rows = _flag_repeated(rows, "key", "key_repeated")
     return rows.withColumn("key_null", F.col("supplies_key") & F.col(key).isNull())
 
