@@ -6,12 +6,15 @@ customer nor a popular product has to fit in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import line_amount, month_start
 from cartwheel.operators.prefix import exclusive_running_totals
 from cartwheel.operators.ranking import top_n_per_group
+from cartwheel.plans.layout import bucket_count, cluster_by_key
 from cartwheel.session import new_table_dir
 
 MONTHLY_REVENUE_RESTATEMENT_SQL = """
@@ -114,6 +117,18 @@ def next_product_purchases(order_lines: DataFrame, followers: int = 5) -> DataFr
 PASSED_ON, INFLUENCE_ERROR = 0.85, 0.0005
 
 
+def _with_passed(influence: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add ``passed``: what each product gets of the influence of those bought after it, null if none was.
+
+    Hash joins by partition, since a broadcast would bring all products to the driver, turn after turn.  With
+    ``shares`` clustered by next_product_id, only the products are shuffled to meet them.
+    """
+    later = influence.withColumnRenamed("product_id", "next_product_id").hint("shuffle_hash")
+    passed = (shares.join(later, "next_product_id")
+              .groupBy("product_id").agg(F.sum(F.col("share") * F.col("influence")).alias("passed")))
+    return influence.join(passed.hint("shuffle_hash"), "product_id", "left")
+
+
 def product_influence(order_lines: DataFrame) -> DataFrame:
     """How much further buying each product leads to, as shares of 1: product_id, influence.
 
@@ -128,19 +143,18 @@ def product_influence(order_lines: DataFrame) -> DataFrame:
     purchase_steps(order_lines).write.parquet(f"{path}/steps")
     steps = spark.read.parquet(f"{path}/steps")
     totals = steps.groupBy("next_product_id").agg(F.sum("follow_count").alias("followed"))
-    (steps.join(totals, "next_product_id")
-     .select("product_id", "next_product_id", (F.col("follow_count") / F.col("followed")).alias("share"))
-     .write.parquet(f"{path}/shares"))
-    shares = spark.read.parquet(f"{path}/shares")
+    shares = cluster_by_key(
+        steps.join(totals.hint("shuffle_hash"), "next_product_id")
+        .select("product_id", "next_product_id", (F.col("follow_count") / F.col("followed")).alias("share")),
+        f"product_shares_{uuid.uuid4().hex[:10]}", "next_product_id",
+        bucket_count(spark, f"{path}/steps", bytes_per_bucket=32 << 20, minimum=16), f"{path}/shares")
     (order_lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL").select("product_id").distinct()
      .write.parquet(f"{path}/products"))
     products = spark.read.parquet(f"{path}/products")
     count = max(products.count(), 1)
     influence, turn = products.withColumn("influence", F.lit(1 / count)), 0
     while True:
-        passed = (shares.join(influence.withColumnRenamed("product_id", "next_product_id"), "next_product_id")
-                  .groupBy("product_id").agg(F.sum(F.col("share") * F.col("influence")).alias("passed")))
-        influence.join(passed, "product_id", "left").write.parquet(f"{path}/turn-{turn}")
+        _with_passed(influence, shares).write.parquet(f"{path}/turn-{turn}")
         last = spark.read.parquet(f"{path}/turn-{turn}").fillna(0.0, "passed")
         # All influence adds up to 1, so what no step passed on is what goes to all alike.
         spread = 1 - (last.agg(F.sum("passed")).first()[0] or 0.0)

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import history
+from cartwheel.plans import history, layout
 from cartwheel.schema import CUSTOMERS, ORDER_LINES, PRICE_CHANGES, PRODUCTS
-from conftest import as_multiset, data_dir, duck_over, rows_of
+from conftest import as_multiset, data_dir, duck_over, rows_of, scratch_dir
 
 
 def _norm(value):
@@ -60,6 +60,20 @@ def test_next_products_and_grades_of_a_busy_customer(spark):
         (1, _day(1), 101, None, 1, 3, 1), (2, _day(1), 2, None, 1, 1, 1)])
 
 
+def test_influence_is_passed_on_without_bringing_products_to_the_driver(spark):
+    shares = layout.cluster_by_key(
+        spark.createDataFrame([(1, 2, 0.25), (3, 2, 0.75), (1, 3, 1.0)],
+                              "product_id long, next_product_id long, share double"),
+        "made_up_shares", "next_product_id", 16, f"{scratch_dir()}/shares")
+    influence = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, 0.25)], "product_id long, influence double")
+    passed = history._with_passed(influence, shares)
+    assert as_multiset(rows_of(passed)) == as_multiset([(1, 0.5, 0.3125), (2, 0.25, None), (3, 0.25, 0.1875)])
+    plan = passed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Broadcast" not in plan
+    # The sums and both uses of the products are shuffled, the shares are not.
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
 def test_no_rows_at_all(spark):
     empty = {name: spark.createDataFrame([], schema) for name, schema in
              (("lines", ORDER_LINES), ("products", PRODUCTS), ("people", CUSTOMERS), ("changes", PRICE_CHANGES))}
