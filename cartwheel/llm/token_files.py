@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.tokens import piece_encoder
 
-#: Texts that a task encodes at a time.
-TEXTS_AT_A_TIME = 500
-
 ORC_OPTIONS = {
     "compression": "lz4",                 # run lengths have taken out most already
     "orc.create.index": "true",
@@ -85,19 +82,13 @@ def _encoder(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        end = np.array([end_id], dtype="<u4").tobytes()
         encoder, part, reached = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
-                some = batch.slice(first, TEXTS_AT_A_TIME)
-                ids = [x + end for x in encoder.encode(some["text"].to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                offsets = np.concatenate([[0], np.cumsum(counts)])
-                values = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
+            for some, ids, ends in encoder.encode_slices(batch["text"], end_id):
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array(np.full(len(ids), part, dtype=np.int32)),
-                     pa.array(reached + offsets[:-1]), pa.array(counts),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))],
+                    [batch["doc_id"][some], pa.array(np.full(len(ends) - 1, part, dtype=np.int32)),
+                     pa.array(reached + ends[:-1]), pa.array(np.diff(ends)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))],
                     names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
-                reached += int(offsets[-1])
+                reached += len(ids)
     return encode

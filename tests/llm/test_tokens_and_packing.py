@@ -13,8 +13,8 @@ import pytest
 from conftest import data_dir, scratch_dir
 from tokenizers import Tokenizer
 
-from cartwheel.llm import packing, token_files
-from cartwheel.llm.tokens import piece_encoder, tokenizer_path
+from cartwheel.llm import packing, token_files, tokens
+from cartwheel.llm.tokens import PieceEncoder, piece_encoder, tokenizer_path
 
 ODD_TEXTS = ["", None, " ", "  a  b \n\n c ", "a\n b", "x \t y", "日本語 のテスト <|endoftext|> hi", "a  <|endoftext|>  b", "it's  'select  ",
              "same text", "same text", "long " * 3000, "\x1c a \x1c b", "tail "]
@@ -25,6 +25,11 @@ def direct_ids(text, end):
     return np.array([*ids, end], dtype="<u4").tobytes()
 
 
+def direct_ids_of_all(texts):
+    library = Tokenizer.from_file(tokenizer_path())
+    return [np.array([*library.encode(text, add_special_tokens=False).ids, 0], dtype="<u4").tobytes() for text in texts]
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     rows = [(n, text, "not used") for n, text in enumerate(ODD_TEXTS)] + [(3, ODD_TEXTS[3], "again"), (None, "no id", "")]
@@ -36,6 +41,32 @@ def test_encoder_equals_the_library():
     assert [ids + b"\0\0\0\0" for ids in got] == [direct_ids(text, 0) for text in ODD_TEXTS]
 
 
+def test_encoder_equals_the_library_for_any_mix_of_characters(monkeypatch):
+    parts = ["a", "word", " ", " ", " ", "\n", "\t", ".", "'s", "42", "é", "ß", "слово", "日本", "\u00a0", "\u2003", "\u3000",
+             "“", "—", "\x1c", "\x85", "\0", "🙂", "<|endoftext|>"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, size)) for size in random.integers(0, 30, 4000)]
+    # Few pieces and texts at a time, so that pieces are dropped and met again.
+    monkeypatch.setattr(tokens, "MAX_PIECES", 200)
+    monkeypatch.setattr(tokens, "TEXT_BYTES", 5000)
+    got = PieceEncoder(tokenizer_path()).encode(texts)
+    assert [ids + b"\0\0\0\0" for ids in got] == direct_ids_of_all(texts)
+
+
+def test_encoder_gives_the_library_each_word_once():
+    encoder, given = PieceEncoder(tokenizer_path()), []
+
+    class Library:
+        def encode_batch_fast(self, texts, library=encoder._tokenizer, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Library()
+    for _ in range(3):
+        encoder.encode(["first second third second third, a b"] * 50)
+    assert sum(map(len, given)) == len("first second third third, a b")
+
+
 def test_packing_places_every_token_once(spark, documents):
     pieces = packing.pack_documents(documents, tokenizer_path(), capacity=64).toPandas()
     whole = {}
