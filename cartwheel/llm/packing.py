@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from cartwheel.llm.tokens import piece_encoder
 from cartwheel.session import new_table_dir
 
-#: Texts that a task encodes at a time.
-TEXTS_AT_A_TIME = 500
-
 #: Rounds of coordinate descent; the residual is packed by best fit, so the fit may stop early.
 FIT_ROUNDS = 40
 
@@ -85,24 +82,19 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cutter(tokenizer: str, capacity: int, end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = piece_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
-                some = batch.slice(first, TEXTS_AT_A_TIME)
-                rows = []
-                for doc_id, ids in zip(some["doc_id"].to_pylist(),
-                                       encoder.encode(some["text"].to_pylist())):
-                    ids += end
-                    total = len(ids) // 4
+            for some, ids, ends in encoder.encode_slices(batch["text"], end_id):
+                raw, rows = ids.astype("<u4", copy=False).tobytes(), []
+                for doc_id, begin, end in zip(batch["doc_id"][some].to_pylist(), ends.tolist(), ends[1:].tolist()):
+                    total = end - begin
                     stop = total - (total - 1) // capacity * capacity
                     start = piece = 0
                     while start < total:
                         length = stop - start
-                        rows.append((doc_id, piece, start, length, ids[4 * start:4 * stop], task,
-                                     seen[length]))
+                        rows.append((doc_id, piece, start, length,
+                                     raw[4 * (begin + start):4 * (begin + stop)], task, seen[length]))
                         seen[length] += 1
                         start, stop, piece = stop, stop + capacity, piece + 1
                 yield pa.RecordBatch.from_arrays(
